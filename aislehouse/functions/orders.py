@@ -24,9 +24,12 @@ def status_rank(c: Column, unranked: int = 0) -> Column:
     return expr.otherwise(F.lit(unranked))
 
 
-def load_order(landed_at: Column, source_file: Column, status: Column | None = None) -> Column:
-    """Sort key of a version in load order: landing time, then file, then status rank."""
+def load_order(landed_at: Column, source_file: Column, status: Column | None = None,
+               record_index: Column | None = None) -> Column:
+    """Sort key of a version in load order: landing time, file, status rank, position in the file."""
     parts = [landed_at.alias("landed_at"), source_file.alias("source_file")]
     if status is not None:
         parts.append(status_rank(status).alias("rank"))
+    if record_index is not None:
+        parts.append(record_index.alias("record_index"))
     return F.struct(*parts)

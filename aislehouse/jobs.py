@@ -146,9 +146,10 @@ def bronze_add_column(spark: SparkSession, d: str) -> DataFrame:
     lines = landed.pos_lines(spark, d)
     layout = Layout(new_workspace(spark, "bronze_add_column"))
     path = layout.bronze("pos")
-    early = B.pos_bronze(lines.where(F.col("landed_at") < LINEAGE_ADDED)).select(*[n for n, _ in POS_FIELDS])
+    early = B.pos_bronze(lines.where(F.col("landed_at") < LINEAGE_ADDED)) \
+        .select(*[n for n, _ in POS_FIELDS], "landed_at", "record_index")
     I.write_load(early, path, "b000001")
-    later = B.pos_bronze(lines.where(F.col("landed_at") >= LINEAGE_ADDED)).select(*names(BRONZE_POS))
+    later = B.pos_bronze(lines.where(F.col("landed_at") >= LINEAGE_ADDED))
     I.write_load(later, path, "b000002")
     return tables.read_widened(spark, path, I.BRONZE_POS_STORED).select(*names(BRONZE_POS))
 

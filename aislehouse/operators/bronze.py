@@ -2,8 +2,8 @@
 
 Inputs are landed-record frames (:mod:`aislehouse.sources.landed` or
 :mod:`aislehouse.sources.files`).  Outputs carry the bronze columns plus the
-file's ``landed_at``; :func:`bronze_columns` drops it when a table is written
-in its published shape.  Everything is a single narrow projection over the
+file's ``landed_at`` and the record's ``record_index`` in it, which order
+versions; :func:`bronze_columns` drops them for the published shape.  Everything is a single narrow projection over the
 scan: no shuffle, so a load scales with the number of scan tasks.
 """
 
@@ -36,7 +36,7 @@ def _now(now) -> Column:
 def pos_text(lines: DataFrame) -> DataFrame:
     """Trim every field and turn null tokens into NULL; keep the file lineage."""
     return lines.select(
-        *[clean_text(F.col(n)).alias(n) for n in POS_FIELD_NAMES], "landing_file", "landed_at",
+        *[clean_text(F.col(n)).alias(n) for n in POS_FIELD_NAMES], "landing_file", "landed_at", "record_index",
     )
 
 
@@ -59,7 +59,7 @@ def pos_accepted(classified: DataFrame, now=None) -> DataFrame:
     typed = {n for n, _ in POS_PARSED_FIELDS}
     cols = [(F.col(f"_v_{n}") if n in typed else F.col(n)).cast(t).alias(n) for n, t in POS_FIELDS]
     return classified.where(F.col(REJECT_FIELD).isNull()).select(
-        *cols, _now(now).alias("load_ts"), F.col("landing_file").alias("source_file"), "landed_at",
+        *cols, _now(now).alias("load_ts"), F.col("landing_file").alias("source_file"), "landed_at", "record_index",
     )
 
 
@@ -82,7 +82,7 @@ def pos_rejects(lines: DataFrame) -> DataFrame:
 def iot_bronze(events: DataFrame, now=None) -> DataFrame:
     """Bronze sensor rows: envelope fields lifted from the event, whole event kept as a variant."""
     doc = F.try_parse_json(F.col("body"))
-    return events.select(doc.alias("raw_payload"), "landing_file", "landed_at").select(
+    return events.select(doc.alias("raw_payload"), "landing_file", "landed_at", "record_index").select(
         json_text(F.col("raw_payload"), "$.event_id").alias("event_id"),
         json_text(F.col("raw_payload"), "$.event_type").alias("event_type"),
         json_text(F.col("raw_payload"), "$.store_id").alias("store_id"),
@@ -92,7 +92,7 @@ def iot_bronze(events: DataFrame, now=None) -> DataFrame:
         "raw_payload",
         F.col("landing_file").alias("source_file"),
         _now(now).alias("loaded_at"),
-        "landed_at",
+        "landed_at", "record_index",
     )
 
 
@@ -115,7 +115,7 @@ def erp_bronze(orders: DataFrame, now=None) -> DataFrame:
     """Bronze order rows of records within every length limit, values unchanged, plus ``landed_at``."""
     return orders.where(erp_overlength(orders).isNull()).select(
         *ERP_FIELD_NAMES, F.col("landing_file").alias("source_file"),
-        _now(now).alias("load_time"), "landed_at",
+        _now(now).alias("load_time"), "landed_at", "record_index",
     )
 
 

@@ -47,7 +47,7 @@ def insert_unseen(batch: DataFrame, target: DataFrame, key: str,
 
 def merge_pos_batch(batch_bronze: DataFrame, target: DataFrame, now=None,
                     broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """New silver sales rows from a batch of bronze rows (with ``landed_at``).
+    """New silver sales rows from a batch of bronze rows (with arrival lineage).
 
     The batch is reduced to each id's earliest version, then only ids not yet
     in ``target`` are cleaned and returned; later versions, resends and
@@ -86,7 +86,7 @@ def apply_pos_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFr
 
 def merge_erp_batch(batch_bronze: DataFrame, target: DataFrame, now=None,
                     broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The whole silver order table after a batch of order versions (with ``landed_at``).
+    """The whole silver order table after a batch of order versions (with arrival lineage).
 
     Batches arrive in load order.  An order already in ``target`` keeps every
     column except the four delivery fields, which take the batch's last
@@ -109,4 +109,4 @@ def merge_erp_batch(batch_bronze: DataFrame, target: DataFrame, now=None,
             cols.append(F.col(c))
     updated = joined.select(*cols)
     fresh = insert_unseen(batch_bronze, target, "order_id", broadcast_rows)
-    return updated.unionByName(erp_fold(fresh.select(*names(BRONZE_ERP), "landed_at"), now))
+    return updated.unionByName(erp_fold(fresh.select(*names(BRONZE_ERP), "landed_at", "record_index"), now))

@@ -48,6 +48,11 @@ def keep_one_per_key(df: DataFrame, key: str, order: Column, last: bool = False)
             .select(key, "_row.*").select(*cols))
 
 
+def arrival_order() -> Column:
+    """Load order of records: landing time, file, then position in the file."""
+    return load_order(F.col("landed_at"), F.col("source_file"), record_index=F.col("record_index"))
+
+
 # ---- point of sale -------------------------------------------------------------------------
 
 def clean_pos(bronze: DataFrame, now=None, keep: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +81,7 @@ def clean_pos(bronze: DataFrame, now=None, keep: Sequence[str] = ()) -> DataFram
 
 def pos_first_versions(bronze: DataFrame) -> DataFrame:
     """Each transaction id's row from its earliest file in load order (landed_at, file)."""
-    return keep_one_per_key(bronze, "transaction_id", load_order(F.col("landed_at"), F.col("source_file")))
+    return keep_one_per_key(bronze, "transaction_id", arrival_order())
 
 
 def pos_silver(bronze: DataFrame, now=None) -> DataFrame:
@@ -93,7 +98,7 @@ def has_readings(payload: Column) -> Column:
 def iot_first_versions(bronze: DataFrame) -> DataFrame:
     """Each event id's earliest version in load order that carries readings."""
     with_readings = bronze.where(has_readings(F.col("raw_payload")))
-    return keep_one_per_key(with_readings, "event_id", load_order(F.col("landed_at"), F.col("source_file")))
+    return keep_one_per_key(with_readings, "event_id", arrival_order())
 
 
 def flatten_iot(bronze: DataFrame, now=None) -> DataFrame:
@@ -130,8 +135,8 @@ def iot_silver(bronze: DataFrame, now=None) -> DataFrame:
 # ---- purchase orders -----------------------------------------------------------------------
 
 def erp_order(df: DataFrame) -> Column:
-    """Load order of order versions: landing time, file, then status progress."""
-    return load_order(F.col("landed_at"), F.col("source_file"), F.col("order_status"))
+    """Load order of order versions: landing time, file, status progress, position in the file."""
+    return load_order(F.col("landed_at"), F.col("source_file"), F.col("order_status"), F.col("record_index"))
 
 
 def stage_erp(bronze: DataFrame, now=None) -> DataFrame:

@@ -144,7 +144,8 @@ def order_version_history(bronze_erp: DataFrame) -> DataFrame:
             F.struct(F.col("_pos"), F.col("status"))))).alias("_path"),
         F.max(F.coalesce((ranked < F.col("_max_before")), F.lit(False))).alias("out_of_order"),
     )
-    path = F.array_join(F.transform(F.col("_path"), lambda s: s["status"]), ">")
+    # NULL statuses are skipped; an order with none has no path.
+    path = F.nullif(F.array_join(F.transform(F.col("_path"), lambda s: s["status"]), ">"), F.lit(""))
     return totals.join(changes, "order_id").select(
         "order_id", "rows", "versions", "first_landed", "last_landed",
         path.alias("status_path"), "out_of_order")

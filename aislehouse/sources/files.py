@@ -23,12 +23,18 @@ def _relative(path_col: Column, root: str) -> Column:
                   F.substring(bare, F.length(prefix) + 2, 1 << 30)).otherwise(bare)
 
 
-def lineage(df: DataFrame, root: str) -> DataFrame:
-    """Add ``landing_file`` and ``landed_at`` from the scan's file metadata."""
+def lineage(df: DataFrame, root: str, row_index: bool = False) -> DataFrame:
+    """Add ``landing_file``, ``landed_at`` and ``record_index`` from the scan's file metadata.
+
+    ``record_index`` (the record's position in its file) is only known to
+    Parquet scans; other formats leave it NULL.
+    """
+    index = F.col("_metadata.row_index") if row_index else F.lit(None).cast("bigint")
     return df.select(
         "*",
         _relative(F.col("_metadata.file_path"), root).alias("landing_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        index.alias("record_index"),
     )
 
 
@@ -73,8 +79,9 @@ def explode_json_arrays(docs: DataFrame) -> DataFrame:
     """
     elements = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "array<variant>")
     return docs.select(
-        "landing_file", "landed_at", F.explode(elements).alias("element"),
-    ).select("landing_file", "landed_at", F.to_json("element").alias("body"))
+        "landing_file", "landed_at", F.posexplode(elements).alias("record_index", "element"),
+    ).select("landing_file", "landed_at", F.to_json("element").alias("body"),
+             F.col("record_index").cast("bigint").alias("record_index"))
 
 
 def json_reader(spark: SparkSession, stream: bool = False):
@@ -89,7 +96,7 @@ def read_json_arrays(spark: SparkSession, root: str) -> DataFrame:
     A file is one row until it is split, so this scales with the number of
     files; it suits the feed's many small files.
     """
-    return explode_json_arrays(lineage(json_reader(spark).load(root), root))
+    return explode_json_arrays(lineage(json_reader(spark).load(root), root).drop("record_index"))
 
 
 def parquet_reader(spark: SparkSession, stream: bool = False):
@@ -101,4 +108,4 @@ def parquet_reader(spark: SparkSession, stream: bool = False):
 
 def read_order_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Purchase-order records from every ``*.parquet`` file under ``root``."""
-    return lineage(parquet_reader(spark).load(root), root)
+    return lineage(parquet_reader(spark).load(root), root, row_index=True)

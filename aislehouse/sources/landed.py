@@ -9,6 +9,7 @@ landing folders, so every operator works on either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POS_LINES = "pos_lines"
 SENSOR_EVENTS = "sensor_events"
@@ -21,19 +22,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def with_record_index(df: DataFrame) -> DataFrame:
+    """Add ``record_index``, the record's position in the scanned Parquet file.
+
+    It orders records that land in the same file; the scan provides it as a
+    hidden metadata column, so it costs no shuffle.
+    """
+    return df.select("*", F.col("_metadata.row_index").alias("record_index"))
+
+
 def pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales lines: 19 text fields as in the file, ``landing_file``, ``landed_at``."""
-    return read_table(spark, tables_dir, POS_LINES)
+    """Sales lines: 19 text fields as in the file, ``landing_file``, ``landed_at``, ``record_index``."""
+    return with_record_index(read_table(spark, tables_dir, POS_LINES))
 
 
 def sensor_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sensor events: ``landing_file``, ``landed_at`` and one JSON event as text in ``body``."""
-    return read_table(spark, tables_dir, SENSOR_EVENTS)
+    """Sensor events: ``landing_file``, ``landed_at``, one JSON event as text in ``body``, ``record_index``."""
+    return with_record_index(read_table(spark, tables_dir, SENSOR_EVENTS))
 
 
 def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchase-order versions: 19 typed fields, ``landing_file``, ``landed_at``."""
-    return read_table(spark, tables_dir, PURCHASE_ORDERS)
+    """Purchase-order versions: 19 typed fields, ``landing_file``, ``landed_at``, ``record_index``."""
+    return with_record_index(read_table(spark, tables_dir, PURCHASE_ORDERS))
 
 
 def pos_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

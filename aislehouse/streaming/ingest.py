@@ -37,10 +37,14 @@ def _with_load(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.Struct
     return out
 
 
-# Stored shapes: the published columns, the file's landing time, and the load folder.
-BRONZE_POS_STORED = _with_load(BRONZE_POS, ("landed_at", T.TimestampNTZType()), (LOAD, T.StringType()))
-BRONZE_IOT_STORED = _with_load(BRONZE_IOT, ("landed_at", T.TimestampNTZType()), (LOAD, T.StringType()))
-BRONZE_ERP_STORED = _with_load(BRONZE_ERP, ("landed_at", T.TimestampNTZType()), (LOAD, T.StringType()))
+# Arrival lineage kept with bronze rows: the file's landing time and the
+# record's position in it.  Together with the file name they give load order.
+ARRIVAL = (("landed_at", T.TimestampNTZType()), ("record_index", T.LongType()))
+
+# Stored shapes: the published columns, the arrival lineage, and the load folder.
+BRONZE_POS_STORED = _with_load(BRONZE_POS, *ARRIVAL, (LOAD, T.StringType()))
+BRONZE_IOT_STORED = _with_load(BRONZE_IOT, *ARRIVAL, (LOAD, T.StringType()))
+BRONZE_ERP_STORED = _with_load(BRONZE_ERP, *ARRIVAL, (LOAD, T.StringType()))
 POS_REJECTS_STORED = struct(*[(n, T.StringType()) for n in POS_FIELD_NAMES], ("source_file", T.StringType()),
                             ("field", T.StringType()), (LOAD, T.StringType()))
 ERP_REJECTS_STORED = struct(("order_id", T.StringType()), ("source_file", T.StringType()),
@@ -55,7 +59,7 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
 
 
 def read_bronze(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
-    """The stored bronze rows of a feed, with ``landed_at`` and ``load``; empty when nothing loaded."""
+    """The stored bronze rows of a feed, with arrival lineage and ``load``; empty when nothing loaded."""
     from aislehouse.sources.tables import read
     return read(spark, layout.bronze(feed), STORED[feed])
 
