@@ -14,16 +14,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-REVENUE = F.sum("total_amount")
-UNITS = F.sum("quantity").cast("bigint")
-TRANSACTIONS = F.count_distinct("transaction_id")
+
+
+def revenue():
+    """Sum of the till's amounts; NULLs skipped, NULL when there are none."""
+    return F.sum("total_amount")
+
+
+def units():
+    """Sum of the clamped quantities."""
+    return F.sum("quantity").cast("bigint")
+
+
+def transactions():
+    """Distinct non-NULL transaction ids."""
+    return F.count_distinct("transaction_id")
 PERIOD_END = dt.date(2024, 3, 31)
 
 
 def kpi_summary(silver: DataFrame) -> DataFrame:
     """Total revenue, units, distinct transactions and average order value, one row."""
     return silver.agg(
-        REVENUE.alias("total_revenue"), UNITS.alias("total_units"), TRANSACTIONS.alias("transactions"),
+        revenue().alias("total_revenue"), units().alias("total_units"), transactions().alias("transactions"),
     ).select("*", F.try_divide(F.col("total_revenue"), F.nullif(F.col("transactions"), F.lit(0)))
              .alias("average_order_value"))
 
@@ -31,7 +43,7 @@ def kpi_summary(silver: DataFrame) -> DataFrame:
 def customer_analysis(silver: DataFrame) -> DataFrame:
     """Per loyalty customer: spend, transactions, points, first and last purchase time."""
     return silver.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        REVENUE.alias("total_spend"), TRANSACTIONS.alias("transactions"),
+        revenue().alias("total_spend"), transactions().alias("transactions"),
         F.sum("loyalty_points").cast("bigint").alias("loyalty_points"),
         F.min("transactions_ts").alias("first_purchase"), F.max("transactions_ts").alias("last_purchase"),
     )
@@ -40,7 +52,7 @@ def customer_analysis(silver: DataFrame) -> DataFrame:
 def product_performance(silver: DataFrame) -> DataFrame:
     """Per product: revenue, units, mean clamped discount and distinct customers."""
     return silver.groupBy("product_sku").agg(
-        REVENUE.alias("revenue"), UNITS.alias("units"),
+        revenue().alias("revenue"), units().alias("units"),
         F.avg("discount_pct").alias("avg_discount_pct"),
         F.count_distinct("customer_id").alias("customers"),
     )
@@ -53,16 +65,16 @@ def store_performance(silver: DataFrame) -> DataFrame:
     counts would overstate.
     """
     return silver.groupBy("store_id").agg(
-        REVENUE.alias("revenue"), UNITS.alias("units"), TRANSACTIONS.alias("transactions"),
+        revenue().alias("revenue"), units().alias("units"), transactions().alias("transactions"),
         F.count_distinct("customer_id").alias("customers"),
     )
 
 
 def category_analysis(silver: DataFrame) -> DataFrame:
     """Per category: revenue, units and share of all revenue."""
-    groups = silver.groupBy("category").agg(REVENUE.alias("revenue"), UNITS.alias("units"))
+    groups = silver.groupBy("category").agg(revenue().alias("revenue"), units().alias("units"))
     # The grand total is a scalar subquery: computed once, then used as a constant.
-    total = silver.agg(REVENUE).scalar()
+    total = silver.agg(revenue()).scalar()
     return groups.select(
         "category", "revenue", "units",
         F.try_divide(F.col("revenue"), F.nullif(total, F.lit(0.0))).alias("revenue_share"),
@@ -72,7 +84,7 @@ def category_analysis(silver: DataFrame) -> DataFrame:
 def payment_mix(silver: DataFrame) -> DataFrame:
     """Per store and coded payment method: transactions, revenue, share of the store's transactions."""
     groups = silver.groupBy("store_id", "payment_method").agg(
-        F.count("transaction_id").alias("transactions"), REVENUE.alias("revenue"))
+        F.count("transaction_id").alias("transactions"), revenue().alias("revenue"))
     # The window runs over the aggregated rows: a handful of methods per store.
     store_total = F.sum("transactions").over(Window.partitionBy("store_id"))
     return groups.select(
@@ -85,13 +97,13 @@ def hourly_sales_profile(silver: DataFrame) -> DataFrame:
     """Per store and hour of day: transactions, units and revenue over all days."""
     return silver.where(F.col("transactions_ts").isNotNull()).groupBy(
         "store_id", F.hour("transactions_ts").alias("hour"),
-    ).agg(F.count("transaction_id").alias("transactions"), UNITS.alias("units"), REVENUE.alias("revenue"))
+    ).agg(F.count("transaction_id").alias("transactions"), units().alias("units"), revenue().alias("revenue"))
 
 
 def discount_effect(silver: DataFrame) -> DataFrame:
     """Per category and cleaned discount level: lines, units, revenue, mean clamped price."""
     return silver.groupBy("category", "discount_pct").agg(
-        F.count(F.lit(1)).alias("lines"), UNITS.alias("units"), REVENUE.alias("revenue"),
+        F.count(F.lit(1)).alias("lines"), units().alias("units"), revenue().alias("revenue"),
         F.avg("unit_price").alias("avg_unit_price"),
     )
 
@@ -109,7 +121,7 @@ def store_region_rollup(silver: DataFrame) -> DataFrame:
         level = (F.when(F.col("_gid") == gid, F.lit(name)) if level is None
                  else level.when(F.col("_gid") == gid, F.lit(name)))
     return silver.rollup("store_region", "store_city", "store_id").agg(
-        REVENUE.alias("revenue"), UNITS.alias("units"), TRANSACTIONS.alias("transactions"),
+        revenue().alias("revenue"), units().alias("units"), transactions().alias("transactions"),
         F.grouping_id().alias("_gid"),
     ).select(level.alias("level"), "store_region", "store_city", "store_id",
              "revenue", "units", "transactions")
@@ -123,7 +135,7 @@ def customer_monthly_cohorts(silver: DataFrame) -> DataFrame:
     """
     monthly = silver.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()) \
         .groupBy("customer_id", F.trunc("transaction_date", "month").alias("activity_month")) \
-        .agg(REVENUE.alias("revenue"))
+        .agg(revenue().alias("revenue"))
     cohort = F.min("activity_month").over(Window.partitionBy("customer_id"))
     return monthly.select("*", cohort.alias("cohort_month")).groupBy("cohort_month", "activity_month").agg(
         F.count("customer_id").alias("customers"), F.sum("revenue").alias("revenue"),
@@ -133,7 +145,7 @@ def customer_monthly_cohorts(silver: DataFrame) -> DataFrame:
 def customer_rfm(silver: DataFrame, as_of: dt.date = PERIOD_END) -> DataFrame:
     """Recency (days to ``as_of``), frequency (transactions) and monetary value per customer."""
     return silver.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.max("transaction_date").alias("_last"), TRANSACTIONS.alias("frequency"), REVENUE.alias("monetary"),
+        F.max("transaction_date").alias("_last"), transactions().alias("frequency"), revenue().alias("monetary"),
     ).select("customer_id", F.date_diff(F.lit(as_of), F.col("_last")).cast("int").alias("recency_days"),
              "frequency", "monetary")
 

@@ -61,9 +61,9 @@ def csv_reader(spark: SparkSession, stream: bool = False):
     that unparseable lines can be quarantined rather than lost.
     """
     reader = spark.readStream if stream else spark.read
-    return (reader.schema(POS_RAW).option("header", "true").option("mode", "PERMISSIVE")
+    return (reader.format("csv").schema(POS_RAW).option("header", "true").option("mode", "PERMISSIVE")
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-            .option("nullValue", "\u0000").option("emptyValue", ""))
+            .option("escape", '"').option("nullValue", "\u0000").option("emptyValue", ""))
 
 
 def read_pos_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -133,16 +133,25 @@ def _stream_load_id(batch_id: int) -> str:
     return f"s{batch_id:012d}"
 
 
+# Folder of each feed under the landing root.
+FEED_FOLDERS = {"pos": "pos", "iot": "iot", "erp": "parquet"}
+
+
 def landed_stream(spark: SparkSession, feed: str, landing_root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newly landed files of a feed as a stream of landed records, oldest files first."""
+    """Newly landed files of a feed as a stream of landed records, oldest files first.
+
+    Files are read from the feed's folder under ``landing_root`` and named by
+    their path relative to ``landing_root``.
+    """
     reader = {"pos": files.csv_reader, "iot": files.json_reader, "erp": files.parquet_reader}[feed](spark, True)
     reader = reader.option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = files.lineage(reader.load(landing_root), landing_root)
+    raw = reader.load(f"{landing_root.rstrip('/')}/{FEED_FOLDERS[feed]}")
+    records = files.lineage(raw, landing_root, row_index=(feed == "erp"))
     if feed == "iot":
-        records = files.explode_json_arrays(records)
+        records = files.explode_json_arrays(records.drop("record_index"))
     return records
 
 
