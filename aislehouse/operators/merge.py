@@ -49,13 +49,13 @@ def merge_pos_batch(batch_bronze: DataFrame, target: DataFrame, now=None,
                     broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """New silver sales rows from a batch of bronze rows (with arrival lineage).
 
-    The batch is reduced to each id's earliest version, then only ids not yet
-    in ``target`` are cleaned and returned; later versions, resends and
+    Rows whose id is already in ``target`` are dropped first (matching the
+    raw batch, which the caller keeps cached), then each remaining id is
+    reduced to its earliest version and cleaned; later versions, resends and
     repeats are ignored.  NULL ids are always inserted.
     """
-    firsts = pos_first_versions(batch_bronze)
-    fresh = insert_unseen(firsts, target, "transaction_id", broadcast_rows)
-    return clean_pos(fresh.select(*names(BRONZE_POS)), now)
+    fresh = insert_unseen(batch_bronze, target, "transaction_id", broadcast_rows)
+    return clean_pos(pos_first_versions(fresh).select(*names(BRONZE_POS)), now)
 
 
 def apply_pos_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFrame:

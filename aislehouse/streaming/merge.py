@@ -77,9 +77,8 @@ def merge_iot_rows(batch_bronze: DataFrame, target: DataFrame, now=None) -> Data
     nothing, so an update never mixes readings of two versions.
     """
     from aislehouse.operators.merge import insert_unseen
-    firsts = iot_first_versions(batch_bronze)
-    fresh = insert_unseen(firsts, target, "event_id")
-    return flatten_iot(fresh.select(*names(BRONZE_IOT)), now)
+    fresh = insert_unseen(batch_bronze, target, "event_id")
+    return flatten_iot(iot_first_versions(fresh).select(*names(BRONZE_IOT)), now)
 
 
 def merge_batch(spark: SparkSession, feed: str, batch: DataFrame, batch_id: int, layout: Layout,
