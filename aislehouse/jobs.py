@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from aislehouse.operators import bronze as B
 from aislehouse.operators import quality
 from aislehouse.operators import silver as S
+from aislehouse import pipeline
 from aislehouse.operators.merge import apply_pos_changes, merge_pos_batch
-from aislehouse.plans import audits, marts, orders, sales, sensors
+from aislehouse.plans import audits, marts, models, orders, sales, sensors
 from aislehouse.schemas import (
     BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, POS_FIELDS, SILVER_POS, names, struct,
 )
@@ -451,3 +452,27 @@ def open_orders_aging(spark: SparkSession, d: str) -> DataFrame:
 
 def order_version_history(spark: SparkSession, d: str) -> DataFrame:
     return orders.order_version_history(erp_bronze_frame(spark, d))
+
+
+# ---- models ----------------------------------------------------------------------------------
+
+def late_delivery_model(spark: SparkSession, d: str) -> DataFrame:
+    return models.late_delivery_model(erp_latest_frame(spark, d))
+
+
+def daily_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return models.daily_demand_forecast(pos_silver_frame(spark, d))
+
+
+def customer_segments(spark: SparkSession, d: str) -> DataFrame:
+    return models.customer_segments(pos_silver_frame(spark, d))
+
+
+# ---- the whole pipeline ----------------------------------------------------------------------
+
+def medallion_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Refresh everything from the landed tables, twice: the rerun finds nothing new to load."""
+    layout = Layout(new_workspace(spark, "medallion_refresh"))
+    feeds = {feed: _records(spark, d, feed) for feed in ("pos", "iot", "erp")}
+    pipeline.refresh(spark, feeds, layout, "r000001")
+    return pipeline.refresh(spark, feeds, layout, "r000002")
