@@ -23,7 +23,7 @@ from aislehouse import pipeline
 from aislehouse.operators.merge import apply_pos_changes, merge_pos_batch
 from aislehouse.plans import audits, marts, models, orders, sales, sensors
 from aislehouse.schemas import (
-    BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, POS_FIELDS, SILVER_POS, names, struct,
+    BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, POS_FIELD_NAMES, POS_FIELDS, SILVER_POS, names, struct,
 )
 from aislehouse.session import new_workspace
 from aislehouse.sources import landed, tables
@@ -40,14 +40,33 @@ SNAPSHOT_AT = dt.datetime(2024, 3, 1)          # order book snapshot
 
 # ---- lazily composed layers --------------------------------------------------------------------
 
-def pos_bronze_frame(spark: SparkSession, d: str) -> DataFrame:
-    """Bronze sales rows (with ``landed_at``) derived from the landed lines."""
-    return B.pos_bronze(landed.pos_lines(spark, d))
+# Silver columns computed from several feed fields.
+POS_DERIVED = {"transactions_ts": ("transaction_date", "transaction_time"),
+               "line_total": ("quantity", "unit_price", "discount_pct")}
 
 
-def pos_silver_frame(spark: SparkSession, d: str) -> DataFrame:
-    """Silver sales rows: each id's first version in load order, cleaned; NULL ids all kept."""
-    return S.pos_silver(pos_bronze_frame(spark, d))
+def pos_bronze_frame(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    """Bronze sales rows (with arrival lineage) derived from the landed lines.
+
+    With ``columns``, feed fields that none of them needs are not read.  The
+    transaction id and the six parsed fields are always read: whether a line
+    is accepted depends on them.
+    """
+    lines = landed.pos_lines(spark, d)
+    if columns:
+        keep = {"transaction_id", *(n for n, _ in B.POS_PARSED_FIELDS)}
+        for c in columns:
+            keep.update(POS_DERIVED.get(c, (c,)))
+        lines = landed.keep_fields(lines, POS_FIELD_NAMES, keep)
+    return B.pos_bronze(lines)
+
+
+def pos_silver_frame(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    """Silver sales rows: each id's first version in load order, cleaned; NULL ids all kept.
+
+    With ``columns``, only those silver columns are meaningful (others read NULL).
+    """
+    return S.pos_silver(pos_bronze_frame(spark, d, *columns))
 
 
 def iot_bronze_frame(spark: SparkSession, d: str) -> DataFrame:
@@ -245,7 +264,7 @@ def append_change_feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pos_key_uniqueness(spark: SparkSession, d: str) -> DataFrame:
-    return pos_silver_frame(spark, d).agg(
+    return pos_silver_frame(spark, d, "transaction_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.count("transaction_id").alias("id_count"),
         F.count_distinct("transaction_id").alias("distinct_ids"))
 
@@ -303,7 +322,8 @@ def iot_quality_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def revenue_mismatch_audit(spark: SparkSession, d: str) -> DataFrame:
-    return sales.revenue_mismatch_audit(pos_silver_frame(spark, d))
+    return sales.revenue_mismatch_audit(
+        pos_silver_frame(spark, d, "store_id", "transaction_date", "total_amount", "line_total"))
 
 
 def resend_audit(spark: SparkSession, d: str) -> DataFrame:
@@ -329,65 +349,75 @@ def landed_file_inventory(spark: SparkSession, d: str) -> DataFrame:
 
 
 def store_dimension(spark: SparkSession, d: str) -> DataFrame:
-    return orders.store_dimension(pos_silver_frame(spark, d), erp_silver_frame(spark, d))
+    return orders.store_dimension(
+        pos_silver_frame(spark, d, "store_id", "store_name", "store_city", "store_region", "transaction_date"),
+        erp_silver_frame(spark, d))
 
 
 # ---- sales reports ---------------------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, d: str) -> DataFrame:
-    return sales.kpi_summary(pos_silver_frame(spark, d))
+    return sales.kpi_summary(pos_silver_frame(spark, d, "total_amount", "quantity"))
 
 
 def customer_analysis(spark: SparkSession, d: str) -> DataFrame:
-    return sales.customer_analysis(pos_silver_frame(spark, d))
+    return sales.customer_analysis(
+        pos_silver_frame(spark, d, "customer_id", "total_amount", "loyalty_points", "transactions_ts"))
 
 
 def product_performance(spark: SparkSession, d: str) -> DataFrame:
-    return sales.product_performance(pos_silver_frame(spark, d))
+    return sales.product_performance(
+        pos_silver_frame(spark, d, "product_sku", "total_amount", "quantity", "discount_pct", "customer_id"))
 
 
 def store_performance(spark: SparkSession, d: str) -> DataFrame:
-    return sales.store_performance(pos_silver_frame(spark, d))
+    return sales.store_performance(pos_silver_frame(spark, d, "store_id", "total_amount", "quantity", "customer_id"))
 
 
 def category_analysis(spark: SparkSession, d: str) -> DataFrame:
-    return sales.category_analysis(pos_silver_frame(spark, d))
+    return sales.category_analysis(pos_silver_frame(spark, d, "category", "total_amount", "quantity"))
 
 
 def payment_mix(spark: SparkSession, d: str) -> DataFrame:
-    return sales.payment_mix(pos_silver_frame(spark, d))
+    return sales.payment_mix(pos_silver_frame(spark, d, "store_id", "payment_method", "total_amount"))
 
 
 def hourly_sales_profile(spark: SparkSession, d: str) -> DataFrame:
-    return sales.hourly_sales_profile(pos_silver_frame(spark, d))
+    return sales.hourly_sales_profile(
+        pos_silver_frame(spark, d, "store_id", "transactions_ts", "quantity", "total_amount"))
 
 
 def discount_effect(spark: SparkSession, d: str) -> DataFrame:
-    return sales.discount_effect(pos_silver_frame(spark, d))
+    return sales.discount_effect(
+        pos_silver_frame(spark, d, "category", "discount_pct", "quantity", "total_amount", "unit_price"))
 
 
 def store_region_rollup(spark: SparkSession, d: str) -> DataFrame:
-    return sales.store_region_rollup(pos_silver_frame(spark, d))
+    return sales.store_region_rollup(
+        pos_silver_frame(spark, d, "store_region", "store_city", "store_id", "total_amount", "quantity"))
 
 
 def customer_monthly_cohorts(spark: SparkSession, d: str) -> DataFrame:
-    return sales.customer_monthly_cohorts(pos_silver_frame(spark, d))
+    return sales.customer_monthly_cohorts(
+        pos_silver_frame(spark, d, "customer_id", "transaction_date", "total_amount"))
 
 
 def customer_rfm(spark: SparkSession, d: str) -> DataFrame:
-    return sales.customer_rfm(pos_silver_frame(spark, d))
+    return sales.customer_rfm(pos_silver_frame(spark, d, "customer_id", "transaction_date", "total_amount"))
 
 
 def approx_unique_customers(spark: SparkSession, d: str) -> DataFrame:
-    return sales.approx_unique_customers(pos_silver_frame(spark, d))
+    return sales.approx_unique_customers(
+        pos_silver_frame(spark, d, "store_id", "transaction_date", "customer_id"))
 
 
 def basket_value_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    return sales.basket_value_quantiles(pos_silver_frame(spark, d))
+    return sales.basket_value_quantiles(pos_silver_frame(spark, d, "category", "total_amount"))
 
 
 def product_copurchase(spark: SparkSession, d: str) -> DataFrame:
-    return sales.product_copurchase(pos_silver_frame(spark, d))
+    return sales.product_copurchase(
+        pos_silver_frame(spark, d, "customer_id", "store_id", "transaction_date", "product_sku"))
 
 
 # ---- sensor reports --------------------------------------------------------------------------
@@ -397,7 +427,8 @@ def device_latest_state(spark: SparkSession, d: str) -> DataFrame:
 
 
 def store_footfall_conversion(spark: SparkSession, d: str) -> DataFrame:
-    return sensors.store_footfall_conversion(pos_silver_frame(spark, d), iot_silver_frame(spark, d))
+    return sensors.store_footfall_conversion(
+        pos_silver_frame(spark, d, "store_id", "transaction_date"), iot_silver_frame(spark, d))
 
 
 def sensor_hourly_profile(spark: SparkSession, d: str) -> DataFrame:
@@ -439,7 +470,8 @@ def receipt_shortfall(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stock_flow_by_sku(spark: SparkSession, d: str) -> DataFrame:
-    return orders.stock_flow_by_sku(erp_latest_frame(spark, d), pos_silver_frame(spark, d))
+    return orders.stock_flow_by_sku(
+        erp_latest_frame(spark, d), pos_silver_frame(spark, d, "store_id", "product_sku", "quantity"))
 
 
 def supplier_cost_trend(spark: SparkSession, d: str) -> DataFrame:
@@ -461,11 +493,13 @@ def late_delivery_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def daily_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
-    return models.daily_demand_forecast(pos_silver_frame(spark, d))
+    return models.daily_demand_forecast(
+        pos_silver_frame(spark, d, "store_id", "category", "transaction_date", "quantity"))
 
 
 def customer_segments(spark: SparkSession, d: str) -> DataFrame:
-    return models.customer_segments(pos_silver_frame(spark, d))
+    return models.customer_segments(
+        pos_silver_frame(spark, d, "customer_id", "transaction_date", "total_amount"))
 
 
 # ---- the whole pipeline ----------------------------------------------------------------------

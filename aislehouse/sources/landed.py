@@ -31,6 +31,13 @@ def with_record_index(df: DataFrame) -> DataFrame:
     return df.select("*", F.col("_metadata.row_index").alias("record_index"))
 
 
+def keep_fields(df: DataFrame, fields: list[str], keep: set[str]) -> DataFrame:
+    """Replace the ``fields`` not in ``keep`` by typed NULLs, so the scan does not read them."""
+    types = dict(df.dtypes)
+    return df.select(*[F.col(c) if c in keep or c not in fields else F.lit(None).cast(types[c]).alias(c)
+                       for c in df.columns])
+
+
 def pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines: 19 text fields as in the file, ``landing_file``, ``landed_at``, ``record_index``."""
     return with_record_index(read_table(spark, tables_dir, POS_LINES))
