@@ -13,7 +13,7 @@ from aislehouse.operators import bronze as B
 from aislehouse.operators import silver as S
 from aislehouse.operators.merge import apply_pos_changes, merge_erp_batch, merge_pos_batch
 from aislehouse.plans import marts
-from aislehouse.schemas import BRONZE_POS, ERP_RAW, POS_FIELDS, SILVER_ERP, SILVER_POS, names
+from aislehouse.schemas import ERP_RAW, POS_FIELDS, SILVER_ERP, SILVER_POS, names
 from tests.test_cleaning import NOW, lines_df, pos_line
 
 
