@@ -77,7 +77,11 @@ def read_widened(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 # live aggregates) is kept as numbered snapshot folders ``<path>/v=<n>``.  Job
 # ``n`` reads the newest complete snapshot below ``n`` and writes ``v=<n>``, so
 # re-running ``n`` after a failure rewrites the same folder and never reads
-# its own output.  A snapshot is complete once its ``_SUCCESS`` marker exists.
+# its own output.  A snapshot is complete once its ``_COMMITTED`` marker exists;
+# the marker is written after the data, so a version cut short by a failure
+# is never read, and the retry replaces it.
+
+COMMITTED_MARKER = "_COMMITTED"
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -94,7 +98,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED_MARKER)
             if fs.exists(marker):
                 found.append(int(name[2:]))
     return sorted(found)
@@ -113,5 +117,80 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, below: int
     return spark.read.schema(schema).parquet(f"{path}/v={v}")
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/v={version}")
+    """Write snapshot ``version`` whole, then mark it complete."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/v={version}")
+    _touch(df.sparkSession, f"{path}/v={version}/{COMMITTED_MARKER}")
+
+
+# ---- bucketed versioned tables -------------------------------------------------------------
+#
+# A keyed table updated in place by frequent small batches is split into hash
+# buckets of its key.  Batch ``n`` writes ``<path>/v=<n>/bucket=<b>`` for the
+# buckets its keys fall in, each holding that bucket's full new content; a
+# bucket's current content is its newest complete version.  Every few batches
+# a full version (all buckets, marked ``_FULL``) is written, so a reader never
+# looks further back than the newest full version.
+
+FULL_MARKER = "_FULL"
+
+
+def bucket_of(key, buckets: int):
+    """Hash bucket of a key column (stable across runs and engines' partitioning)."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _is_full(spark: SparkSession, path: str, version: int) -> bool:
+    fs, hpath = _fs(spark, f"{path}/v={version}/{FULL_MARKER}")
+    return bool(fs.exists(hpath))
+
+
+def bucket_sources(spark: SparkSession, path: str, below: int | None = None) -> dict[int, int]:
+    """For each bucket, the newest complete version below ``below`` that holds it."""
+    owner: dict[int, int] = {}
+    for v in reversed([v for v in versions(spark, path) if below is None or v < below]):
+        fs, hpath = _fs(spark, f"{path}/v={v}")
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                owner.setdefault(int(name[len("bucket="):]), v)
+        if _is_full(spark, path, v):
+            break
+    return owner
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None,
+                 only: list[int] | None = None) -> DataFrame:
+    """Current rows of a bucketed table (with ``bucket``), optionally only some buckets.
+
+    Only the folders of the wanted buckets' current versions are read, so a
+    batch touching a few buckets reads a few folders.
+    """
+    owner = bucket_sources(spark, path, below)
+    stored = T.StructType(list(schema.fields)).add("bucket", T.IntegerType(), True)
+    by_version: dict[int, list[int]] = {}
+    for b in sorted(owner):
+        if only is None or b in only:
+            by_version.setdefault(owner[b], []).append(b)
+    if not by_version:
+        return spark.createDataFrame([], stored)
+    parts = [spark.read.schema(stored).option("basePath", f"{path}/v={v}")
+             .parquet(*[f"{path}/v={v}/bucket={b}" for b in bs]) for v, bs in sorted(by_version.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_buckets(spark: SparkSession, df: DataFrame, path: str, version: int, full: bool) -> None:
+    """Write version ``version`` of the buckets present in ``df`` (column ``bucket``), then mark it."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket") \
+        .parquet(f"{path}/v={version}")
+    if full:
+        _touch(spark, f"{path}/v={version}/{FULL_MARKER}")
+    _touch(spark, f"{path}/v={version}/{COMMITTED_MARKER}")

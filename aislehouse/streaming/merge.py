@@ -8,8 +8,9 @@ micro-batch is merged in ``foreachBatch``:
   folder ``batch=<id>`` of the silver table, replacing it, and the target the
   batch is matched against excludes that folder, so a replayed batch writes
   exactly the same rows again;
-* purchase orders update rows in place, so each batch writes a new snapshot
-  ``v=<id>`` from the newest complete snapshot below it.
+* purchase orders update rows in place: each batch rewrites only the hash
+  buckets of ``order_id`` it touches, as version ``v=<id>`` read from the
+  newest complete versions below it (see ``tables.read_buckets``).
 
 Stopping the query at any point and starting it again on the same
 checkpoint resumes with the first uncommitted batch.  Re-merging rows that
@@ -38,6 +39,9 @@ SILVER_STORED = {
     "iot": T.StructType(list(SILVER_IOT.fields)).add(BATCH, T.StringType(), True),
 }
 TWO_MINUTES = {"processingTime": "2 minutes"}
+# Hash buckets of the silver order table, and how often a merge rewrites all of them.
+ERP_BUCKETS = 64
+FULL_EVERY = 50
 
 # Called with the rows a batch added to silver and the batch id, inside the batch.
 OnInsert = Callable[[DataFrame, int], None]
@@ -57,10 +61,28 @@ def consumed_files(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
     return tables.read(spark, consumed_path(layout, feed), schema).select("source_file").distinct()
 
 
+def merge_erp_buckets(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, now=None,
+                      buckets: int = ERP_BUCKETS, full_every: int = FULL_EVERY) -> None:
+    """Merge a batch of order versions into the bucketed silver order table.
+
+    Only the hash buckets of ``order_id`` that the batch touches are read,
+    merged and written as version ``batch_id``; every ``full_every`` batches
+    all buckets are rewritten, which bounds how far back readers look.  The
+    touched bucket ids are collected to the driver: at most ``buckets`` ints.
+    """
+    full = batch_id % full_every == 0
+    touched = None if full else [
+        r[0] for r in batch.select(tables.bucket_of(F.col("order_id"), buckets)).distinct().collect()]
+    target = tables.read_buckets(spark, path, SILVER_ERP, below=batch_id, only=touched).drop("bucket")
+    merged = merge_erp_batch(batch, target, now)
+    tables.write_buckets(spark, merged.withColumn("bucket", tables.bucket_of(F.col("order_id"), buckets)),
+                         path, batch_id, full)
+
+
 def read_silver(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
     """The current silver rows of a feed, in the published columns."""
     if feed == "erp":
-        return tables.read_latest(spark, layout.silver("erp"), SILVER_ERP)
+        return tables.read_buckets(spark, layout.silver("erp"), SILVER_ERP).drop("bucket")
     df = tables.read(spark, layout.silver(feed), SILVER_STORED[feed])
     return df.select(*[f.name for f in SILVER_STORED[feed].fields if f.name != BATCH])
 
@@ -85,9 +107,7 @@ def merge_batch(spark: SparkSession, feed: str, batch: DataFrame, batch_id: int,
                 now=None, on_insert: OnInsert | None = None) -> None:
     """Merge one batch of stored bronze rows of ``feed`` into its silver table (idempotent)."""
     if feed == "erp":
-        path = layout.silver("erp")
-        target = tables.read_latest(spark, path, SILVER_ERP, below=batch_id)
-        tables.write_version(merge_erp_batch(batch, target, now), path, batch_id)
+        merge_erp_buckets(spark, batch, batch_id, layout.silver("erp"), now)
         return
     folder = _batch_folder(batch_id)
     target = _target(spark, layout, feed, folder)

@@ -123,3 +123,29 @@ def test_inventory_truncate_and_widen(spark, scratch):
     rows = tables.read_widened(spark, f"{scratch}/bronze", BRONZE_POS).select("transaction_id", "source_file")
     assert sorted(rows.collect(), key=lambda r: r[0]) == [("T1", None), ("T2", "f.csv")]
     assert names(BRONZE_POS)[-2:] == ["load_ts", "source_file"]
+
+
+def test_bucketed_order_merge_rewrites_touched_buckets(spark, scratch):
+    import datetime as dt
+    from aislehouse.operators import silver as S
+    from aislehouse.schemas import SILVER_ERP
+    from tests.test_merge import erp_versions
+    path = f"{scratch}/silver_erp"
+    d = [dt.datetime(2024, 1, k) for k in range(1, 5)]
+    batches = [
+        erp_versions(spark, [("O1", "pending", None, 10.0, d[0], "p/1"), ("O2", "pending", None, 20.0, d[0], "p/1")]),
+        erp_versions(spark, [("O1", "shipped", None, 10.0, d[1], "p/2")]),
+        erp_versions(spark, [("O3", "pending", None, 30.0, d[2], "p/3")]),
+        erp_versions(spark, [("O1", "delivered", 7, 10.0, d[3], "p/4"), ("O2", "delayed", 5, 20.0, d[3], "p/4")]),
+    ]
+    for i, b in enumerate(batches):
+        M.merge_erp_buckets(spark, b, i, path, buckets=4, full_every=3)
+    M.merge_erp_buckets(spark, batches[3], 3, path, buckets=4, full_every=3)   # a replay changes nothing
+    got = tables.read_buckets(spark, path, SILVER_ERP).drop("bucket")
+    whole = batches[0]
+    for b in batches[1:]:
+        whole = whole.unionByName(b)
+    want = S.erp_fold(whole)
+    cols = [c for c in SILVER_ERP.fieldNames() if c != "processing_time"]
+    assert sorted(map(repr, got.select(cols).collect())) == sorted(map(repr, want.select(cols).collect()))
+    assert tables.bucket_sources(spark, path) and max(tables.versions(spark, path)) == 3
