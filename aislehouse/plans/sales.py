@@ -73,8 +73,9 @@ def store_performance(silver: DataFrame) -> DataFrame:
 def category_analysis(silver: DataFrame) -> DataFrame:
     """Per category: revenue, units and share of all revenue."""
     groups = silver.groupBy("category").agg(revenue().alias("revenue"), units().alias("units"))
-    # The grand total is a scalar subquery: computed once, then used as a constant.
-    total = silver.agg(revenue()).scalar()
+    # The grand total is a scalar subquery over the (few) category rows: computed
+    # once and used as a constant; it reuses the groups' exchange.
+    total = groups.agg(F.sum("revenue")).scalar()
     return groups.select(
         "category", "revenue", "units",
         F.try_divide(F.col("revenue"), F.nullif(total, F.lit(0.0))).alias("revenue_share"),

@@ -189,8 +189,9 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, below: in
 
 def write_buckets(spark: SparkSession, df: DataFrame, path: str, version: int, full: bool) -> None:
     """Write version ``version`` of the buckets present in ``df`` (column ``bucket``), then mark it."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket") \
-        .parquet(f"{path}/v={version}")
+    # One task per bucket, so each bucket of a version is one file.
+    df.repartition(F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("bucket").parquet(f"{path}/v={version}")
     if full:
         _touch(spark, f"{path}/v={version}/{FULL_MARKER}")
     _touch(spark, f"{path}/v={version}/{COMMITTED_MARKER}")
