@@ -3,7 +3,7 @@
 Inputs are landed-record frames (:mod:`aislehouse.sources.landed` or
 :mod:`aislehouse.sources.files`).  Outputs carry the bronze columns plus the
 file's ``landed_at`` and the record's ``record_index`` in it, which order
-versions; :func:`bronze_columns` drops them for the published shape.  Everything is a single narrow projection over the
+versions; the published bronze tables leave them out.  Everything is a single narrow projection over the
 scan: no shuffle, so a load scales with the number of scan tasks.
 """
 
@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 from aislehouse.functions.parse import parse_decimal, parse_iso_date, parse_whole
 from aislehouse.functions.text import clean_text
 from aislehouse.functions.variant import json_text, json_timestamp
-from aislehouse.schemas import (
-    BRONZE_ERP, BRONZE_IOT, BRONZE_POS, ERP_FIELD_NAMES, ERP_LENGTH_LIMITS, POS_FIELD_NAMES,
-    POS_FIELDS, names,
-)
+from aislehouse.schemas import ERP_FIELD_NAMES, ERP_LENGTH_LIMITS, POS_FIELD_NAMES, POS_FIELDS
 
 # Typed sales fields, in the order a failing field is reported, with their parsers.
 POS_PARSED_FIELDS = [
@@ -131,9 +128,3 @@ def erp_length_violations(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.col("landing_file").alias("source_file"), hit.alias("_hit")) \
         .where(F.col("_hit").isNotNull()) \
         .select("order_id", "source_file", "_hit.column_name", "_hit.length")
-
-
-def bronze_columns(df: DataFrame, feed: str) -> DataFrame:
-    """Project a bronze frame onto the published columns of its feed's table."""
-    schema = {"pos": BRONZE_POS, "iot": BRONZE_IOT, "erp": BRONZE_ERP}[feed]
-    return df.select(*names(schema))
