@@ -14,12 +14,18 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins at run
 # time (a join side only becomes a broadcast when its measured size is below
-# the threshold), splits skewed shuffle partitions and coalesces small ones.
+# the threshold), splits skewed shuffle partitions and coalesces small ones
+# towards the advisory size.  Scans split files into pieces of at most
+# ``maxPartitionBytes``.  ``spark.sql.shuffle.partitions`` is left to the
+# cluster: set it to the largest shuffle's size over the advisory size (for a
+# 100 TB scan about 20,000 to 50,000) and adaptive execution coalesces it.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
 }
 
