@@ -510,3 +510,7 @@ def medallion_refresh(spark: SparkSession, d: str) -> DataFrame:
     feeds = {feed: _records(spark, d, feed) for feed in ("pos", "iot", "erp")}
     pipeline.refresh(spark, feeds, layout, "r000001")
     return pipeline.refresh(spark, feeds, layout, "r000002")
+
+
+def temperature_daily_celsius(spark: SparkSession, d: str) -> DataFrame:
+    return sensors.temperature_daily_celsius(iot_silver_frame(spark, d))

@@ -124,3 +124,22 @@ def store_footfall_conversion(silver_pos: DataFrame, silver_iot: DataFrame) -> D
         F.try_divide(F.coalesce(F.col("transactions"), F.lit(0)).cast("double"),
                      F.nullif(F.col("footfall"), F.lit(0.0))).alias("conversion"),
     )
+
+
+def temperature_daily_celsius(silver_iot: DataFrame) -> DataFrame:
+    """Daily store temperatures in Celsius, whatever unit and name casing the sensor reported.
+
+    Readings of the temperature sensor (name compared case-insensitively, so
+    ``Temp_C`` counts) in ``C`` are kept and those in ``F`` are converted;
+    other units are left out.  Per day and store: readings used, how many were
+    converted, and the mean, minimum and maximum in Celsius.
+    """
+    unit = F.upper(F.trim(F.col("sensor_unit")))
+    celsius = F.when(unit == "F", (F.col("sensor_value") - 32) * 5 / 9).when(unit == "C", F.col("sensor_value"))
+    rows = silver_iot.where((F.lower(F.trim(F.col("sensor"))) == "temp_c") & F.col("sensor_value").isNotNull()
+                            & F.col("events_ts").isNotNull()) \
+        .select(F.to_date("events_ts").alias("event_date"), "store_id", unit.alias("_unit"), celsius.alias("_c")) \
+        .where(F.col("_c").isNotNull())
+    return rows.groupBy("event_date", "store_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("_unit") == "F").alias("converted"),
+        F.avg("_c").alias("avg_temp_c"), F.min("_c").alias("min_temp_c"), F.max("_c").alias("max_temp_c"))
