@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislehouse.operators.silver import (
-    clean_pos, erp_fold, erp_order, keep_one_per_key, pos_first_versions,
+    clean_pos, erp_fold, erp_order, flatten_iot, keep_one_per_key, pos_first_versions,
+)
+from aislehouse.schemas import (
+    BRONZE_ERP, BRONZE_IOT, BRONZE_POS, ERP_UPDATABLE, SILVER_ERP, SILVER_IOT, SILVER_POS, names,
 )
-from aislehouse.schemas import BRONZE_ERP, BRONZE_POS, ERP_UPDATABLE, SILVER_ERP, SILVER_POS, names
 
 BROADCAST_ROWS = 2_000_000
 
@@ -82,6 +84,29 @@ def apply_pos_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFr
         .unionByName(inserted.select(*names(SILVER_POS)))
 
 
+def apply_iot_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFrame:
+    """The silver sensor table after a change feed of events (bronze rows with ``change_seq``,
+    ``_action``, ``_is_update``).
+
+    An event's readings are one unit.  Only the latest change of each event id
+    counts.  For an event present in the target, ``INSERT`` flagged as an
+    update replaces all its readings with the change's, and an unflagged
+    ``DELETE`` removes them; absent events and NULL ids are inserted by an
+    unflagged ``INSERT``.  Matching probes the target with the changed ids.
+    """
+    latest = keep_one_per_key(changes, "event_id", F.col("change_seq"), last=True)
+    action, upd = F.col("_action"), F.col("_is_update")
+    present = present_keys(latest, target, "event_id")
+    hit = latest.join(present, "event_id", "left_semi")
+    miss = latest.join(present, "event_id", "left_anti")
+    replacing = hit.where((action == "INSERT") & upd)
+    removed = hit.where(((action == "INSERT") & upd) | ((action == "DELETE") & ~upd)).select("event_id")
+    kept = target.join(removed, "event_id", "left_anti")
+    added = replacing.unionByName(miss.where((action == "INSERT") & ~upd))
+    return kept.select(*names(SILVER_IOT)).unionByName(
+        flatten_iot(added.select(*names(BRONZE_IOT)), now).select(*names(SILVER_IOT)))
+
+
 # ---- purchase orders -----------------------------------------------------------------------
 
 def merge_erp_batch(batch_bronze: DataFrame, target: DataFrame, now=None,

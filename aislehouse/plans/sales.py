@@ -194,8 +194,10 @@ def product_copurchase(silver: DataFrame, min_baskets: int = 3) -> DataFrame:
     frequent = items.groupBy("product_sku").agg(F.count(F.lit(1)).alias("_n")) \
         .where(F.col("_n") >= min_baskets).select("product_sku")
     kept = items.join(frequent, "product_sku", "left_semi")
-    a = kept.select(*basket, F.col("product_sku").alias("sku_a"))
-    b = kept.select(*basket, F.col("product_sku").alias("sku_b"))
-    pairs = a.join(b, basket, "inner").where(F.col("sku_a") < F.col("sku_b"))
+    a = kept.select(*basket, F.col("product_sku").alias("sku_a")).alias("a")
+    b = kept.select(*basket, F.col("product_sku").alias("sku_b")).alias("b")
+    # A NULL store still names one basket, so the store matches NULL-safely.
+    same_basket = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in basket]
+    pairs = a.join(b, same_basket, "inner").where(F.col("sku_a") < F.col("sku_b"))
     return pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("baskets")) \
         .where(F.col("baskets") >= min_baskets)

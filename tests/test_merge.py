@@ -145,3 +145,24 @@ def test_batch_cut_does_not_change_silver(spark, cuts):
         silver = silver.unionByName(merge_pos_batch(batch, silver, NOW)).cache()
     assert _silver_rows(silver) == _silver_rows(whole)
     assert sorted(r.quantity for r in whole.where("transaction_id is not null").collect()) == [1, 2, 3]
+
+
+def test_sensor_change_feed_replaces_readings_as_a_unit(spark):
+    from aislehouse.operators.merge import apply_iot_changes
+    from tests.test_cleaning import events_df
+    one = '{"event_id": "%s", "readings": [%s]}'
+    base = B.iot_bronze(events_df(spark, [
+        one % ("E1", '{"sensor": "temp_c", "value": 1}, {"sensor": "footfall", "value": 2}'),
+        one % ("E2", '{"sensor": "temp_c", "value": 3}'),
+        one % ("E3", '{"sensor": "temp_c", "value": 4}')]))
+    target = S.iot_silver(base, NOW)
+    changed = B.iot_bronze(events_df(spark, [
+        one % ("E1", '{"sensor": "temp_c", "value": 9}'),          # update: replaces both readings
+        one % ("E2", '{"sensor": "temp_c", "value": 3}'),          # delete
+        one % ("E4", '{"sensor": "temp_c", "value": 5}'),          # new event
+        one % ("E3", '{"sensor": "temp_c", "value": 7}')]))        # plain insert of a known id: nothing
+    flags = spark.createDataFrame([(0, "INSERT", True), (1, "DELETE", False), (2, "INSERT", False),
+                                   (3, "INSERT", False)], "record_index bigint, _action string, _is_update boolean")
+    changes = changed.join(flags, "record_index").withColumn("change_seq", F.col("record_index"))
+    out = sorted((r.event_id, r.sensor, r.sensor_value) for r in apply_iot_changes(target, changes, NOW).collect())
+    assert out == [("E1", "temp_c", 9.0), ("E3", "temp_c", 4.0), ("E4", "temp_c", 5.0)]
