@@ -59,6 +59,7 @@ def test_worked_example_silver_and_mart(spark):
 
 
 def test_null_tokens_and_rejects(spark):
+    # Deliberately corrupted numbers and dates, made up for the test.
     rows = [
         pos_line(transaction_id="A", quantity="1O"),
         pos_line(transaction_id="B", unit_price="12.5.0"),
@@ -91,6 +92,7 @@ def events_df(spark, bodies, landed=LANDED, files=None):
 
 def test_worked_example_sensor(spark):
     from aislehouse.plans import marts
+    # Sensor events made up for the test.
     e1 = ('{"event_id": "E1", "event_type": "reading", "store_id": "S01", "store_name": "North", '
           '"timestamp": "2024-01-05T09:00:00", "device_id": "D1", '
           '"metadata": {"firmware": "1.2", "battery_pct": 87.6, "store_floor": 1}, '
@@ -112,6 +114,7 @@ def test_worked_example_sensor(spark):
 
 
 def test_sensor_value_kinds(spark):
+    # A made-up event whose values cover every kind the feed sends, including bad ones.
     body = ('{"event_id": "E1", "readings": [{"sensor": "a", "value": " 1.5 "}, {"sensor": "b", "value": "err"}, '
             '{"sensor": "c", "value": null}, {"sensor": "d"}, {"sensor": "e", "value": true}, '
             '{"sensor": "f", "value": -2}, {"sensor": "g", "value": "NaN"}], '
@@ -123,6 +126,7 @@ def test_sensor_value_kinds(spark):
 
 
 def test_first_version_with_readings_wins(spark):
+    # Three made-up versions of one event.
     empty = '{"event_id": "E1", "readings": []}'
     full = '{"event_id": "E1", "readings": [{"sensor": "temp_c", "value": 1}]}'
     later = '{"event_id": "E1", "readings": [{"sensor": "temp_c", "value": 2}]}'
@@ -136,6 +140,7 @@ def test_first_version_with_readings_wins(spark):
 
 def test_length_limits(spark):
     from aislehouse.schemas import ERP_RAW
+    # Made-up order records, one with over-long text.
     base = {f.name: None for f in ERP_RAW.fields}
     ok = dict(base, order_id="PO1", supplier_name="x" * 150)
     bad = dict(base, order_id="PO2", supplier_name="ü" * 151, warehouse_id="W" * 30)

@@ -150,6 +150,7 @@ def test_batch_cut_does_not_change_silver(spark, cuts):
 def test_sensor_change_feed_replaces_readings_as_a_unit(spark):
     from aislehouse.operators.merge import apply_iot_changes
     from tests.test_cleaning import events_df
+    # Made-up events and changes.
     one = '{"event_id": "%s", "readings": [%s]}'
     base = B.iot_bronze(events_df(spark, [
         one % ("E1", '{"sensor": "temp_c", "value": 1}, {"sensor": "footfall", "value": 2}'),
