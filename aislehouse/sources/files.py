@@ -71,17 +71,34 @@ def read_pos_csv(spark: SparkSession, root: str) -> DataFrame:
     return lineage(csv_reader(spark).load(root), root)
 
 
-def explode_json_arrays(docs: DataFrame) -> DataFrame:
-    """One row per element of each file's outer JSON array, as ``body`` text.
+def split_json_arrays(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split whole JSON files into array elements and files that are not one JSON array.
 
-    ``docs`` holds one whole file per row in ``value``.  A file that is not a
-    single JSON array gives no rows.
+    ``docs`` holds one whole file per row in ``value``.  The first result has
+    one row per element (``body`` text and its position ``record_index``);
+    the second one row per unreadable file with the reason, so that no file
+    is dropped silently.
     """
-    elements = F.try_variant_get(F.try_parse_json(F.col("value")), "$", "array<variant>")
-    return docs.select(
-        "landing_file", "landed_at", F.posexplode(elements).alias("record_index", "element"),
+    # The JSON parser stops after the first complete value, so "[...][...]" would read as its
+    # first array alone.  Inside one more pair of brackets a second array (or any trailing
+    # text) is a syntax error, so the wrapped text parses exactly when the file is one array.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    single = F.when(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1,
+                    F.try_variant_get(wrapped, "$[0]", "array<variant>"))
+    parsed = docs.select("landing_file", "landed_at", single.alias("_elements"))
+    elements = parsed.where(F.col("_elements").isNotNull()).select(
+        "landing_file", "landed_at", F.posexplode("_elements").alias("record_index", "element"),
     ).select("landing_file", "landed_at", F.to_json("element").alias("body"),
              F.col("record_index").cast("bigint").alias("record_index"))
+    unreadable = parsed.where(F.col("_elements").isNull()).select(
+        F.col("landing_file").alias("source_file"), "landed_at",
+        F.lit("not a single JSON array").alias("reason"))
+    return elements, unreadable
+
+
+def explode_json_arrays(docs: DataFrame) -> DataFrame:
+    """One row per element of each file's outer JSON array (see :func:`split_json_arrays`)."""
+    return split_json_arrays(docs)[0]
 
 
 def json_reader(spark: SparkSession, stream: bool = False):

@@ -47,10 +47,12 @@ BRONZE_IOT_STORED = _with_load(BRONZE_IOT, *ARRIVAL, (LOAD, T.StringType()))
 BRONZE_ERP_STORED = _with_load(BRONZE_ERP, *ARRIVAL, (LOAD, T.StringType()))
 POS_REJECTS_STORED = struct(*[(n, T.StringType()) for n in POS_FIELD_NAMES], ("source_file", T.StringType()),
                             ("field", T.StringType()), (LOAD, T.StringType()))
+IOT_REJECTS_STORED = struct(("source_file", T.StringType()), ("landed_at", T.TimestampNTZType()),
+                            ("reason", T.StringType()), (LOAD, T.StringType()))
 ERP_REJECTS_STORED = struct(("order_id", T.StringType()), ("source_file", T.StringType()),
                             ("column_name", T.StringType()), ("length", T.IntegerType()), (LOAD, T.StringType()))
 STORED = {"pos": BRONZE_POS_STORED, "iot": BRONZE_IOT_STORED, "erp": BRONZE_ERP_STORED}
-REJECTS_STORED = {"pos": POS_REJECTS_STORED, "erp": ERP_REJECTS_STORED}
+REJECTS_STORED = {"pos": POS_REJECTS_STORED, "iot": IOT_REJECTS_STORED, "erp": ERP_REJECTS_STORED}
 
 
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
@@ -97,6 +99,17 @@ def load_iot(events: DataFrame, layout: Layout, load_id: str, now=None) -> None:
     write_load(iot_bronze(events, now), layout.bronze("iot"), load_id)
 
 
+def load_iot_documents(docs: DataFrame, layout: Layout, load_id: str, now=None) -> None:
+    """Write one load of whole sensor files: their events to bronze, unreadable files to quarantine."""
+    staged = docs.persist()
+    try:
+        events, unreadable = files.split_json_arrays(staged)
+        load_iot(events, layout, load_id, now)
+        write_load(unreadable, layout.quarantine("iot"), load_id)
+    finally:
+        staged.unpersist()
+
+
 def load_json_raw(events: DataFrame, layout: Layout, load_id: str) -> None:
     """Write one load of whole sensor documents to the one-column raw table."""
     write_load(json_raw(events), layout.bronze("json"), load_id)
@@ -139,10 +152,11 @@ FEED_FOLDERS = {"pos": "pos", "iot": "iot", "erp": "parquet"}
 
 def landed_stream(spark: SparkSession, feed: str, landing_root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newly landed files of a feed as a stream of landed records, oldest files first.
+    """Newly landed files of a feed as a stream, oldest files first.
 
-    Files are read from the feed's folder under ``landing_root`` and named by
-    their path relative to ``landing_root``.
+    Sales and order files give landed records; sensor files give one row per
+    whole file.  Files are read from the feed's folder under ``landing_root``
+    and named by their path relative to ``landing_root``.
     """
     reader = {"pos": files.csv_reader, "iot": files.json_reader, "erp": files.parquet_reader}[feed](spark, True)
     reader = reader.option("latestFirst", "false")
@@ -150,9 +164,8 @@ def landed_stream(spark: SparkSession, feed: str, landing_root: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(f"{landing_root.rstrip('/')}/{FEED_FOLDERS[feed]}")
     records = files.lineage(raw, landing_root, row_index=(feed == "erp"))
-    if feed == "iot":
-        records = files.explode_json_arrays(records.drop("record_index"))
-    return records
+    # Sensor files stay whole here: the loader splits them into events and unreadable files.
+    return records.drop("record_index") if feed == "iot" else records
 
 
 def start_ingest(spark: SparkSession, feed: str, landing_root: str, layout: Layout,
@@ -165,7 +178,7 @@ def start_ingest(spark: SparkSession, feed: str, landing_root: str, layout: Layo
     ``{"availableNow": True}`` to catch up with every landed file and stop.
     """
     records = landed_stream(spark, feed, landing_root, max_files_per_trigger)
-    loader = LOADERS[feed]
+    loader = load_iot_documents if feed == "iot" else LOADERS[feed]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         loader(batch, layout, _stream_load_id(batch_id), now)

@@ -149,3 +149,15 @@ def test_bucketed_order_merge_rewrites_touched_buckets(spark, scratch):
     cols = [c for c in SILVER_ERP.fieldNames() if c != "processing_time"]
     assert sorted(map(repr, got.select(cols).collect())) == sorted(map(repr, want.select(cols).collect()))
     assert tables.bucket_sources(spark, path) and max(tables.versions(spark, path)) == 3
+
+
+def test_unreadable_json_files_are_quarantined(spark, scratch):
+    landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
+    # Made-up sensor files: one good array, two arrays in one file, and an object instead of an array.
+    land(landing, "iot/d1/good.json", '[{"event_id": "E1"}]', dt.datetime(2024, 1, 6))
+    land(landing, "iot/d1/two.json", '[{"event_id": "E2"}][{"event_id": "E3"}]', dt.datetime(2024, 1, 6, 1))
+    land(landing, "iot/d1/obj.json", '{"event_id": "E4"}', dt.datetime(2024, 1, 6, 2))
+    I.catch_up(spark, "iot", landing, layout)
+    assert [r.event_id for r in I.read_bronze(spark, layout, "iot").collect()] == ["E1"]
+    bad = sorted(r.source_file for r in I.read_quarantine(spark, layout, "iot").collect())
+    assert bad == ["iot/d1/obj.json", "iot/d1/two.json"]
