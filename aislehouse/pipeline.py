@@ -43,6 +43,27 @@ def refresh(spark: SparkSession, landed: Mapping[str, DataFrame], layout: Layout
     return table_counts(spark, layout, list(landed), built)
 
 
+def refresh_from_files(spark: SparkSession, landing_root: str, layout: Layout,
+                       feeds: tuple[str, ...] = ("pos", "iot", "erp")) -> DataFrame:
+    """The same refresh from landing folders: each feed's file stream catches up with every
+    newly landed file and stops, then the merges and marts run as in :func:`refresh`.
+
+    Streams and merges keep their positions in checkpoints under ``layout``, so
+    a rerun loads, merges and counts only what landed since.
+    """
+    for feed in feeds:
+        I.catch_up(spark, feed, landing_root, layout)
+    for feed in feeds:
+        M.run_merge(spark, feed, layout)
+    silver = {feed: M.read_silver(spark, layout, feed) for feed in feeds}
+    built = []
+    for name, (needs, build) in MARTS.items():
+        if all(f in silver for f in needs):
+            tables.replace(build(silver), layout.gold(name))
+            built.append(name)
+    return table_counts(spark, layout, list(feeds), built)
+
+
 def table_counts(spark: SparkSession, layout: Layout, feeds: list[str], gold: list[str]) -> DataFrame:
     """``layer, table, rows`` for the bronze, quarantine, silver and gold tables of a layout."""
     parts = []

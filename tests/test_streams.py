@@ -161,3 +161,23 @@ def test_unreadable_json_files_are_quarantined(spark, scratch):
     assert [r.event_id for r in I.read_bronze(spark, layout, "iot").collect()] == ["E1"]
     bad = sorted(r.source_file for r in I.read_quarantine(spark, layout, "iot").collect())
     assert bad == ["iot/d1/obj.json", "iot/d1/two.json"]
+
+
+def test_refresh_from_landing_folders_is_rerunnable(spark, scratch):
+    from aislehouse import pipeline
+    landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
+    # Made-up landed files of all three feeds.
+    land(landing, "pos/d1/a.csv", HEADER + sale("T1") + sale("T2"), dt.datetime(2024, 1, 6))
+    land(landing, "iot/d1/x.json", '[{"event_id": "E1", "store_id": "S01", "timestamp": "2024-01-05T10:00:00", '
+                                    '"readings": [{"sensor": "temp_c", "value": 20}]}]', dt.datetime(2024, 1, 6))
+    os.makedirs(f"{landing}/parquet/d1", exist_ok=True)
+    pq.write_table(pa.table({"order_id": ["PO1"], "store_id": ["s01"], "category": ["Grocery"],
+                             "quantity_received": pa.array([4], pa.int64()), "total_cost": [8.0]}),
+                   f"{landing}/parquet/d1/po.parquet")
+    first = {(r.layer, r.table): r.rows for r in pipeline.refresh_from_files(spark, landing, layout).collect()}
+    assert first[("silver", "pos")] == 2 and first[("silver", "iot")] == 1 and first[("silver", "erp")] == 1
+    assert first[("gold", "sensor_daily")] == 1
+    land(landing, "pos/d2/b.csv", HEADER + sale("T2", qty="9") + sale("T3"), dt.datetime(2024, 1, 7))
+    second = {(r.layer, r.table): r.rows for r in pipeline.refresh_from_files(spark, landing, layout).collect()}
+    assert second[("bronze", "pos")] == 4 and second[("silver", "pos")] == 3
+    assert second[("gold", "gross_margin")] == 1
