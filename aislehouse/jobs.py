@@ -23,7 +23,8 @@ from aislehouse import pipeline
 from aislehouse.operators.merge import apply_pos_changes, merge_pos_batch
 from aislehouse.plans import audits, marts, models, orders, sales, sensors
 from aislehouse.schemas import (
-    BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, POS_FIELD_NAMES, POS_FIELDS, SILVER_POS, names, struct,
+    BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, ERP_FIELD_NAMES, ERP_LENGTH_LIMITS, POS_FIELD_NAMES,
+    POS_FIELDS, SILVER_POS, names, struct,
 )
 from aislehouse.session import new_workspace
 from aislehouse.sources import landed, tables
@@ -77,16 +78,26 @@ def iot_silver_frame(spark: SparkSession, d: str) -> DataFrame:
     return S.iot_silver(iot_bronze_frame(spark, d))
 
 
-def erp_bronze_frame(spark: SparkSession, d: str) -> DataFrame:
-    return B.erp_bronze(landed.purchase_orders(spark, d))
+def erp_bronze_frame(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    """Bronze order rows (with arrival lineage) derived from the landed records.
+
+    With ``columns``, order fields that none of them needs are not read.  The
+    id, the status (it orders versions) and every length-limited text field
+    (acceptance depends on them) are always read.
+    """
+    orders = landed.purchase_orders(spark, d)
+    if columns:
+        keep = {"order_id", "order_status", *(n for n, _ in ERP_LENGTH_LIMITS), *columns}
+        orders = landed.keep_fields(orders, ERP_FIELD_NAMES, keep)
+    return B.erp_bronze(orders)
 
 
-def erp_silver_frame(spark: SparkSession, d: str) -> DataFrame:
-    return S.erp_fold(erp_bronze_frame(spark, d))
+def erp_silver_frame(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    return S.erp_fold(erp_bronze_frame(spark, d, *columns))
 
 
-def erp_latest_frame(spark: SparkSession, d: str) -> DataFrame:
-    return S.erp_latest_versions(erp_bronze_frame(spark, d))
+def erp_latest_frame(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    return S.erp_latest_versions(erp_bronze_frame(spark, d, *columns))
 
 
 def _records(spark: SparkSession, d: str, feed: str) -> DataFrame:
@@ -302,7 +313,7 @@ def sensor_daily(spark: SparkSession, d: str) -> DataFrame:
 
 
 def erp_unit_cost(spark: SparkSession, d: str) -> DataFrame:
-    return marts.unit_cost(erp_silver_frame(spark, d))
+    return marts.unit_cost(erp_silver_frame(spark, d, "total_cost", "quantity_received"))
 
 
 # ---- quality and audits ----------------------------------------------------------------------
@@ -351,7 +362,7 @@ def landed_file_inventory(spark: SparkSession, d: str) -> DataFrame:
 def store_dimension(spark: SparkSession, d: str) -> DataFrame:
     return orders.store_dimension(
         pos_silver_frame(spark, d, "store_id", "store_name", "store_city", "store_region", "transaction_date"),
-        erp_silver_frame(spark, d))
+        erp_silver_frame(spark, d, "store_id"))
 
 
 # ---- sales reports ---------------------------------------------------------------------------
@@ -454,32 +465,36 @@ def sensor_value_quantiles(spark: SparkSession, d: str) -> DataFrame:
 # ---- purchase-order reports ------------------------------------------------------------------
 
 def supplier_delivery_performance(spark: SparkSession, d: str) -> DataFrame:
-    return orders.supplier_delivery_performance(erp_latest_frame(spark, d))
+    return orders.supplier_delivery_performance(erp_latest_frame(
+        spark, d, "is_late", "lead_time_days", "quantity_received", "quantity_ordered"))
 
 
 def warehouse_late_rate(spark: SparkSession, d: str) -> DataFrame:
-    return orders.warehouse_late_rate(erp_latest_frame(spark, d))
+    return orders.warehouse_late_rate(erp_latest_frame(spark, d, "is_late", "expected_delivery"))
 
 
 def order_status_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    return orders.order_status_snapshot(erp_bronze_frame(spark, d), SNAPSHOT_AT)
+    return orders.order_status_snapshot(
+        erp_bronze_frame(spark, d, "quantity_ordered", "total_cost"), SNAPSHOT_AT)
 
 
 def receipt_shortfall(spark: SparkSession, d: str) -> DataFrame:
-    return orders.receipt_shortfall(erp_latest_frame(spark, d))
+    return orders.receipt_shortfall(
+        erp_latest_frame(spark, d, "quantity_ordered", "quantity_received", "unit_cost"))
 
 
 def stock_flow_by_sku(spark: SparkSession, d: str) -> DataFrame:
     return orders.stock_flow_by_sku(
-        erp_latest_frame(spark, d), pos_silver_frame(spark, d, "store_id", "product_sku", "quantity"))
+        erp_latest_frame(spark, d, "quantity_received"),
+        pos_silver_frame(spark, d, "store_id", "product_sku", "quantity"))
 
 
 def supplier_cost_trend(spark: SparkSession, d: str) -> DataFrame:
-    return orders.supplier_cost_trend(erp_silver_frame(spark, d))
+    return orders.supplier_cost_trend(erp_silver_frame(spark, d, "order_date", "unit_cost", "quantity_ordered"))
 
 
 def open_orders_aging(spark: SparkSession, d: str) -> DataFrame:
-    return orders.open_orders_aging(erp_latest_frame(spark, d))
+    return orders.open_orders_aging(erp_latest_frame(spark, d, "order_date", "quantity_ordered"))
 
 
 def order_version_history(spark: SparkSession, d: str) -> DataFrame:
@@ -489,7 +504,8 @@ def order_version_history(spark: SparkSession, d: str) -> DataFrame:
 # ---- models ----------------------------------------------------------------------------------
 
 def late_delivery_model(spark: SparkSession, d: str) -> DataFrame:
-    return models.late_delivery_model(erp_latest_frame(spark, d))
+    return models.late_delivery_model(erp_latest_frame(
+        spark, d, "order_date", "quantity_ordered", "unit_cost", "is_late"))
 
 
 def daily_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
