@@ -73,8 +73,8 @@ def read_widened(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 # ---- versioned tables ----------------------------------------------------------------------
 #
-# A table that is rewritten whole by a repeating job (the silver order table,
-# live aggregates) is kept as numbered snapshot folders ``<path>/v=<n>``.  Job
+# A table that is rewritten whole by a repeating job (live aggregates, a
+# silver table after a change feed) is kept as numbered snapshot folders ``<path>/v=<n>``.  Job
 # ``n`` reads the newest complete snapshot below ``n`` and writes ``v=<n>``, so
 # re-running ``n`` after a failure rewrites the same folder and never reads
 # its own output.  A snapshot is complete once its ``_COMMITTED`` marker exists;

@@ -11,8 +11,9 @@ class Layout:
 
     Bronze and quarantine tables are partitioned by ``load`` (one folder per
     load or stream batch); silver sales and sensor tables by ``batch`` (one
-    folder per merge batch); the silver order table and live aggregates are
-    versioned snapshots (see :mod:`aislehouse.sources.tables`).
+    folder per merge batch); the silver order table is kept in hash buckets
+    with per-batch versions, and live aggregates are versioned snapshots (see
+    :mod:`aislehouse.sources.tables`).
     """
 
     root: str
