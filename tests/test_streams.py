@@ -181,3 +181,40 @@ def test_refresh_from_landing_folders_is_rerunnable(spark, scratch):
     second = {(r.layer, r.table): r.rows for r in pipeline.refresh_from_files(spark, landing, layout).collect()}
     assert second[("bronze", "pos")] == 4 and second[("silver", "pos")] == 3
     assert second[("gold", "gross_margin")] == 1
+
+
+def test_order_versions_streamed_in_waves_equal_one_fold(spark, scratch):
+    from aislehouse.operators import silver as S
+    from aislehouse.schemas import ERP_RAW, SILVER_ERP
+    landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
+    types = {f.name: f.dataType for f in ERP_RAW.fields}
+    arrow = {"order_id": pa.string(), "store_id": pa.string(), "order_status": pa.string(),
+             "quantity_received": pa.int64(), "total_cost": pa.float64()}
+
+    def land_orders(rel, rows, when):
+        # Made-up order versions: (id, store, status, received, cost).
+        cols = list(arrow)
+        table = pa.table({c: pa.array([r[i] for r in rows], arrow[c]) for i, c in enumerate(cols)})
+        os.makedirs(os.path.dirname(f"{landing}/{rel}"), exist_ok=True)
+        pq.write_table(table, f"{landing}/{rel}")
+        t = when.replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(f"{landing}/{rel}", (t, t))
+
+    waves = [
+        [("parquet/d1/a.parquet", [("O1", "s01", "pending", None, 10.0), ("O2", "S01", "pending", None, 5.0)])],
+        [("parquet/d2/b.parquet", [("O1", "s01", "shipped", None, 99.0), ("O3", "s02", "Pending", None, 7.0)])],
+        [("parquet/d3/c.parquet", [("O1", "s01", "delivered", 4, 99.0), ("O1", "s01", "pending", None, 1.0),
+                                   ("O2", "S01", "delayed", 0, 5.0)])],
+    ]
+    for i, wave in enumerate(waves):
+        for rel, rows in wave:
+            land_orders(rel, rows, dt.datetime(2024, 1, 1 + i))
+        I.catch_up(spark, "erp", landing, layout)
+        M.run_merge(spark, "erp", layout)
+    got = M.read_silver(spark, layout, "erp")
+    want = S.erp_fold(I.read_bronze(spark, layout, "erp"))
+    cols = [c for c in SILVER_ERP.fieldNames() if c not in ("processing_time", "load_time")]
+    assert sorted(map(repr, got.select(cols).collect())) == sorted(map(repr, want.select(cols).collect()))
+    o1 = got.where("order_id = 'O1'").first()
+    assert (o1.order_status, o1.quantity_received, o1.total_cost) == ("delivered", 4, 10.0)
+    assert set(types) >= set(arrow)
