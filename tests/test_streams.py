@@ -218,3 +218,27 @@ def test_order_versions_streamed_in_waves_equal_one_fold(spark, scratch):
     o1 = got.where("order_id = 'O1'").first()
     assert (o1.order_status, o1.quantity_received, o1.total_cost) == ("delivered", 4, 10.0)
     assert set(types) >= set(arrow)
+
+
+def test_sensor_events_streamed_in_waves_keep_first_version_with_readings(spark, scratch):
+    from aislehouse.operators import silver as S
+    from aislehouse.schemas import SILVER_IOT
+    landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
+    # Made-up events: E1 arrives empty, then with readings, then resent with other readings.
+    e1_empty = '{"event_id": "E1", "store_id": "S01", "readings": []}'
+    e1_full = '{"event_id": "E1", "store_id": "S01", "readings": [{"sensor": "temp_c", "value": 1}, ' \
+              '{"sensor": "temp_c", "value": 1}]}'
+    e1_again = '{"event_id": "E1", "store_id": "S01", "readings": [{"sensor": "temp_c", "value": 5}]}'
+    nameless = '{"store_id": "S02", "readings": [{"sensor": "footfall", "value": 3}]}'
+    waves = [("iot/d1/a.json", f"[{e1_empty}, {nameless}]"), ("iot/d2/b.json", f"[{e1_full}]"),
+             ("iot/d3/c.json", f"[{e1_again}, {nameless}]")]
+    for i, (rel, text) in enumerate(waves):
+        land(landing, rel, text, dt.datetime(2024, 1, 1 + i))
+        I.catch_up(spark, "iot", landing, layout)
+        M.run_merge(spark, "iot", layout)
+    got = M.read_silver(spark, layout, "iot")
+    want = S.iot_silver(I.read_bronze(spark, layout, "iot"))
+    cols = [c for c in SILVER_IOT.fieldNames() if c not in ("processing_time", "loaded_at")]
+    assert sorted(map(repr, got.select(cols).collect())) == sorted(map(repr, want.select(cols).collect()))
+    assert sorted((r.event_id, r.sensor_value) for r in got.collect() if r.event_id) == [("E1", 1.0), ("E1", 1.0)]
+    assert len([r for r in got.collect() if r.event_id is None]) == 2
