@@ -242,3 +242,22 @@ def test_sensor_events_streamed_in_waves_keep_first_version_with_readings(spark,
     assert sorted(map(repr, got.select(cols).collect())) == sorted(map(repr, want.select(cols).collect()))
     assert sorted((r.event_id, r.sensor_value) for r in got.collect() if r.event_id) == [("E1", 1.0), ("E1", 1.0)]
     assert len([r for r in got.collect() if r.event_id is None]) == 2
+
+
+def test_batch_file_readers_and_conform(spark, scratch):
+    from aislehouse.schemas import BRONZE_POS
+    landing = f"{scratch}/landing"
+    land(landing, "pos/d1/a.csv", HEADER + sale("T1") + sale("T2"), dt.datetime(2024, 1, 6))
+    lines = files.read_pos_csv(spark, landing).collect()
+    assert sorted((r.transaction_id, r.landing_file, r.landed_at) for r in lines) == [
+        ("T1", "pos/d1/a.csv", dt.datetime(2024, 1, 6)), ("T2", "pos/d1/a.csv", dt.datetime(2024, 1, 6))]
+    os.makedirs(f"{landing}/parquet/d1", exist_ok=True)
+    # A made-up order file holding only two of the fields.
+    pq.write_table(pa.table({"order_id": ["PO1"], "unit_cost": [1.5]}), f"{landing}/parquet/d1/po.parquet")
+    orders = files.read_order_parquet(spark, f"{landing}/parquet").collect()
+    assert [(r.order_id, r.unit_cost, r.is_late, r.record_index, r.landing_file) for r in orders] == [
+        ("PO1", 1.5, None, 0, "d1/po.parquet")]
+    conformed = tables.conform(spark.createDataFrame([("T1", "3")], "transaction_id string, quantity string"),
+                               BRONZE_POS)
+    assert conformed.schema == BRONZE_POS
+    assert [(r.transaction_id, r.quantity, r.source_file) for r in conformed.collect()] == [("T1", 3, None)]
