@@ -114,8 +114,10 @@ def _strings(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if wanted[lo]:
                     at = int(places[lo])
                     middle = xxhash.xxh3_64_intdigest(data[at : at + MIDDLE]) - 2**63
-                    rows.append((middle, data[lo:at], data[at + MIDDLE : hi - 1 + LENGTH], doc, int(lo)))
-        yield pd.DataFrame(rows, columns=["middle", "left", "right", "doc", "start"])
+                    left, right = data[lo:at], data[at + MIDDLE : hi - 1 + LENGTH]
+                    beside = xxhash.xxh3_64_intdigest(b"%d:" % len(left) + left + right) - 2**63
+                    rows.append((middle, beside, left, right, doc, int(lo), int(hi)))
+        yield pd.DataFrame(rows, columns=["middle", "beside", "left", "right", "doc", "start", "end"])
 
 
 def repeated_starts(strings: list[tuple[int, bytes, bytes]]) -> list[np.ndarray]:
@@ -147,7 +149,17 @@ def repeated_starts(strings: list[tuple[int, bytes, bytes]]) -> list[np.ndarray]
 
 
 def _sorted_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Ranges of repeated starts, by suffix arrays over many middle parts at a time."""
+    """Ranges of repeated starts, by suffix arrays over many middle parts at a time.
+
+    Where all that stands beside a middle part is ``alike``, every start is repeated.
+    """
+    alike: list[pd.DataFrame] = []
+
+    def mixed() -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            alike.append(batch.loc[batch["alike"], ["doc", "start", "end"]])
+            yield batch[~batch["alike"]]
+
     waiting: list[tuple[dict, np.ndarray, list]] = []
     size = 0
 
@@ -165,7 +177,9 @@ def _sorted_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting.clear()
         return pd.DataFrame(found, columns=["doc", "start", "end"])
 
-    for part in groups(batches, "middle"):
+    for part in groups(mixed(), "middle"):
+        while alike:
+            yield alike.pop()
         strings: dict[tuple, int] = {}
         which = np.array([strings.setdefault(s, len(strings)) for s in zip(part["middle"], part["left"], part["right"])])
         waiting.append((part, which, list(strings)))
@@ -173,6 +187,7 @@ def _sorted_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if size >= BATCH:
             yield settle()
             size = 0
+    yield from alike
     if waiting:
         yield settle()
 
@@ -225,14 +240,15 @@ def remove_repeats(docs: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     shared = grams.join(common, "gram").groupBy("doc").agg(F.collect_set("place").alias("shared"))
     texts = docs.select(F.col("doc_id").alias("doc"), "text").join(shared, "doc")
     texts = stored(texts.dropDuplicates(["doc"]), "texts-with-repeats")
-    schema = "middle long, left binary, right binary, doc long, start long"
+    schema = "middle long, beside long, left binary, right binary, doc long, start long, end long"
     strings = stored(texts.mapInPandas(_strings, schema), "strings")
 
-    sizes = strings.groupBy("middle").count().where("count > 1")
-    met = strings.join(sizes, "middle")
-    few = met.where(F.col("count") <= most_rows).drop("count").repartition("middle").sortWithinPartitions("middle")
+    alike = (F.min("beside") == F.max("beside")).alias("alike")
+    sizes = strings.groupBy("middle").agg(F.count("*").alias("count"), alike).where("count > 1")
+    met = strings.drop("beside").join(sizes, "middle")
+    few = met.where(F.col("alike") | (F.col("count") <= most_rows)).drop("count").repartition("middle").sortWithinPartitions("middle")
     ranges = few.mapInPandas(_sorted_out, "doc long, start long, end long")
-    single = met.where(F.col("count") > most_rows).mapInPandas(_single, "string binary, doc long, start long")
+    single = met.where(~F.col("alike") & (F.col("count") > most_rows)).mapInPandas(_single, "string binary, doc long, start long")
     often = single.groupBy("string").count().where("count > 1").select("string")
     ranges = ranges.union(single.join(often, "string").select("doc", "start", (F.col("start") + 1).alias("end")))
 
