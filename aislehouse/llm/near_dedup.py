@@ -36,6 +36,8 @@ SMALL_NODE = 2000
 POSSIBLE, CLOSE = 0.45, 0.75
 #: Shingles of a family that one task holds; larger families are compared by pairs of such blocks.
 BLOCK_SHINGLES = 4_000_000
+#: Tables of two numbers a row are sent to every executor up to this many rows, and shuffled beyond.
+BROADCAST_ROWS = 2_000_000
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
@@ -164,6 +166,11 @@ def _set_links(similarity: float):
     return links
 
 
+def _sent(pairs: DataFrame) -> DataFrame:
+    """``pairs``, marked to be sent to every executor if there are few enough."""
+    return F.broadcast(pairs) if pairs.count() <= BROADCAST_ROWS else pairs
+
+
 def _families(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of documents with possibly similar others.
 
@@ -173,7 +180,7 @@ def _families(sets: DataFrame) -> DataFrame:
     members = sets.select("doc", "sketch", F.explode(roots).alias("node"))
     links = None
     while True:
-        counts = members.groupBy("node").count().where("count > 1")
+        counts = stored(members.groupBy("node").count().where("count > 1"), "node-sizes")
         shared = members.join(counts, "node")
         small = shared.where(F.col("count") <= SMALL_NODE).select("node", "doc", "sketch")
         found = small.repartition("node").sortWithinPartitions("node").mapInPandas(_sketch_links, "a long, b long")
@@ -183,7 +190,7 @@ def _families(sets: DataFrame) -> DataFrame:
             break
         # Everything in a large node is compared with one pivot.  What is close to it is done
         # with: all that is similar to it reaches the pivot too.  The rest branches on.
-        crowd = members.join(large.select("node"), "node")
+        crowd = members.join(_sent(large.select("node")), "node")
         pivots = crowd.groupBy("node").agg(F.min("doc").alias("pivot"))
         pivots = pivots.join(sets.select(F.col("doc").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
         likeness = _likeness.asNondeterministic()("sketch", "pivot_sketch")
@@ -233,9 +240,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) ->
     def hashes(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(t or "", width).tobytes() for t in texts], dtype=object)
 
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(families.select("doc").distinct(), "doc")
-    members = texts.select("doc", hashes.asNondeterministic()("text").alias("hashes")).where("hashes <> X''")
-    compared = members.join(_blocks(families), "doc").repartition("block").sortWithinPartitions("block")
+    blocks = _sent(stored(_blocks(families), "blocks"))
+    members = docs.select(F.col("doc_id").alias("doc"), "text").join(blocks, "doc")
+    compared = members.select("block", "doc", hashes.asNondeterministic()("text").alias("hashes"))
+    compared = compared.where("hashes <> X''").repartition("block").sortWithinPartitions("block")
     links = compared.mapInPandas(_set_links(similarity), "a long, b long")
     components = connected_components(links).select(F.col("node").alias("doc"), "component")
 
