@@ -146,6 +146,10 @@ def _stream_load_id(batch_id: int) -> str:
     return f"s{batch_id:012d}"
 
 
+# A file stream forgets, and then skips, files older than this compared with the newest
+# one it has seen.  Copies keep their file times, so a late file may be of any age.
+ANY_AGE = "36500d"
+
 # Folder of each feed under the landing root.
 FEED_FOLDERS = {"pos": "pos", "iot": "iot", "erp": "parquet"}
 
@@ -159,7 +163,7 @@ def landed_stream(spark: SparkSession, feed: str, landing_root: str,
     and named by their path relative to ``landing_root``.
     """
     reader = {"pos": files.csv_reader, "iot": files.json_reader, "erp": files.parquet_reader}[feed](spark, True)
-    reader = reader.option("latestFirst", "false")
+    reader = reader.option("latestFirst", "false").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(f"{landing_root.rstrip('/')}/{FEED_FOLDERS[feed]}")

@@ -30,7 +30,7 @@ from aislehouse.operators.merge import merge_erp_batch, merge_pos_batch
 from aislehouse.operators.silver import flatten_iot, iot_first_versions
 from aislehouse.schemas import BRONZE_IOT, SILVER_ERP, SILVER_IOT, SILVER_POS, names
 from aislehouse.sources import tables
-from aislehouse.streaming.ingest import STORED
+from aislehouse.streaming.ingest import ANY_AGE, STORED
 from aislehouse.streaming.layout import Layout
 
 BATCH = "batch"
@@ -124,6 +124,7 @@ def merge_batch(spark: SparkSession, feed: str, batch: DataFrame, batch_id: int,
 def change_stream(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
     """New rows of a feed's bronze table as a stream (stored columns, ``landed_at`` included)."""
     return spark.readStream.schema(STORED[feed]).option("basePath", layout.bronze(feed)) \
+        .option("maxFileAge", ANY_AGE) \
         .parquet(layout.bronze(feed))
 
 
