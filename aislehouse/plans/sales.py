@@ -27,8 +27,8 @@ def units():
 
 
 def transactions():
-    """Distinct non-NULL transaction ids."""
-    return F.count_distinct("transaction_id")
+    """Non-NULL transaction ids, which are unique in the silver table."""
+    return F.count("transaction_id")
 PERIOD_END = dt.date(2024, 3, 31)
 
 
