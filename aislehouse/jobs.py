@@ -291,7 +291,9 @@ def daily_sales(spark: SparkSession, d: str) -> DataFrame:
 def _margin_job(spark: SparkSession, d: str, name: str, build) -> DataFrame:
     layout = _merged(spark, d, name, "pos", "erp")
     mart = build(M.read_silver(spark, layout, "pos"), M.read_silver(spark, layout, "erp"))
-    return _stored(spark, mart, layout.gold(name))
+    # The place in the order is stored with the rows: files are read back in any order.
+    placed = mart.withColumn("_place", F.monotonically_increasing_id())
+    return _stored(spark, placed, layout.gold(name), "_place").drop("_place")
 
 
 def gross_margin(spark: SparkSession, d: str) -> DataFrame:
