@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aislehouse import jobs
 from aislehouse.schemas import BRONZE_POS, SILVER_POS, names
+from aislehouse.streaming.layout import Layout
 from tests.oracle import differences, run_reference
 
 CUTOFF = "2024-02-15 00:00:00"
@@ -145,3 +146,18 @@ def test_refresh_counts_match_the_layers(spark, tables):
     assert counts[("silver", "pos")] == len(rows_of(jobs.pos_silver_merge(spark, tables)))
     assert counts[("bronze", "pos")] == bronze_since(spark, tables).count()
     assert counts[("gold", "sensor_daily")] == len(run_reference(tables, "sensor_daily"))
+
+
+def test_margin_keeps_its_order_over_several_files(spark, scratch, monkeypatch):
+    # Made-up margins in the order of the sales store, which is not a column of the mart.
+    layout = Layout(scratch)
+    mart = spark.range(0, 200, 1, 8).orderBy(F.desc("id"))
+    monkeypatch.setattr(jobs, "_merged", lambda *args: layout)
+    monkeypatch.setattr(jobs.M, "read_silver", lambda *args: None)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = jobs._margin_job(spark, "", "gross_margin", lambda sales, orders: mart)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert found.columns == ["id"]
+    assert [r.id for r in found.collect()] == list(range(199, -1, -1))

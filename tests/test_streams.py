@@ -52,6 +52,24 @@ def test_pos_stream_resumes_and_ignores_rewritten_files(spark, scratch):
     assert ids == ["T1", "T3"]
 
 
+def test_late_files_of_any_age_are_loaded(spark, scratch):
+    landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
+    order = pa.BufferOutputStream()
+    pq.write_table(pa.table({"order_id": ["PO1"]}), order)
+    # Made-up records, one a file.
+    feeds = {"pos": ("csv", HEADER + sale("T1")), "iot": ("json", '[{"event_id": "E1"}]'),
+             "erp": ("parquet", order.getvalue().to_pybytes())}
+    for feed, (kind, content) in feeds.items():
+        folder = I.FEED_FOLDERS[feed]
+        land(landing, f"{folder}/a.{kind}", content, dt.datetime(2024, 3, 20))
+        I.catch_up(spark, feed, landing, layout)
+        land(landing, f"{folder}/b.{kind}", content, dt.datetime(2024, 1, 6))
+        land(landing, f"{folder}/c.{kind}", content, dt.datetime(2024, 3, 21))
+        I.catch_up(spark, feed, landing, layout)
+        loaded = {r.source_file for r in I.read_bronze(spark, layout, feed).collect()}
+        assert loaded == {f"{folder}/{name}.{kind}" for name in "abc"}
+
+
 def test_json_array_files(spark, scratch):
     landing = f"{scratch}/landing"
     land(landing, "iot/d1/x.json", '[{"event_id": "E1", "readings": [{"sensor": "temp_c", "value": 1}]},\n'
