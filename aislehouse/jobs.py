@@ -253,27 +253,57 @@ def merge_restart_resume(spark: SparkSession, d: str) -> DataFrame:
     return M.read_silver(spark, layout, "pos")
 
 
+def _pending_changes(spark: SparkSession, d: str, feed: str) -> DataFrame:
+    """Bronze rows that landed after the merge last ran."""
+    records = _records(spark, d, feed)
+    layout = Layout(new_workspace(spark, f"pending_changes_{feed}"))
+    I.bulk_load(spark, records.where(F.col("landed_at") < MERGED_BEFORE), layout, feed, "b000001")
+    M.run_merge(spark, feed, layout)
+    I.bulk_load(spark, records, layout, feed, "b000002")
+    return C.pending_changes(spark, layout, feed)
+
+
 def pending_changes(spark: SparkSession, d: str) -> DataFrame:
-    lines = landed.pos_lines(spark, d)
-    layout = Layout(new_workspace(spark, "pending_changes"))
-    I.bulk_load(spark, lines.where(F.col("landed_at") < MERGED_BEFORE), layout, "pos", "b000001")
-    M.run_merge(spark, "pos", layout)
-    I.bulk_load(spark, lines, layout, "pos", "b000002")
-    return C.pending_changes(spark, layout)
+    return _pending_changes(spark, d, "pos")
 
 
-def append_change_feed(spark: SparkSession, d: str) -> DataFrame:
+def iot_pending_changes(spark: SparkSession, d: str) -> DataFrame:
+    return _pending_changes(spark, d, "iot")
+
+
+def erp_pending_changes(spark: SparkSession, d: str) -> DataFrame:
+    return _pending_changes(spark, d, "erp")
+
+
+def _change_feed(spark: SparkSession, d: str, feed: str) -> DataFrame:
     """Publish bronze rows as a change stream in two waves, restarting the feed in between."""
-    lines = landed.pos_lines(spark, d)
-    layout = Layout(new_workspace(spark, "append_change_feed"))
-    sink, ckpt = f"{layout.root}/changes/pos", layout.checkpoint("change_feed_pos")
-    I.bulk_load(spark, lines.where(F.col("landed_at") < MERGED_BEFORE), layout, "pos", "b000001")
-    C.start_change_feed(spark, layout, sink, ckpt).awaitTermination()
-    I.bulk_load(spark, lines, layout, "pos", "b000002")
-    C.start_change_feed(spark, layout, sink, ckpt).awaitTermination()
+    records = _records(spark, d, feed)
+    layout = Layout(new_workspace(spark, f"change_feed_{feed}"))
+    sink, ckpt = f"{layout.root}/changes/{feed}", layout.checkpoint(f"change_feed_{feed}")
+    I.bulk_load(spark, records.where(F.col("landed_at") < MERGED_BEFORE), layout, feed, "b000001")
+    C.start_change_feed(spark, layout, sink, ckpt, feed=feed).awaitTermination()
+    I.bulk_load(spark, records, layout, feed, "b000002")
+    C.start_change_feed(spark, layout, sink, ckpt, feed=feed).awaitTermination()
     return spark.read.parquet(sink)
 
 
+def append_change_feed(spark: SparkSession, d: str) -> DataFrame:
+    return _change_feed(spark, d, "pos")
+
+
+def iot_change_feed(spark: SparkSession, d: str) -> DataFrame:
+    return _change_feed(spark, d, "iot")
+
+
+def erp_change_feed(spark: SparkSession, d: str) -> DataFrame:
+    return _change_feed(spark, d, "erp")
+
+
+def product_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Units sold and returned per product, from the sales' first versions before clamping."""
+    return sales.product_returns(S.pos_first_versions(pos_bronze_frame(spark, d, "product_sku", "quantity", "total_amount")))
+
+
 def pos_key_uniqueness(spark: SparkSession, d: str) -> DataFrame:
     return pos_silver_frame(spark, d, "transaction_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.count("transaction_id").alias("id_count"),

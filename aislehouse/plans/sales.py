@@ -58,6 +58,21 @@ def product_performance(silver: DataFrame) -> DataFrame:
     )
 
 
+def product_returns(first_versions: DataFrame) -> DataFrame:
+    """Per product: units sold and returned, their ratio and the money refunded.
+
+    Takes quantities as loaded; a quantity below 0 is a return.
+    """
+    back = F.col("quantity") < 0
+    totals = first_versions.groupBy("product_sku").agg(
+        F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum(F.when(back, -F.col("quantity"))), F.lit(0)).cast("bigint").alias("units_returned"),
+        F.sum(F.when(back, -F.col("total_amount"))).alias("refund_amount"),
+    )
+    rate = F.try_divide("units_returned", F.nullif(F.col("units_sold"), F.lit(0)))
+    return totals.select("product_sku", "units_sold", "units_returned", rate.alias("return_rate"), "refund_amount")
+
+
 def store_performance(silver: DataFrame) -> DataFrame:
     """Per store over the whole period: revenue, units, transactions, customers.
 

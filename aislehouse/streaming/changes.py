@@ -1,6 +1,6 @@
-"""Change feeds over the bronze sales table.
+"""Change feeds over the bronze tables.
 
-The reference semantics of a bronze change feed is append-only: every new
+A bronze change feed is append-only: every new
 bronze row is an ``INSERT`` that is not half of an update.
 """
 
@@ -10,36 +10,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislehouse.schemas import BRONZE_POS, names
+from aislehouse.schemas import BRONZE_ERP, BRONZE_IOT, BRONZE_POS, names
 from aislehouse.streaming.ingest import read_bronze
 from aislehouse.streaming.layout import Layout
 from aislehouse.streaming.merge import change_stream, consumed_files
 
 
-def as_changes(bronze: DataFrame) -> DataFrame:
-    """Bronze sales rows as append-only changes (``_action`` INSERT, ``_is_update`` false)."""
-    return bronze.select(*names(BRONZE_POS), F.lit("INSERT").alias("_action"), F.lit(False).alias("_is_update"))
+PUBLISHED = {"pos": BRONZE_POS, "iot": BRONZE_IOT, "erp": BRONZE_ERP}
+
+
+def as_changes(bronze: DataFrame, feed: str = "pos") -> DataFrame:
+    """Bronze rows of a feed as append-only changes (``_action`` INSERT, ``_is_update`` false)."""
+    return bronze.select(*names(PUBLISHED[feed]), F.lit("INSERT").alias("_action"), F.lit(False).alias("_is_update"))
 
 
 def start_change_feed(spark: SparkSession, layout: Layout, sink_path: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Publish new bronze sales rows as a change stream to ``sink_path``.
+                      trigger: dict | None = None, feed: str = "pos") -> StreamingQuery:
+    """Publish new bronze rows of a feed as a change stream to ``sink_path``.
 
     The Parquet file sink commits each batch's files in its own log together
     with the stream position, so rows consumed before a restart are not
     yielded again.
     """
-    return as_changes(change_stream(spark, layout, "pos")).writeStream.format("parquet") \
+    return as_changes(change_stream(spark, layout, feed), feed).writeStream.format("parquet") \
         .option("path", sink_path).option("checkpointLocation", checkpoint) \
         .trigger(**(trigger or {"availableNow": True})).start()
 
 
-def pending_changes(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Bronze sales rows of files the merge has not consumed yet, without consuming them.
+def pending_changes(spark: SparkSession, layout: Layout, feed: str = "pos") -> DataFrame:
+    """Bronze rows of a feed's files the merge has not consumed yet, without consuming them.
 
     This is a batch read against the merge's record of consumed files (one
     row per file), so running it moves no stream position.
     """
-    bronze = read_bronze(spark, layout, "pos")
-    consumed = consumed_files(spark, layout, "pos")
-    return as_changes(bronze.join(consumed, "source_file", "left_anti"))
+    bronze = read_bronze(spark, layout, feed)
+    consumed = consumed_files(spark, layout, feed)
+    return as_changes(bronze.join(consumed, "source_file", "left_anti"), feed)

@@ -103,20 +103,25 @@ def merge_iot_rows(batch_bronze: DataFrame, target: DataFrame, now=None) -> Data
     return flatten_iot(iot_first_versions(fresh).select(*names(BRONZE_IOT)), now)
 
 
+def _record_consumed(batch: DataFrame, layout: Layout, feed: str, batch_id: int) -> None:
+    """Record which files the batch consumed, for readers of pending changes."""
+    batch.select("source_file").distinct().write.mode("overwrite") \
+        .parquet(f"{consumed_path(layout, feed)}/{BATCH}={_batch_folder(batch_id)}")
+
+
 def merge_batch(spark: SparkSession, feed: str, batch: DataFrame, batch_id: int, layout: Layout,
                 now=None, on_insert: OnInsert | None = None) -> None:
     """Merge one batch of stored bronze rows of ``feed`` into its silver table (idempotent)."""
     if feed == "erp":
         merge_erp_buckets(spark, batch, batch_id, layout.silver("erp"), now)
+        _record_consumed(batch, layout, feed, batch_id)
         return
     folder = _batch_folder(batch_id)
     target = _target(spark, layout, feed, folder)
     rows = (merge_pos_batch if feed == "pos" else merge_iot_rows)(batch, target, now)
     out = f"{layout.silver(feed)}/{BATCH}={folder}"
     rows.write.mode("overwrite").parquet(out)
-    # Record which files the batch consumed, for readers of pending changes.
-    batch.select("source_file").distinct().write.mode("overwrite") \
-        .parquet(f"{consumed_path(layout, feed)}/{BATCH}={folder}")
+    _record_consumed(batch, layout, feed, batch_id)
     if on_insert is not None:
         on_insert(spark.read.schema(SILVER_POS if feed == "pos" else SILVER_IOT).parquet(out), batch_id)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislehouse import jobs
+from aislehouse.plans import sales
 from aislehouse.schemas import BRONZE_POS, SILVER_POS, names
 from aislehouse.streaming.layout import Layout
 from tests.oracle import differences, run_reference
@@ -161,3 +162,20 @@ def test_margin_keeps_its_order_over_several_files(spark, scratch, monkeypatch):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert found.columns == ["id"]
     assert [r.id for r in found.collect()] == list(range(199, -1, -1))
+
+
+@pytest.mark.parametrize("feed", ["iot", "erp"])
+def test_other_feeds_publish_and_show_every_bronze_row_once(spark, tables, feed):
+    load, late = getattr(jobs, f"{feed}_bronze_load")(spark, tables), jobs._records(spark, tables, feed)
+    files = late.where(F.col("landed_at") >= CUTOFF).select(F.col("landing_file").alias("source_file")).distinct()
+    assert getattr(jobs, f"{feed}_change_feed")(spark, tables).count() == load.count()
+    pending = getattr(jobs, f"{feed}_pending_changes")(spark, tables)
+    assert pending.count() == load.join(files, "source_file", "left_semi").count() > 0
+
+
+def test_product_returns(spark):
+    # Made-up sales: a product with returns, one only returned, one never.
+    rows = [("A", 4, 8.0), ("A", -1, -2.0), ("B", -2, None), ("C", 3, 1.0), (None, None, 5.0)]
+    found = sales.product_returns(spark.createDataFrame(rows, "product_sku string, quantity long, total_amount double"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("A", 4, 1, 0.25, 2.0), ("B", 0, 2, None, None), ("C", 3, 0, 0.0, None), (None, 0, 0, None, None)}
