@@ -14,17 +14,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aislehouse.operators import bronze as B
 from aislehouse.operators import quality
 from aislehouse.operators import silver as S
 from aislehouse import pipeline
-from aislehouse.operators.merge import apply_pos_changes, merge_pos_batch
 from aislehouse.plans import audits, marts, models, orders, sales, sensors
 from aislehouse.schemas import (
-    BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, ERP_FIELD_NAMES, ERP_LENGTH_LIMITS, POS_FIELD_NAMES,
-    POS_FIELDS, SILVER_POS, names, struct,
+    BRONZE_ERP, BRONZE_IOT, BRONZE_POS, ERP_FIELD_NAMES, ERP_LENGTH_LIMITS, POS_FIELD_NAMES, names,
 )
 from aislehouse.session import new_workspace
 from aislehouse.sources import landed, tables
@@ -146,9 +143,8 @@ def iot_bronze_load(spark: SparkSession, d: str) -> DataFrame:
 
 def json_raw_load(spark: SparkSession, d: str) -> DataFrame:
     layout = Layout(new_workspace(spark, "json_raw_load"))
-    I.load_json_raw(landed.sensor_events(spark, d), layout, "b000001")
-    stored = struct(*[(f.name, f.dataType) for f in BRONZE_JSON.fields], (I.LOAD, T.StringType()))
-    return tables.read(spark, layout.bronze("json"), stored).select("raw_col")
+    I.bulk_load(spark, landed.sensor_events(spark, d), layout, "json", "b000001")
+    return I.read_bronze(spark, layout, "json").select("raw_col")
 
 
 def erp_bronze_load(spark: SparkSession, d: str) -> DataFrame:
@@ -176,13 +172,13 @@ def bronze_add_column(spark: SparkSession, d: str) -> DataFrame:
     """Early files go to a 19-column table; lineage columns are added by schema, never by rewrite."""
     lines = landed.pos_lines(spark, d)
     layout = Layout(new_workspace(spark, "bronze_add_column"))
-    path = layout.bronze("pos")
-    early = B.pos_bronze(lines.where(F.col("landed_at") < LINEAGE_ADDED)) \
-        .select(*[n for n, _ in POS_FIELDS], "landed_at", "record_index")
-    I.write_load(early, path, "b000001")
-    later = B.pos_bronze(lines.where(F.col("landed_at") >= LINEAGE_ADDED))
-    I.write_load(later, path, "b000002")
-    return tables.read_widened(spark, path, I.BRONZE_POS_STORED).select(*names(BRONZE_POS))
+    for load, wave in (("b000001", lines.where(F.col("landed_at") < LINEAGE_ADDED)),
+                       ("b000002", lines.where(F.col("landed_at") >= LINEAGE_ADDED))):
+        accepted = B.pos_bronze(wave)
+        if load == "b000001":
+            accepted = accepted.select(*POS_FIELD_NAMES)
+        I.write_load(layout, "pos", load, wave.select("landing_file"), accepted, B.pos_rejects(wave))
+    return tables.read_widened(spark, layout.bronze("pos"), I.BRONZE_POS_STORED).select(*names(BRONZE_POS))
 
 
 # ---- silver ----------------------------------------------------------------------------------
@@ -217,22 +213,15 @@ def erp_silver_merge(spark: SparkSession, d: str) -> DataFrame:
 def silver_reload(spark: SparkSession, d: str) -> DataFrame:
     """Empty the silver sales table keeping its schema, then refill it from all of bronze."""
     layout = _merged(spark, d, "silver_reload", "pos")
-    path = layout.silver("pos")
-    tables.truncate(spark, path, M.SILVER_STORED["pos"])
-    bronze = I.read_bronze(spark, layout, "pos")
-    empty = spark.createDataFrame([], SILVER_POS)
-    merge_pos_batch(bronze, empty).write.mode("overwrite").parquet(f"{path}/{M.BATCH}=reload")
+    M.reload_silver(spark, layout, "pos")
     return M.read_silver(spark, layout, "pos")
 
 
 def pos_change_apply(spark: SparkSession, d: str) -> DataFrame:
-    """Apply the supplied change feed to silver sales; the result replaces the table as a new snapshot."""
+    """Apply the supplied change feed to the silver sales table."""
     layout = _merged(spark, d, "pos_change_apply", "pos")
-    target = M.read_silver(spark, layout, "pos")
-    result = apply_pos_changes(target, landed.pos_changes(spark, d))
-    path = f"{layout.root}/silver/pos_applied"
-    tables.write_version(result, path, 1)
-    return tables.read_latest(spark, path, SILVER_POS)
+    M.apply_changes(spark, layout, "pos", landed.pos_changes(spark, d), "c000001")
+    return M.read_silver(spark, layout, "pos")
 
 
 def merge_restart_resume(spark: SparkSession, d: str) -> DataFrame:
@@ -244,12 +233,11 @@ def merge_restart_resume(spark: SparkSession, d: str) -> DataFrame:
     for i, cut in enumerate(cuts):
         wave = lines if start is None else lines.where(F.col("landed_at") >= start)
         wave = wave if cut is None else wave.where(F.col("landed_at") < cut)
-        I.write_load(B.pos_bronze(wave), layout.bronze("pos"), f"w{i:06d}")
+        I.load_pos(wave, layout, f"w{i:06d}")
         M.run_merge(spark, "pos", layout)            # resumes from the checkpoint each time
         start = cut
     # Replay the first batch: its folder is rewritten with the same rows.
-    first = I.read_bronze(spark, layout, "pos").where(F.col(I.LOAD) == "w000000")
-    M.merge_batch(spark, "pos", first, 0, layout)
+    M.merge_batch(spark, "pos", I.read_loads(spark, layout, "pos", ["w000000"]), 0, layout)
     return M.read_silver(spark, layout, "pos")
 
 
@@ -284,7 +272,7 @@ def _change_feed(spark: SparkSession, d: str, feed: str) -> DataFrame:
     C.start_change_feed(spark, layout, sink, ckpt, feed=feed).awaitTermination()
     I.bulk_load(spark, records, layout, feed, "b000002")
     C.start_change_feed(spark, layout, sink, ckpt, feed=feed).awaitTermination()
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop(I.LOAD)
 
 
 def append_change_feed(spark: SparkSession, d: str) -> DataFrame:

@@ -5,133 +5,166 @@ caller writes them idempotently (see :mod:`aislehouse.streaming.merge`).
 Merges match on the key with plain equality: a NULL key never matches, so
 such rows are always inserted.
 
-Matching a batch against a large target probes the target with the batch's
-distinct keys.  The key set is broadcast only after it has been counted
-below ``broadcast_rows``; otherwise the probe is a shuffle join.  Either way
-the target is scanned for its key column only.
+Stored silver rows keep the load order of the version they came from.  A
+merge compares it, so the result does not depend on how the loads were cut
+into batches or in which order those were merged.
+
+Matching a batch against a large target probes the target's key column with
+the batch's distinct keys.  Spark broadcasts the keys when their measured size
+allows it and shuffles both sides by key otherwise.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aislehouse.operators.silver import (
-    clean_pos, erp_fold, erp_order, flatten_iot, keep_one_per_key, pos_first_versions,
+    now_or, arrival_order, clean_pos, combine_orders, erp_fold_versions, flatten_iot, iot_first_versions,
+    keep_one_per_key, pos_first_versions, stage_erp,
 )
 from aislehouse.schemas import (
-    BRONZE_ERP, BRONZE_IOT, BRONZE_POS, ERP_UPDATABLE, SILVER_ERP, SILVER_IOT, SILVER_POS, names,
+    BRONZE_IOT, ERP_UPDATABLE, SILVER_ERP, SILVER_IOT, SILVER_POS, names, struct,
 )
+from aislehouse.sources.tables import conform
 
-BROADCAST_ROWS = 2_000_000
-
+# Arrival of the version a sales or sensor row came from, and whether the row takes the place of an
+# older row with its key.  Rows set by a change feed have no arrival: no late file replaces them.
+KEPT = ["landed_at", "record_index", "replaces"]
+KEPT_FIELDS = (("landed_at", T.TimestampNTZType()), ("record_index", T.LongType()), ("replaces", T.BooleanType()))
+SILVER_POS_KEPT = T.StructType(SILVER_POS.fields + struct(*KEPT_FIELDS).fields)
+SILVER_IOT_KEPT = T.StructType(SILVER_IOT.fields + struct(*KEPT_FIELDS).fields)
 
-def checked_broadcast(df: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``broadcast_rows`` rows (counted first)."""
-    return F.broadcast(df) if df.count() <= broadcast_rows else df
+# Load order of an order's first and last version.
+VERSION_AT = struct(("landed_at", T.TimestampNTZType()), ("source_file", T.StringType()), ("rank", T.IntegerType()),
+                    ("record_index", T.LongType()))
+SILVER_ERP_KEPT = T.StructType(SILVER_ERP.fields + struct(("first_at", VERSION_AT), ("last_at", VERSION_AT)).fields)
 
 
-def present_keys(batch: DataFrame, target: DataFrame, key: str,
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def present_keys(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Distinct non-NULL keys of ``batch`` that already occur in ``target``."""
     keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
-    return target.select(key).join(checked_broadcast(keys, broadcast_rows), key, "left_semi").distinct()
+    return target.select(key).join(keys, key, "left_semi").distinct()
 
 
-def insert_unseen(batch: DataFrame, target: DataFrame, key: str,
-                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``batch`` whose key is NULL or absent from ``target``."""
-    seen = present_keys(batch, target, key, broadcast_rows)
-    return batch.join(seen, key, "left_anti")
+def earlier_or_unseen(versions: DataFrame, batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Rows of ``versions`` whose key ``target`` lacks or holds in a later version, with ``replaces``.
 
+    ``versions`` has one row for each non-NULL key of ``batch``.
+    """
+    keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
+    held = target.select(key, arrival_order().alias("_held")).join(keys, key, "left_semi") \
+        .groupBy(F.col(key).alias("_key")).agg(F.min("_held").alias("_held"))
+    matched = versions.join(held, F.col(key) == F.col("_key"), "left")
+    return matched.where(F.col("_key").isNull() | (arrival_order() < F.col("_held"))) \
+        .withColumn("replaces", F.col("_key").isNotNull()).drop("_key", "_held")
 
-# ---- point of sale -------------------------------------------------------------------------
 
-def merge_pos_batch(batch_bronze: DataFrame, target: DataFrame, now=None,
-                    broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """New silver sales rows from a batch of bronze rows (with arrival lineage).
+# ---- merges of loads -----------------------------------------------------------------------
 
-    Rows whose id is already in ``target`` are dropped first (matching the
-    raw batch, which the caller keeps cached), then each remaining id is
-    reduced to its earliest version and cleaned; later versions, resends and
-    repeats are ignored.  NULL ids are always inserted.
+def merge_pos_batch(batch: DataFrame, target: DataFrame, now=None) -> DataFrame:
+    """New silver sales rows (``SILVER_POS_KEPT``) from a batch of stored bronze rows.
+
+    Each id is reduced to its earliest version in the batch and cleaned.  It is
+    inserted if ``target`` lacks the id, and takes the place of the target's
+    row if that came from a later version.  NULL ids are always inserted.
     """
-    fresh = insert_unseen(batch_bronze, target, "transaction_id", broadcast_rows)
-    return clean_pos(pos_first_versions(fresh).select(*names(BRONZE_POS)), now)
+    fresh = earlier_or_unseen(pos_first_versions(batch), batch, target, "transaction_id")
+    return clean_pos(fresh, now, keep=KEPT)
 
 
-def apply_pos_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFrame:
-    """The silver sales table after a change feed (``change_seq``, ``_action``, ``_is_update``).
+def merge_iot_batch(batch: DataFrame, target: DataFrame, now=None) -> DataFrame:
+    """New silver sensor rows (``SILVER_IOT_KEPT``) from a batch of stored bronze rows.
+
+    As :func:`merge_pos_batch`, for each event's earliest version with
+    readings.  An event's readings are one unit and come from one version.
+    """
+    fresh = earlier_or_unseen(iot_first_versions(batch), batch, target, "event_id")
+    return flatten_iot(fresh, now, keep=KEPT)
+
+
+def merge_erp_batch(batch: DataFrame, target: DataFrame, now=None) -> DataFrame:
+    """The whole silver order table (``SILVER_ERP_KEPT``) after a batch of stored order versions.
+
+    An order takes its four delivery fields from its last version in load
+    order, NULLs included, and every other column from its first.
+    """
+    return combine_orders(conform(target, SILVER_ERP_KEPT).unionByName(erp_fold_versions(batch, now)))
+
+
+# ---- change feeds --------------------------------------------------------------------------
+#
+# A change has ``change_seq``, ``_action`` and ``_is_update``.  Only the latest
+# change (largest ``change_seq``) of each key counts, and every clause sees the
+# target as it was before.
 
-    Only the latest change (largest ``change_seq``) of each id counts.  For an
-    id present in the target, ``INSERT`` flagged as an update replaces the
-    whole row and an unflagged ``DELETE`` removes it; other combinations do
-    nothing.  Absent ids, and every change with a NULL id, are inserted by an
-    unflagged ``INSERT``.  All clauses see the target as it was before.
+def _effects(latest: DataFrame, target: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Keys a change feed removes from ``target``, and the change rows it adds.
+
+    For a key present in the target, ``INSERT`` flagged as an update replaces
+    its rows and an unflagged ``DELETE`` removes them; other combinations do
+    nothing.  Absent keys, and every change with a NULL key, are inserted by
+    an unflagged ``INSERT``.
     """
+    action, update = F.col("_action"), F.col("_is_update")
+    replacing = (action == "INSERT") & update
+    present = present_keys(latest, target, key)
+    hit = latest.join(present, key, "left_semi")
+    miss = latest.join(present, key, "left_anti")
+    removed = hit.where(replacing | ((action == "DELETE") & ~update)).select(key)
+    return removed, hit.where(replacing).unionByName(miss.where((action == "INSERT") & ~update))
+
+
+def pos_change_effects(target: DataFrame, changes: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
+    """Transaction ids a sales change feed removes from ``target``, and the silver rows it adds."""
     latest = keep_one_per_key(changes, "transaction_id", F.col("change_seq"), last=True)
-    cleaned = clean_pos(latest, now, keep=["_action", "_is_update"])
-    action, upd = F.col("_action"), F.col("_is_update")
-    present = present_keys(cleaned, target, "transaction_id")
-    hit = cleaned.join(present, "transaction_id", "left_semi")
-    miss = cleaned.join(present, "transaction_id", "left_anti")
-    replaced = hit.where((action == "INSERT") & upd)
-    removed = hit.where(((action == "INSERT") & upd) | ((action == "DELETE") & ~upd)).select("transaction_id")
-    kept = target.join(removed, "transaction_id", "left_anti")
-    inserted = miss.where((action == "INSERT") & ~upd)
-    return kept.select(*names(SILVER_POS)) \
-        .unionByName(replaced.select(*names(SILVER_POS))) \
-        .unionByName(inserted.select(*names(SILVER_POS)))
+    removed, added = _effects(latest, target, "transaction_id")
+    return removed, clean_pos(added, now)
 
 
-def apply_iot_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFrame:
-    """The silver sensor table after a change feed of events (bronze rows with ``change_seq``,
-    ``_action``, ``_is_update``).
-
-    An event's readings are one unit.  Only the latest change of each event id
-    counts.  For an event present in the target, ``INSERT`` flagged as an
-    update replaces all its readings with the change's, and an unflagged
-    ``DELETE`` removes them; absent events and NULL ids are inserted by an
-    unflagged ``INSERT``.  Matching probes the target with the changed ids.
+def iot_change_effects(target: DataFrame, changes: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
+    """Event ids a sensor change feed removes from ``target``, and the silver rows it adds.
+
+    An event's readings are one unit: an update replaces all of them.
     """
     latest = keep_one_per_key(changes, "event_id", F.col("change_seq"), last=True)
-    action, upd = F.col("_action"), F.col("_is_update")
-    present = present_keys(latest, target, "event_id")
-    hit = latest.join(present, "event_id", "left_semi")
-    miss = latest.join(present, "event_id", "left_anti")
-    replacing = hit.where((action == "INSERT") & upd)
-    removed = hit.where(((action == "INSERT") & upd) | ((action == "DELETE") & ~upd)).select("event_id")
-    kept = target.join(removed, "event_id", "left_anti")
-    added = replacing.unionByName(miss.where((action == "INSERT") & ~upd))
-    return kept.select(*names(SILVER_IOT)).unionByName(
-        flatten_iot(added.select(*names(BRONZE_IOT)), now).select(*names(SILVER_IOT)))
-
-
-# ---- purchase orders -----------------------------------------------------------------------
-
-def merge_erp_batch(batch_bronze: DataFrame, target: DataFrame, now=None,
-                    broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The whole silver order table after a batch of order versions (with arrival lineage).
-
-    Batches arrive in load order.  An order already in ``target`` keeps every
-    column except the four delivery fields, which take the batch's last
-    version of it, NULLs included (the match marker, not ``coalesce``, decides).
-    New orders are folded from their versions in the batch.
+    removed, added = _effects(latest, target, "event_id")
+    return removed, flatten_iot(added.select(*names(BRONZE_IOT)), now)
+
+
+def apply_pos_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFrame:
+    """The silver sales table after a change feed."""
+    removed, added = pos_change_effects(target, changes, now)
+    return target.join(removed, "transaction_id", "left_anti").select(*names(SILVER_POS)) \
+        .unionByName(added.select(*names(SILVER_POS)))
+
+
+def apply_iot_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFrame:
+    """The silver sensor table after a change feed."""
+    removed, added = iot_change_effects(target, changes, now)
+    return target.join(removed, "event_id", "left_anti").select(*names(SILVER_IOT)) \
+        .unionByName(added.select(*names(SILVER_IOT)))
+
+
+def apply_erp_changes(target: DataFrame, changes: DataFrame, now=None) -> DataFrame:
+    """The silver order table after a change feed.
+
+    A present order is removed by an unflagged ``DELETE``, and any ``INSERT``
+    changes its four delivery fields, to NULL as well.  Absent orders and NULL
+    ids are inserted by an unflagged ``INSERT``.  Flagged ``DELETE`` rows are
+    old images of updates and say nothing.
     """
-    keyed = batch_bronze.where(F.col("order_id").isNotNull())
-    last = keep_one_per_key(keyed, "order_id", erp_order(keyed), last=True) \
-        .select("order_id", F.struct(*ERP_UPDATABLE).alias("_new"))
-    joined = target.join(checked_broadcast(last, broadcast_rows), "order_id", "left")
-    hit = F.col("_new").isNotNull()
-    stamp = F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
-    cols = []
-    for c in names(SILVER_ERP):
-        if c in ERP_UPDATABLE:
-            cols.append(F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "processing_time":
-            cols.append(F.when(hit, stamp).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    updated = joined.select(*cols)
-    fresh = insert_unseen(batch_bronze, target, "order_id", broadcast_rows)
-    return updated.unionByName(erp_fold(fresh.select(*names(BRONZE_ERP), "landed_at", "record_index"), now))
+    action, update = F.col("_action"), F.col("_is_update")
+    told = changes.where(~((action == "DELETE") & update))
+    latest = keep_one_per_key(told, "order_id", F.col("change_seq"), last=True)
+    news = latest.where(F.col("order_id").isNotNull()).select(
+        F.col("order_id").alias("_key"), action.alias("_did"), F.struct(*ERP_UPDATABLE).alias("_new"))
+    matched = target.join(news, F.col("order_id") == F.col("_key"), "left") \
+        .where(F.col("_did").isNull() | (F.col("_did") != "DELETE"))
+    hit = F.col("_key").isNotNull()
+    changed = {c: F.col(f"_new.{c}") for c in ERP_UPDATABLE} | {"processing_time": now_or(now)}
+    kept = matched.select(*[F.when(hit, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else c
+                            for c in names(SILVER_ERP)])
+    absent = latest.join(present_keys(latest, target, "order_id"), "order_id", "left_anti")
+    return kept.unionByName(stage_erp(absent.where((action == "INSERT") & ~update), now))

@@ -2,9 +2,9 @@
 
 Version selection ("first version of each key in load order", "last version
 of each order") is an aggregation with ``min_by`` / ``max_by`` over a sort
-key, not a window.  A hash aggregate combines map-side, so each map task
-ships at most one row per key however often the key repeats; a hot key never
-gathers all its rows in one task, and no sort of the whole input is needed.
+key, not a window.  The aggregate combines map-side (sorting each task's rows
+by key), so each map task ships at most one row per key however often the key
+repeats, and a hot key never gathers all its rows in one task.
 Rows whose key is NULL never match anything, so each of them is kept as its
 own group.
 """
@@ -26,7 +26,8 @@ from aislehouse.schemas import (
 )
 
 
-def _now(now) -> Column:
+def now_or(now) -> Column:
+    """The moment ``now``, or the time of the run when it is None."""
     return F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
 
 
@@ -74,7 +75,7 @@ def clean_pos(bronze: DataFrame, now=None, keep: Sequence[str] = ()) -> DataFram
         "load_ts", "source_file",
         transaction_timestamp(F.col("transaction_date"), F.col("transaction_time")).alias("transactions_ts"),
         line_total(q, p, d).alias("line_total"),
-        _now(now).alias("processing_time"),
+        now_or(now).alias("processing_time"),
         *keep,
     )
 
@@ -101,8 +102,8 @@ def iot_first_versions(bronze: DataFrame) -> DataFrame:
     return keep_one_per_key(with_readings, "event_id", arrival_order())
 
 
-def flatten_iot(bronze: DataFrame, now=None) -> DataFrame:
-    """One silver sensor row per element of each event's ``readings`` array.
+def flatten_iot(bronze: DataFrame, now=None, keep: Sequence[str] = ()) -> DataFrame:
+    """One silver sensor row per element of each event's ``readings`` array (plus any ``keep`` columns).
 
     Empty or absent arrays give no rows; repeated elements are kept.  Device
     metadata is read from the event, rounded half away from zero.
@@ -114,7 +115,7 @@ def flatten_iot(bronze: DataFrame, now=None) -> DataFrame:
         json_rounded_long(raw, "$.metadata.battery_pct").alias("battery_pct"),
         json_rounded_long(raw, "$.metadata.store_floor").alias("store_floor_sensor"),
         F.explode(json_array(raw, "$.readings")).alias("_reading"),
-        "source_file", "loaded_at",
+        "source_file", "loaded_at", *keep,
     )
     r = F.col("_reading")
     return exploded.select(
@@ -123,7 +124,7 @@ def flatten_iot(bronze: DataFrame, now=None) -> DataFrame:
         json_text(r, "$.sensor").alias("sensor"),
         json_number(r, "$.value").alias("sensor_value"),
         json_text(r, "$.unit").alias("sensor_unit"),
-        "source_file", "loaded_at", _now(now).alias("processing_time"),
+        "source_file", "loaded_at", now_or(now).alias("processing_time"), *keep,
     )
 
 
@@ -139,9 +140,9 @@ def erp_order(df: DataFrame) -> Column:
     return load_order(F.col("landed_at"), F.col("source_file"), F.col("order_status"), F.col("record_index"))
 
 
-def stage_erp(bronze: DataFrame, now=None) -> DataFrame:
-    """Bronze order rows unchanged, stamped with the processing time."""
-    return bronze.select(*names(BRONZE_ERP), _now(now).alias("processing_time"))
+def stage_erp(bronze: DataFrame, now=None, keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze order rows unchanged, stamped with the processing time (plus any ``keep`` columns)."""
+    return bronze.select(*names(BRONZE_ERP), now_or(now).alias("processing_time"), *keep)
 
 
 def erp_latest_versions(bronze: DataFrame) -> DataFrame:
@@ -149,19 +150,29 @@ def erp_latest_versions(bronze: DataFrame) -> DataFrame:
     return keep_one_per_key(bronze, "order_id", erp_order(bronze), last=True)
 
 
-def erp_fold(bronze: DataFrame, now=None) -> DataFrame:
-    """One silver order per order id, folding its versions in load order.
+def erp_fold_versions(bronze: DataFrame, now=None) -> DataFrame:
+    """One order per order id with the load order of its first and last version.
 
     Every column comes from the first version except the four delivery fields,
     which come from the last; a version that lands late still wins.  NULL ids
     are kept one row each.
     """
-    order = erp_order(bronze)
+    staged = stage_erp(bronze.withColumn("_at", erp_order(bronze)), now, keep=["_at"])
+    return combine_orders(staged.withColumns({"first_at": F.col("_at"), "last_at": F.col("_at")}).drop("_at"))
+
+
+def combine_orders(orders: DataFrame) -> DataFrame:
+    """Silver order rows (with ``first_at`` and ``last_at``) combined into one for each order id."""
     base = [c for c in names(BRONZE_ERP) if c != "order_id"]
-    folded = (bronze.groupBy(*_group_key("order_id"))
-              .agg(F.min_by(F.struct(*base), order).alias("_first"),
-                   F.max_by(F.struct(*ERP_UPDATABLE), order).alias("_last")))
-    cols = [(F.col(f"_last.{c}") if c in ERP_UPDATABLE else F.col(f"_first.{c}")).alias(c)
-            for c in base]
-    return folded.select("order_id", *cols).select(*names(BRONZE_ERP)).transform(
-        lambda df: stage_erp(df, now)).select(*names(SILVER_ERP))
+    combined = (orders.groupBy(*_group_key("order_id"))
+                .agg(F.min_by(F.struct(*base), "first_at").alias("_first"),
+                     F.max_by(F.struct(*ERP_UPDATABLE), "last_at").alias("_last"),
+                     F.max("processing_time").alias("processing_time"),
+                     F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")))
+    cols = [F.col(f"_last.{c}" if c in ERP_UPDATABLE else f"_first.{c}").alias(c) for c in base]
+    return combined.select("order_id", *cols, "processing_time", "first_at", "last_at")
+
+
+def erp_fold(bronze: DataFrame, now=None) -> DataFrame:
+    """The silver orders of :func:`erp_fold_versions` in the published columns."""
+    return erp_fold_versions(bronze, now).select(*names(SILVER_ERP))

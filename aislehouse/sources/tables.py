@@ -8,6 +8,8 @@ retry write to a folder named after their batch (see
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when the folder ``path`` holds a finished Parquet file."""
+    fs, hpath = _fs(spark, f"{path}/part-*")
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the folders right under ``path``, in order."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(name[len(prefix):] for name in found if name.startswith(prefix))
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Every row and column of a table; an absent table reads as empty with ``schema``."""
     if not exists(spark, path):
@@ -89,24 +107,25 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def newest_versions(spark: SparkSession, path: str, below: int | None = None) -> Iterator[int]:
+    """Numbers of the complete snapshots under ``path`` (below ``below``), newest first.
+
+    A snapshot's marker is looked up when its turn comes, so a caller that
+    stops early never asks for the older ones.
+    """
+    fs, _ = _fs(spark, path)
+    for v in sorted((int(name) for name in folders(spark, path, "v=")), reverse=True):
+        if (below is None or v < below) and fs.exists(_fs(spark, f"{path}/v={v}/{COMMITTED_MARKER}")[1]):
+            yield v
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the complete snapshots under ``path``, ascending."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED_MARKER)
-            if fs.exists(marker):
-                found.append(int(name[2:]))
-    return sorted(found)
+    return sorted(newest_versions(spark, path))
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    vs = [v for v in versions(spark, path) if below is None or v < below]
-    return vs[-1] if vs else None
+    return next(newest_versions(spark, path, below), None)
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> DataFrame:
@@ -135,9 +154,11 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 # buckets its keys fall in, each holding that bucket's full new content; a
 # bucket's current content is its newest complete version.  Every few batches
 # a full version (all buckets, marked ``_FULL``) is written, so a reader never
-# looks further back than the newest full version.
+# looks further back than the newest full version.  Every version names its
+# bucket count in a marker; the count only changes with a full version.
 
 FULL_MARKER = "_FULL"
+COUNT_MARKER = "_BUCKETS-"
 
 
 def bucket_of(key, buckets: int):
@@ -153,17 +174,32 @@ def _is_full(spark: SparkSession, path: str, version: int) -> bool:
 def bucket_sources(spark: SparkSession, path: str, below: int | None = None) -> dict[int, int]:
     """For each bucket, the newest complete version below ``below`` that holds it."""
     owner: dict[int, int] = {}
-    for v in reversed([v for v in versions(spark, path) if below is None or v < below]):
-        fs, hpath = _fs(spark, f"{path}/v={v}")
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("bucket="):
-                owner.setdefault(int(name[len("bucket="):]), v)
+    for v in newest_versions(spark, path, below):
+        for bucket in folders(spark, f"{path}/v={v}", "bucket="):
+            owner.setdefault(int(bucket), v)
         if _is_full(spark, path, v):
             break
     return owner
 
 
+def bucket_count(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """The bucket count of the newest complete version, or None for a new table."""
+    v = latest_version(spark, path, below)
+    if v is None:
+        return None
+    fs, pattern = _fs(spark, f"{path}/v={v}/{COUNT_MARKER}*")
+    return int(fs.globStatus(pattern)[0].getPath().getName()[len(COUNT_MARKER):])
+
+
+def bucketed_bytes(spark: SparkSession, path: str, below: int | None = None) -> int:
+    """Stored size of a bucketed table's current content."""
+    total = 0
+    for bucket, v in bucket_sources(spark, path, below).items():
+        fs, hpath = _fs(spark, f"{path}/v={v}/bucket={bucket}")
+        total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None,
                  only: list[int] | None = None) -> DataFrame:
     """Current rows of a bucketed table (with ``bucket``), optionally only some buckets.
@@ -187,11 +223,12 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, below: in
     return out
 
 
-def write_buckets(spark: SparkSession, df: DataFrame, path: str, version: int, full: bool) -> None:
+def write_buckets(spark: SparkSession, df: DataFrame, path: str, version: int, full: bool, buckets: int) -> None:
     """Write version ``version`` of the buckets present in ``df`` (column ``bucket``), then mark it."""
-    # One task per bucket, so each bucket of a version is one file.
-    df.repartition(F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+    # Rebalancing gathers a bucket's rows in few files, and splits a large bucket over several tasks.
+    df.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy("bucket").parquet(f"{path}/v={version}")
+    _touch(spark, f"{path}/v={version}/{COUNT_MARKER}{buckets}")
     if full:
         _touch(spark, f"{path}/v={version}/{FULL_MARKER}")
     _touch(spark, f"{path}/v={version}/{COMMITTED_MARKER}")

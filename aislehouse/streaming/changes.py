@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislehouse.schemas import BRONZE_ERP, BRONZE_IOT, BRONZE_POS, names
-from aislehouse.streaming.ingest import read_bronze
+from aislehouse.sources import tables
+from aislehouse.streaming.ingest import LOAD, read_bronze, read_loads
 from aislehouse.streaming.layout import Layout
-from aislehouse.streaming.merge import change_stream, consumed_files
+from aislehouse.streaming.merge import commit_stream, consumed_loads, loads_in
 
 
 PUBLISHED = {"pos": BRONZE_POS, "iot": BRONZE_IOT, "erp": BRONZE_ERP}
@@ -28,21 +29,25 @@ def start_change_feed(spark: SparkSession, layout: Layout, sink_path: str, check
                       trigger: dict | None = None, feed: str = "pos") -> StreamingQuery:
     """Publish new bronze rows of a feed as a change stream to ``sink_path``.
 
-    The Parquet file sink commits each batch's files in its own log together
-    with the stream position, so rows consumed before a restart are not
-    yielded again.
+    The stream follows the commit records of the feed's loads and publishes
+    each load whole, into the folder ``load=<id>``.  A load that is published
+    already is left as it is, so no row appears twice after a restart.
     """
-    return as_changes(change_stream(spark, layout, feed), feed).writeStream.format("parquet") \
-        .option("path", sink_path).option("checkpointLocation", checkpoint) \
-        .trigger(**(trigger or {"availableNow": True})).start()
+    def each_batch(commits: DataFrame, batch_id: int) -> None:
+        for load in loads_in(commits):
+            out = f"{sink_path}/{LOAD}={load}"
+            if not tables.has_files(spark, out):
+                as_changes(read_loads(spark, layout, feed, [load]), feed).write.mode("overwrite").parquet(out)
+
+    return commit_stream(spark, layout, feed).writeStream.foreachBatch(each_batch) \
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def pending_changes(spark: SparkSession, layout: Layout, feed: str = "pos") -> DataFrame:
-    """Bronze rows of a feed's files the merge has not consumed yet, without consuming them.
+    """Bronze rows of the loads the merge of a feed has not consumed yet, without consuming them.
 
-    This is a batch read against the merge's record of consumed files (one
-    row per file), so running it moves no stream position.
+    This is a batch read against the merge's record of consumed loads, so
+    running it moves no stream position.
     """
-    bronze = read_bronze(spark, layout, feed)
-    consumed = consumed_files(spark, layout, feed)
-    return as_changes(bronze.join(consumed, "source_file", "left_anti"), feed)
+    pending = read_bronze(spark, layout, feed).join(consumed_loads(spark, layout, feed), LOAD, "left_anti")
+    return as_changes(pending, feed)

@@ -1,14 +1,15 @@
 """Bronze ingest of landed files, as bulk loads or as file streams.
 
 A *load* writes the accepted records of some landed files to the bronze
-table and the bad ones to the quarantine table, each into the folder
-``load=<id>``.  Writing a load again with the same id replaces it, so a
-stream batch that is replayed after a failure does not duplicate rows.
+table, the bad ones to the quarantine table and the names of its files to
+the file log, each into the folder ``load=<id>``.  Its commit record comes
+last.  Readers, merges and change feeds only see committed loads, and a load
+never changes once it is committed: writing it again does nothing, while a
+load cut short by a failure is written anew.
 
 The file stream source remembers processed files in its checkpoint, so a
 stopped stream resumes with the next unseen file, and a file rewritten under
-an old name is not read again.  A bulk load remembers files through the
-``source_file`` column of the bronze and quarantine tables.
+an old name is not read again.  A bulk load leaves out the files in the log.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from aislehouse.operators.bronze import (
     classify_pos, erp_bronze, erp_length_violations, iot_bronze, json_raw, pos_accepted, pos_rejected,
 )
-from aislehouse.schemas import BRONZE_ERP, BRONZE_IOT, BRONZE_POS, POS_FIELD_NAMES, struct
-from aislehouse.sources import files
+from aislehouse.schemas import BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, POS_FIELD_NAMES, names, struct
+from aislehouse.sources import files, tables
 from aislehouse.streaming.layout import Layout
 
 LOAD = "load"
@@ -51,35 +52,56 @@ IOT_REJECTS_STORED = struct(("source_file", T.StringType()), ("landed_at", T.Tim
                             ("reason", T.StringType()), (LOAD, T.StringType()))
 ERP_REJECTS_STORED = struct(("order_id", T.StringType()), ("source_file", T.StringType()),
                             ("column_name", T.StringType()), ("length", T.IntegerType()), (LOAD, T.StringType()))
-STORED = {"pos": BRONZE_POS_STORED, "iot": BRONZE_IOT_STORED, "erp": BRONZE_ERP_STORED}
+STORED = {"pos": BRONZE_POS_STORED, "iot": BRONZE_IOT_STORED, "erp": BRONZE_ERP_STORED,
+          "json": _with_load(BRONZE_JSON, (LOAD, T.StringType()))}
 REJECTS_STORED = {"pos": POS_REJECTS_STORED, "iot": IOT_REJECTS_STORED, "erp": ERP_REJECTS_STORED}
+COMMITS = struct(("committed_at", T.TimestampNTZType()), (LOAD, T.StringType()))
+FILE_LOG = struct(("source_file", T.StringType()), (LOAD, T.StringType()))
 
 
-def write_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Replace the folder of one load (idempotent for a given id)."""
-    df.write.mode("overwrite").parquet(f"{path}/{LOAD}={load_id}")
+def write_load(layout: Layout, feed: str, load_id: str, landing_files: DataFrame, accepted: DataFrame,
+               rejected: DataFrame | None = None) -> None:
+    """Write one load whole, then commit it; a load that is committed already stays as it is.
+
+    ``landing_files`` holds the file name of each landed record (repeats are
+    fine), ``accepted`` the bronze rows and ``rejected`` the quarantined ones.
+    """
+    spark = accepted.sparkSession
+    commit = f"{layout.commits(feed)}/{LOAD}={load_id}"
+    if tables.has_files(spark, commit):
+        return
+    parts = [(accepted, layout.bronze(feed)), (rejected, layout.quarantine(feed)),
+             (landing_files.toDF("source_file").distinct(), layout.file_log(feed))]
+    for df, path in parts:
+        if df is not None:
+            df.write.mode("overwrite").parquet(f"{path}/{LOAD}={load_id}")
+    # One row in one file, so a stream over the commit records sees all of it or nothing.
+    spark.range(1).coalesce(1).select(F.localtimestamp().alias("committed_at")).write.mode("overwrite").parquet(commit)
+
+
+def _committed(spark: SparkSession, layout: Layout, feed: str, path: str, schema: T.StructType) -> DataFrame:
+    commits = tables.read(spark, layout.commits(feed), COMMITS)
+    return tables.read(spark, path, schema).join(commits, LOAD, "left_semi").select(*names(schema))
 
 
 def read_bronze(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
     """The stored bronze rows of a feed, with arrival lineage and ``load``; empty when nothing loaded."""
-    from aislehouse.sources.tables import read
-    return read(spark, layout.bronze(feed), STORED[feed])
+    return _committed(spark, layout, feed, layout.bronze(feed), STORED[feed])
+
+
+def read_loads(spark: SparkSession, layout: Layout, feed: str, loads: list[str]) -> DataFrame:
+    """The stored bronze rows of some committed loads; only their folders are listed and read."""
+    root = layout.bronze(feed)
+    return spark.read.schema(STORED[feed]).option("basePath", root).parquet(*[f"{root}/{LOAD}={i}" for i in loads])
 
 
 def read_quarantine(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
-    from aislehouse.sources.tables import read
-    return read(spark, layout.quarantine(feed), REJECTS_STORED[feed])
+    return _committed(spark, layout, feed, layout.quarantine(feed), REJECTS_STORED[feed])
 
 
-def loaded_files(spark: SparkSession, layout: Layout, feed: str, except_load: str | None = None) -> DataFrame:
-    """Distinct ``source_file`` values already in the feed's bronze or quarantine table."""
-    parts = [read_bronze(spark, layout, feed).select("source_file", LOAD)]
-    if feed in REJECTS_STORED:
-        parts.append(read_quarantine(spark, layout, feed).select("source_file", LOAD))
-    seen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    if except_load is not None:
-        seen = seen.where(F.col(LOAD) != except_load)
-    return seen.select("source_file").distinct()
+def loaded_files(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
+    """Names of the landed files that committed loads have taken."""
+    return _committed(spark, layout, feed, layout.file_log(feed), FILE_LOG).select("source_file").distinct()
 
 
 # ---- one load of each feed -------------------------------------------------------------------
@@ -88,15 +110,15 @@ def load_pos(lines: DataFrame, layout: Layout, load_id: str, now=None) -> None:
     """Write one load of sales lines: typed rows to bronze, unparseable lines to quarantine."""
     classified = classify_pos(lines).persist()
     try:
-        write_load(pos_accepted(classified, now), layout.bronze("pos"), load_id)
-        write_load(pos_rejected(classified), layout.quarantine("pos"), load_id)
+        write_load(layout, "pos", load_id, classified.select("landing_file"),
+                   pos_accepted(classified, now), pos_rejected(classified))
     finally:
         classified.unpersist()
 
 
 def load_iot(events: DataFrame, layout: Layout, load_id: str, now=None) -> None:
     """Write one load of sensor events to bronze (envelope lifted, whole event kept)."""
-    write_load(iot_bronze(events, now), layout.bronze("iot"), load_id)
+    write_load(layout, "iot", load_id, events.select("landing_file"), iot_bronze(events, now))
 
 
 def load_iot_documents(docs: DataFrame, layout: Layout, load_id: str, now=None) -> None:
@@ -104,38 +126,37 @@ def load_iot_documents(docs: DataFrame, layout: Layout, load_id: str, now=None)
     staged = docs.persist()
     try:
         events, unreadable = files.split_json_arrays(staged)
-        load_iot(events, layout, load_id, now)
-        write_load(unreadable, layout.quarantine("iot"), load_id)
+        write_load(layout, "iot", load_id, staged.select("landing_file"), iot_bronze(events, now), unreadable)
     finally:
         staged.unpersist()
 
 
-def load_json_raw(events: DataFrame, layout: Layout, load_id: str) -> None:
+def load_json_raw(events: DataFrame, layout: Layout, load_id: str, now=None) -> None:
     """Write one load of whole sensor documents to the one-column raw table."""
-    write_load(json_raw(events), layout.bronze("json"), load_id)
+    write_load(layout, "json", load_id, events.select("landing_file"), json_raw(events))
 
 
 def load_erp(orders: DataFrame, layout: Layout, load_id: str, now=None) -> None:
     """Write one load of order records: those within length limits to bronze, the rest to quarantine."""
     staged = orders.persist()
     try:
-        write_load(erp_bronze(staged, now), layout.bronze("erp"), load_id)
-        write_load(erp_length_violations(staged), layout.quarantine("erp"), load_id)
+        write_load(layout, "erp", load_id, staged.select("landing_file"),
+                   erp_bronze(staged, now), erp_length_violations(staged))
     finally:
         staged.unpersist()
 
 
-LOADERS: dict[str, Callable] = {"pos": load_pos, "iot": load_iot, "erp": load_erp}
+LOADERS: dict[str, Callable] = {"pos": load_pos, "iot": load_iot, "erp": load_erp, "json": load_json_raw}
 
 
 def bulk_load(spark: SparkSession, records: DataFrame, layout: Layout, feed: str, load_id: str,
               now=None) -> None:
     """Load the landed records of files not loaded before (a rerun adds nothing).
 
-    The set of loaded files is one row per file; adaptive execution broadcasts
-    it when it is small and otherwise shuffles both sides by file.
+    The set of loaded files is one row per file; Spark broadcasts it when its
+    stored size is small and otherwise shuffles both sides by file.
     """
-    seen = loaded_files(spark, layout, feed, except_load=load_id)
+    seen = loaded_files(spark, layout, feed)
     fresh = records.join(seen, records["landing_file"] == seen["source_file"], "left_anti")
     LOADERS[feed](fresh, layout, load_id, now)
 

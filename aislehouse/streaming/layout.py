@@ -9,9 +9,10 @@ from dataclasses import dataclass
 class Layout:
     """Paths of the layer tables and checkpoints under ``root``.
 
-    Bronze and quarantine tables are partitioned by ``load`` (one folder per
-    load or stream batch); silver sales and sensor tables by ``batch`` (one
-    folder per merge batch); the silver order table is kept in hash buckets
+    Bronze and quarantine tables, their file logs and their commit records are
+    partitioned by ``load`` (one folder per load or stream batch); silver sales
+    and sensor tables, and the keys whose older rows they replace, by ``batch``
+    (one folder per merge batch); the silver order table is kept in hash buckets
     with per-batch versions, and live aggregates are versioned snapshots (see
     :mod:`aislehouse.sources.tables`).
     """
@@ -24,9 +25,18 @@ class Layout:
     def quarantine(self, feed: str) -> str:
         return f"{self.root}/quarantine/{feed}"
 
+    def file_log(self, feed: str) -> str:
+        return f"{self.root}/loads/{feed}/files"
+
+    def commits(self, feed: str) -> str:
+        return f"{self.root}/loads/{feed}/commits"
+
     def silver(self, feed: str) -> str:
         return f"{self.root}/silver/{feed}"
 
+    def replaced(self, feed: str) -> str:
+        return f"{self.root}/silver_replaced/{feed}"
+
     def gold(self, mart: str) -> str:
         return f"{self.root}/gold/{mart}"
 

@@ -2,8 +2,9 @@
 
 A live aggregate stores mergeable partial results (sums and counts) per
 group as a versioned snapshot.  The merge's ``foreachBatch`` calls
-:func:`update` with the rows it just inserted: the new snapshot is the
-previous one plus the batch's partials, re-aggregated by group.  There is no
+:func:`update` with the rows it just added: the new snapshot is the
+previous one plus the batch's partials, less those of the rows they replaced,
+re-aggregated by group.  There is no
 watermark, so a late row updates its own old day; the state is one row per
 group (stores x days), not per input row.  A replayed batch reads the
 snapshot below its own id and rewrites the same version.
@@ -20,6 +21,10 @@ from aislehouse.schemas import MART_SENSORS
 from aislehouse.sources import tables
 
 
+# Rows in a group; a group without any is dropped.
+ROWS = "_rows"
+
+
 class LiveAggregate:
     """Group keys, a function producing partial columns from rows, and a final projection."""
 
@@ -27,14 +32,18 @@ class LiveAggregate:
                  finish: Callable[[DataFrame], DataFrame]):
         self.path, self.keys, self.partials, self.finish = path, keys, partials, finish
 
-    def update(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        fresh = rows.groupBy(*self.keys).agg(*self.partials())
-        previous = tables.read_latest(spark, self.path, fresh.schema, below=batch_id)
-        key_names = fresh.columns[:len(self.keys)]
-        merged = previous.unionByName(fresh).groupBy(*key_names).agg(
-            *[F.sum(c).alias(c) for c in fresh.columns[len(self.keys):]])
+    def update(self, spark: SparkSession, rows: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
+        fresh = self._partials_of(rows)
+        key_names, sums = fresh.columns[:len(self.keys)], fresh.columns[len(self.keys):]
+        merged = tables.read_latest(spark, self.path, fresh.schema, below=batch_id).unionByName(fresh)
+        if replaced is not None:
+            merged = merged.unionByName(self._partials_of(replaced).select(*key_names, *[(-F.col(c)).alias(c) for c in sums]))
+        merged = merged.groupBy(*key_names).agg(*[F.sum(c).alias(c) for c in sums]).where(F.col(ROWS) > 0)
         tables.write_version(merged, self.path, batch_id)
 
+    def _partials_of(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self.partials(), F.count(F.lit(1)).alias(ROWS))
+
     def read(self, spark: SparkSession) -> DataFrame:
         v = tables.latest_version(spark, self.path)
         if v is None:

@@ -1,20 +1,21 @@
-"""Triggered merges of bronze changes into silver, resumable from a checkpoint.
-
-The change feed of a bronze table is a file stream over its folder: every
-new load becomes part of the next micro-batch, in load order.  Each
-micro-batch is merged in ``foreachBatch``:
-
-* sales and sensor events are insert-only: the batch's new rows go to the
-  folder ``batch=<id>`` of the silver table, replacing it, and the target the
-  batch is matched against excludes that folder, so a replayed batch writes
-  exactly the same rows again;
-* purchase orders update rows in place: each batch rewrites only the hash
+"""Triggered merges of committed bronze loads into silver, resumable from a checkpoint.
+
+A merge streams the commit records of a feed's loads and reads those loads
+whole, so it never sees half a load or one load twice.  Each micro-batch of
+loads is merged in ``foreachBatch``:
+
+* new sales and sensor rows go to the folder ``batch=<id>`` of the silver
+  table.  Where such a row comes from an earlier version than the row silver
+  holds, the key is also written to the table of replaced keys, and readers
+  leave out rows with that key from older batches.  A batch is matched against
+  older batches only, so replaying it writes the same rows again;
+* purchase orders are combined in place: each batch rewrites only the hash
   buckets of ``order_id`` it touches, as version ``v=<id>`` read from the
   newest complete versions below it (see ``tables.read_buckets``).
 
 Stopping the query at any point and starting it again on the same
-checkpoint resumes with the first uncommitted batch.  Re-merging rows that
-were already merged changes nothing, since they are no longer unseen.
+checkpoint resumes with the first uncommitted batch.  Change feeds and merges
+of one table must not run at the same time.
 """
 
 from __future__ import annotations
@@ -26,25 +27,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aislehouse.operators.merge import merge_erp_batch, merge_pos_batch
-from aislehouse.operators.silver import flatten_iot, iot_first_versions
-from aislehouse.schemas import BRONZE_IOT, SILVER_ERP, SILVER_IOT, SILVER_POS, names
+from aislehouse.operators.merge import (
+    SILVER_ERP_KEPT, SILVER_IOT_KEPT, SILVER_POS_KEPT, iot_change_effects, merge_erp_batch, merge_iot_batch,
+    merge_pos_batch, pos_change_effects,
+)
+from aislehouse.schemas import SILVER_ERP, SILVER_IOT, SILVER_POS, names, struct
 from aislehouse.sources import tables
-from aislehouse.streaming.ingest import ANY_AGE, STORED
+from aislehouse.streaming.ingest import ANY_AGE, COMMITS, LOAD, read_bronze, read_loads
 from aislehouse.streaming.layout import Layout
 
 BATCH = "batch"
+PUBLISHED = {"pos": SILVER_POS, "iot": SILVER_IOT, "erp": SILVER_ERP}
 SILVER_STORED = {
-    "pos": T.StructType(list(SILVER_POS.fields)).add(BATCH, T.StringType(), True),
-    "iot": T.StructType(list(SILVER_IOT.fields)).add(BATCH, T.StringType(), True),
+    "pos": T.StructType(list(SILVER_POS_KEPT.fields)).add(BATCH, T.StringType(), True),
+    "iot": T.StructType(list(SILVER_IOT_KEPT.fields)).add(BATCH, T.StringType(), True),
 }
+KEYS = {"pos": "transaction_id", "iot": "event_id"}
+MERGES = {"pos": merge_pos_batch, "iot": merge_iot_batch}
+CHANGES = {"pos": pos_change_effects, "iot": iot_change_effects}
 TWO_MINUTES = {"processingTime": "2 minutes"}
-# Hash buckets of the silver order table, and how often a merge rewrites all of them.
+# Loads merged in one batch, at most; the rest wait for the next one.
+LOADS_PER_BATCH = 100
+# Least number of hash buckets of the silver order table, the stored size of a bucket above which the
+# next full version has more of them, and how often a merge writes a full version.
 ERP_BUCKETS = 64
+BUCKET_BYTES = 256 << 20
 FULL_EVERY = 50
 
-# Called with the rows a batch added to silver and the batch id, inside the batch.
-OnInsert = Callable[[DataFrame, int], None]
+# Called inside the batch with the rows it added to silver, the rows those replaced (None if there are
+# none) and the batch id.
+OnChange = Callable[[DataFrame, DataFrame | None, int], None]
 
 
 def _batch_folder(batch_id: int) -> str:
@@ -55,96 +67,149 @@ def consumed_path(layout: Layout, feed: str) -> str:
     return f"{layout.root}/state/merge_{feed}_consumed"
 
 
-def consumed_files(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
-    """Source files whose bronze rows the merge of ``feed`` has consumed."""
-    schema = T.StructType().add("source_file", T.StringType()).add(BATCH, T.StringType())
-    return tables.read(spark, consumed_path(layout, feed), schema).select("source_file").distinct()
+def consumed_loads(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
+    """Loads the merge of ``feed`` has consumed."""
+    schema = struct((LOAD, T.StringType()), (BATCH, T.StringType()))
+    return tables.read(spark, consumed_path(layout, feed), schema).select(LOAD).distinct()
+
 
+# ---- purchase orders -------------------------------------------------------------------------
 
 def merge_erp_buckets(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, now=None,
-                      buckets: int = ERP_BUCKETS, full_every: int = FULL_EVERY) -> None:
+                      buckets: int | None = None, full_every: int = FULL_EVERY) -> None:
     """Merge a batch of order versions into the bucketed silver order table.
 
     Only the hash buckets of ``order_id`` that the batch touches are read,
     merged and written as version ``batch_id``; every ``full_every`` batches
     all buckets are rewritten, which bounds how far back readers look.  The
-    touched bucket ids are collected to the driver: at most ``buckets`` ints.
+    table keeps its bucket count until a full version: that one takes
+    ``buckets``, or as many as the stored size asks for.  Asking for another
+    ``buckets`` makes a full version at once.  The touched bucket ids are
+    collected to Spark's driver: at most one int for each bucket.
     """
-    full = batch_id % full_every == 0
+    stored = tables.bucket_count(spark, path, below=batch_id)
+    full = stored is None or batch_id % full_every == 0 or buckets not in (None, stored)
+    if full:
+        sized = -(-tables.bucketed_bytes(spark, path, below=batch_id) // BUCKET_BYTES)
+        count = buckets or max(stored or ERP_BUCKETS, sized)
+    else:
+        count = stored
     touched = None if full else [
-        r[0] for r in batch.select(tables.bucket_of(F.col("order_id"), buckets)).distinct().collect()]
-    target = tables.read_buckets(spark, path, SILVER_ERP, below=batch_id, only=touched).drop("bucket")
+        r[0] for r in batch.select(tables.bucket_of(F.col("order_id"), count)).distinct().collect()]
+    target = tables.read_buckets(spark, path, SILVER_ERP_KEPT, below=batch_id, only=touched).drop("bucket")
     merged = merge_erp_batch(batch, target, now)
-    tables.write_buckets(spark, merged.withColumn("bucket", tables.bucket_of(F.col("order_id"), buckets)),
-                         path, batch_id, full)
-
-
-def read_silver(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
-    """The current silver rows of a feed, in the published columns."""
-    if feed == "erp":
-        return tables.read_buckets(spark, layout.silver("erp"), SILVER_ERP).drop("bucket")
-    df = tables.read(spark, layout.silver(feed), SILVER_STORED[feed])
-    return df.select(*[f.name for f in SILVER_STORED[feed].fields if f.name != BATCH])
+    tables.write_buckets(spark, merged.withColumn("bucket", tables.bucket_of(F.col("order_id"), count)),
+                         path, batch_id, full, count)
 
 
-def _target(spark: SparkSession, layout: Layout, feed: str, folder: str) -> DataFrame:
-    df = tables.read(spark, layout.silver(feed), SILVER_STORED[feed])
-    return df.where(F.col(BATCH) != folder)
+# ---- sales and sensor events -----------------------------------------------------------------
 
+def _current(spark: SparkSession, layout: Layout, feed: str, before: str | None = None) -> DataFrame:
+    """Stored silver rows in force (those before the batch folder ``before``)."""
+    key, schema = KEYS[feed], SILVER_STORED[feed]
+    rows = tables.read(spark, layout.silver(feed), schema)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
+    if not tables.exists(spark, layout.replaced(feed)):
+        return rows
+    gone = tables.read(spark, layout.replaced(feed), struct((key, T.StringType()), (BATCH, T.StringType())))
+    if before is not None:
+        gone = gone.where(F.col(BATCH) < before)
+    gone = gone.select(F.col(key).alias("_key"), F.col(BATCH).alias("_since"))
+    return rows.join(gone, (F.col(key) == F.col("_key")) & (F.col(BATCH) < F.col("_since")), "left_anti")
 
-def merge_iot_rows(batch_bronze: DataFrame, target: DataFrame, now=None) -> DataFrame:
-    """New silver sensor rows: each unseen event's earliest version with readings, flattened.
 
-    An event's readings are one unit: an event already in silver contributes
-    nothing, so an update never mixes readings of two versions.
-    """
-    from aislehouse.operators.merge import insert_unseen
-    fresh = insert_unseen(batch_bronze, target, "event_id")
-    return flatten_iot(iot_first_versions(fresh).select(*names(BRONZE_IOT)), now)
+def read_silver(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
+    """The current silver rows of a feed, in the published columns."""
+    rows = tables.read_buckets(spark, layout.silver("erp"), SILVER_ERP) if feed == "erp" \
+        else _current(spark, layout, feed)
+    return rows.select(*names(PUBLISHED[feed]))
 
 
-def _record_consumed(batch: DataFrame, layout: Layout, feed: str, batch_id: int) -> None:
-    """Record which files the batch consumed, for readers of pending changes."""
-    batch.select("source_file").distinct().write.mode("overwrite") \
-        .parquet(f"{consumed_path(layout, feed)}/{BATCH}={_batch_folder(batch_id)}")
+def _write_replaced(keys: DataFrame, layout: Layout, feed: str, folder: str) -> None:
+    keys.select(KEYS[feed]).distinct().write.mode("overwrite").parquet(f"{layout.replaced(feed)}/{BATCH}={folder}")
 
 
 def merge_batch(spark: SparkSession, feed: str, batch: DataFrame, batch_id: int, layout: Layout,
-                now=None, on_insert: OnInsert | None = None) -> None:
+                now=None, on_change: OnChange | None = None) -> None:
     """Merge one batch of stored bronze rows of ``feed`` into its silver table (idempotent)."""
+    folder = _batch_folder(batch_id)
     if feed == "erp":
         merge_erp_buckets(spark, batch, batch_id, layout.silver("erp"), now)
-        _record_consumed(batch, layout, feed, batch_id)
+    else:
+        target = _current(spark, layout, feed, before=folder)
+        out = f"{layout.silver(feed)}/{BATCH}={folder}"
+        MERGES[feed](batch, target, now).write.mode("overwrite").parquet(out)
+        added = spark.read.schema(SILVER_STORED[feed]).parquet(out)
+        replacing = added.where("replaces")
+        removed = None
+        if not replacing.isEmpty():
+            _write_replaced(replacing, layout, feed, folder)
+            removed = target.join(replacing.select(KEYS[feed]).distinct(), KEYS[feed], "left_semi")
+        if on_change is not None:
+            on_change(added, removed, batch_id)
+    batch.select(LOAD).distinct().write.mode("overwrite").parquet(f"{consumed_path(layout, feed)}/{BATCH}={folder}")
+
+
+def _next_folder(spark: SparkSession, layout: Layout, feed: str, change_id: str) -> str:
+    """A batch folder in order after every merge and change so far, and before the next merge."""
+    places = (layout.silver(feed), layout.replaced(feed), consumed_path(layout, feed))
+    newest = max((name for p in places for name in tables.folders(spark, p, f"{BATCH}=")), default="m")
+    batch, _, last = newest.partition(".")
+    return f"{batch}.{int(last[:6] or 0) + 1:06d}-{change_id}"
+
+
+def apply_changes(spark: SparkSession, layout: Layout, feed: str, changes: DataFrame, change_id: str,
+                  now=None) -> None:
+    """Apply a change feed of sales or sensor events to the silver table.
+
+    Readers, marts and later merges see the result.  Applying a change again
+    under the same ``change_id`` does nothing; one cut short is written anew.
+    """
+    taken = tables.folders(spark, layout.silver(feed), f"{BATCH}=")
+    folder = next((name for name in taken if name.endswith(f"-{change_id}")), None) \
+        or _next_folder(spark, layout, feed, change_id)
+    if tables.has_files(spark, f"{layout.replaced(feed)}/{BATCH}={folder}"):
         return
-    folder = _batch_folder(batch_id)
-    target = _target(spark, layout, feed, folder)
-    rows = (merge_pos_batch if feed == "pos" else merge_iot_rows)(batch, target, now)
-    out = f"{layout.silver(feed)}/{BATCH}={folder}"
-    rows.write.mode("overwrite").parquet(out)
-    _record_consumed(batch, layout, feed, batch_id)
-    if on_insert is not None:
-        on_insert(spark.read.schema(SILVER_POS if feed == "pos" else SILVER_IOT).parquet(out), batch_id)
+    removed, added = CHANGES[feed](_current(spark, layout, feed, before=folder), changes, now)
+    kept = T.StructType(SILVER_STORED[feed].fields[:-1])
+    tables.conform(added, kept).write.mode("overwrite").parquet(f"{layout.silver(feed)}/{BATCH}={folder}")
+    _write_replaced(removed, layout, feed, folder)
+
 
+def reload_silver(spark: SparkSession, layout: Layout, feed: str, now=None) -> None:
+    """Empty the silver table of sales or sensor events, keeping its schema, and refill it from all of bronze."""
+    folder = _next_folder(spark, layout, feed, "reload")
+    tables.truncate(spark, layout.silver(feed), SILVER_STORED[feed])
+    bronze = read_bronze(spark, layout, feed)
+    rows = MERGES[feed](bronze, spark.createDataFrame([], SILVER_STORED[feed]), now)
+    rows.write.mode("overwrite").parquet(f"{layout.silver(feed)}/{BATCH}={folder}")
 
-def change_stream(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
-    """New rows of a feed's bronze table as a stream (stored columns, ``landed_at`` included)."""
-    return spark.readStream.schema(STORED[feed]).option("basePath", layout.bronze(feed)) \
-        .option("maxFileAge", ANY_AGE) \
-        .parquet(layout.bronze(feed))
+
+# ---- streams -----------------------------------------------------------------------------------
+
+def commit_stream(spark: SparkSession, layout: Layout, feed: str, loads_per_batch: int = LOADS_PER_BATCH) -> DataFrame:
+    """Commit records of a feed's loads as a stream, one row for each load."""
+    return spark.readStream.schema(COMMITS).option("basePath", layout.commits(feed)) \
+        .option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", str(loads_per_batch)) \
+        .parquet(layout.commits(feed))
+
+
+def loads_in(commits: DataFrame) -> list[str]:
+    """The load ids of one batch of commit records (as many as a batch may have)."""
+    return sorted({r[0] for r in commits.select(LOAD).collect()})
 
 
 def start_merge(spark: SparkSession, feed: str, layout: Layout, checkpoint: str | None = None,
-                trigger: dict | None = None, now=None, on_insert: OnInsert | None = None,
-                name: str | None = None) -> StreamingQuery:
+                trigger: dict | None = None, now=None, on_change: OnChange | None = None,
+                name: str | None = None, loads_per_batch: int = LOADS_PER_BATCH) -> StreamingQuery:
     """Start the triggered merge of ``feed`` (every two minutes unless ``trigger`` says otherwise)."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            merge_batch(spark, feed, batch, batch_id, layout, now, on_insert)
-        finally:
-            batch.unpersist()
-
-    writer = change_stream(spark, layout, feed).writeStream.foreachBatch(each_batch) \
+    def each_batch(commits: DataFrame, batch_id: int) -> None:
+        loads = loads_in(commits)
+        if loads:
+            merge_batch(spark, feed, read_loads(spark, layout, feed, loads), batch_id, layout, now, on_change)
+
+    writer = commit_stream(spark, layout, feed, loads_per_batch).writeStream.foreachBatch(each_batch) \
         .option("checkpointLocation", checkpoint or layout.checkpoint(f"merge_{feed}"))
     if name:
         writer = writer.queryName(name)
@@ -152,6 +217,6 @@ def start_merge(spark: SparkSession, feed: str, layout: Layout, checkpoint: str
 
 
 def run_merge(spark: SparkSession, feed: str, layout: Layout, checkpoint: str | None = None, now=None,
-              on_insert: OnInsert | None = None) -> None:
+              on_change: OnChange | None = None) -> None:
     """Merge every pending bronze row of ``feed`` now, then stop."""
-    start_merge(spark, feed, layout, checkpoint, {"availableNow": True}, now, on_insert).awaitTermination()
+    start_merge(spark, feed, layout, checkpoint, {"availableNow": True}, now, on_change).awaitTermination()

@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from aislehouse.operators import bronze as B
 from aislehouse.operators import silver as S
-from aislehouse.operators.merge import apply_pos_changes, merge_erp_batch, merge_pos_batch
+from aislehouse.operators.merge import (
+    SILVER_POS_KEPT, apply_erp_changes, apply_pos_changes, merge_erp_batch, merge_pos_batch,
+)
 from aislehouse.plans import marts
 from aislehouse.schemas import ERP_RAW, POS_FIELDS, SILVER_ERP, SILVER_POS, names
 from tests.test_cleaning import NOW, lines_df, pos_line
@@ -125,11 +127,17 @@ def _silver_rows(df):
     return sorted((tuple(r) for r in df.select(cols).collect()), key=repr)
 
 
+def _kept(df, key):
+    """Rows of successive merges in force: those whose key no later merge replaced."""
+    gone = df.where("replaces").select(F.col(key).alias("_key"), F.col("step").alias("_since")).distinct()
+    return df.join(gone, (F.col(key) == F.col("_key")) & (F.col("step") < F.col("_since")), "left_anti")
+
+
 # Each example runs Spark jobs, so examples are few and failures are not shrunk.
 @settings(max_examples=4, deadline=None, phases=(Phase.explicit, Phase.generate))
-@given(cuts=st.lists(st.integers(min_value=1, max_value=7), min_size=0, max_size=3, unique=True))
-def test_batch_cut_does_not_change_silver(spark, cuts):
-    """Merging load-ordered bronze in any number of batches gives the same silver rows."""
+@given(order=st.permutations(range(8)), size=st.integers(min_value=2, max_value=5))
+def test_batch_cut_does_not_change_silver(spark, order, size):
+    """Merging the days' files in any order and any number of batches gives the same silver rows."""
     days = [dt.datetime(2024, 1, d) for d in range(1, 9)]
     rows = []
     for i, day in enumerate(days):
@@ -137,16 +145,42 @@ def test_batch_cut_does_not_change_silver(spark, cuts):
                     + (day, 0))
         rows.append(pos_line(transaction_id=None, quantity="1", landing_file=f"pos/{i}.csv")[:-2] + (day, 1))
     bronze = B.pos_bronze(lines_df(spark, rows), NOW).cache()
-    whole = merge_pos_batch(bronze, spark.createDataFrame([], SILVER_POS), NOW)
-    bounds = [days[0]] + [days[c] for c in sorted(cuts)] + [days[-1] + dt.timedelta(days=1)]
-    silver = spark.createDataFrame([], SILVER_POS)
-    for lo, hi in zip(bounds, bounds[1:]):
-        batch = bronze.where((F.col("landed_at") >= lo) & (F.col("landed_at") < hi))
-        silver = silver.unionByName(merge_pos_batch(batch, silver, NOW)).cache()
-    assert _silver_rows(silver) == _silver_rows(whole)
+    stored = T.StructType(SILVER_POS_KEPT.fields + [T.StructField("step", T.IntegerType())])
+    whole = merge_pos_batch(bronze, spark.createDataFrame([], stored), NOW)
+    silver = []
+    for step in range(0, 8, size):
+        batch = bronze.where(F.col("landed_at").isin([days[i] for i in order[step:step + size]]))
+        target = _kept(spark.createDataFrame(silver, stored), "transaction_id")
+        silver += merge_pos_batch(batch, target, NOW).withColumn("step", F.lit(step)).collect()
+    assert _silver_rows(_kept(spark.createDataFrame(silver, stored), "transaction_id")) == _silver_rows(whole)
     assert sorted(r.quantity for r in whole.where("transaction_id is not null").collect()) == [1, 2, 3]
 
 
+def test_order_change_clauses(spark):
+    # Made-up orders and changes.
+    d = dt.datetime(2024, 1, 6)
+    target = S.erp_fold(erp_versions(spark, [(f"K{i}", "pending", 1, 10.0, d, "p/1") for i in range(1, 7)]), NOW)
+    cases = [("N1", "pending", "INSERT", False),      # absent: inserted
+             ("K1", "shipped", "INSERT", False),      # present: delivery fields only
+             ("K2", "delivered", "INSERT", True),     # present, update: delivery fields only
+             ("K3", "pending", "DELETE", False),      # present, delete: removed
+             ("K4", "pending", "DELETE", True),       # old image of an update: nothing
+             ("N2", "pending", "INSERT", True), ("N3", "pending", "DELETE", False), ("N4", "pending", "DELETE", True),
+             (None, "pending", "INSERT", False), (None, "pending", "INSERT", False),
+             ("K5", "delayed", "INSERT", True), ("K5", "pending", "DELETE", True)]     # the old image comes last
+    flags = spark.createDataFrame([(i, a, u) for i, (_, _, a, u) in enumerate(cases)],
+                                  "record_index bigint, _action string, _is_update boolean")
+    changes = erp_versions(spark, [(k, status, None, 99.0, d, "p/2") for k, status, _, _ in cases]) \
+        .join(flags, "record_index").withColumn("change_seq", F.col("record_index"))
+    out = apply_erp_changes(target, changes, NOW).collect()
+    assert sorted((r.order_id or "", r.order_status, r.quantity_received, r.total_cost) for r in out
+                  if r.order_id not in ("K4", "K6")) == [
+        ("", "pending", None, 99.0), ("", "pending", None, 99.0), ("K1", "shipped", None, 10.0),
+        ("K2", "delivered", None, 10.0), ("K5", "delayed", None, 10.0), ("N1", "pending", None, 99.0)]
+    assert [(r.order_id, r.order_status, r.quantity_received) for r in sorted(out, key=lambda r: r.order_id or "")
+            if r.order_id in ("K4", "K6")] == [("K4", "pending", 1), ("K6", "pending", 1)]
+
+
 def test_sensor_change_feed_replaces_readings_as_a_unit(spark):
     from aislehouse.operators.merge import apply_iot_changes
     from tests.test_cleaning import events_df
