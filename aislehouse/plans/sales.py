@@ -193,14 +193,15 @@ def basket_value_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFram
              F.col("_q")[2].alias("p99"))
 
 
-def product_copurchase(silver: DataFrame, min_baskets: int = 3) -> DataFrame:
+def product_copurchase(silver: DataFrame, min_baskets: int = 3, block_items: int = 1000) -> DataFrame:
     """Pairs of different products bought in at least ``min_baskets`` common baskets.
 
     A basket is one customer in one store on one day.  Products found in fewer
     than ``min_baskets`` baskets cannot be part of a qualifying pair, so they
     are removed before the self-join on the basket; the join then emits only
-    pairs (a < b) that can count.  A very large basket makes a skewed join
-    partition, which adaptive execution splits.
+    pairs (a < b) that can count.  A basket of more than ``block_items``
+    products is split into blocks that are joined two by two, so its pairs
+    spread over many tasks.
     """
     basket = ["customer_id", "store_id", "transaction_date"]
     items = silver.where(F.col("customer_id").isNotNull() & F.col("product_sku").isNotNull()
@@ -209,10 +210,19 @@ def product_copurchase(silver: DataFrame, min_baskets: int = 3) -> DataFrame:
     frequent = items.groupBy("product_sku").agg(F.count(F.lit(1)).alias("_n")) \
         .where(F.col("_n") >= min_baskets).select("product_sku")
     kept = items.join(frequent, "product_sku", "left_semi")
-    a = kept.select(*basket, F.col("product_sku").alias("sku_a")).alias("a")
-    b = kept.select(*basket, F.col("product_sku").alias("sku_b")).alias("b")
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*basket)) / block_items)
+    # Each product goes to every pair of blocks that has its own; products of one block meet in its pair with itself.
+    placed = kept.select("*", blocks.alias("_blocks")) \
+        .select("*", F.pmod(F.xxhash64("product_sku"), F.col("_blocks")).alias("_block"),
+                F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_other")) \
+        .select(*basket, "product_sku", "_block", F.least("_block", "_other").alias("_low"),
+                F.greatest("_block", "_other").alias("_high"))
+    a = placed.withColumnRenamed("product_sku", "sku_a").alias("a")
+    b = placed.withColumnRenamed("product_sku", "sku_b").alias("b")
     # A NULL store still names one basket, so the store matches NULL-safely.
-    same_basket = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in basket]
-    pairs = a.join(b, same_basket, "inner").where(F.col("sku_a") < F.col("sku_b"))
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in basket] \
+        + [F.col("a._low") == F.col("b._low"), F.col("a._high") == F.col("b._high")]
+    once = (F.col("a._block") != F.col("b._block")) | (F.col("a._low") == F.col("a._high"))
+    pairs = a.join(b, same, "inner").where((F.col("sku_a") < F.col("sku_b")) & once)
     return pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("baskets")) \
         .where(F.col("baskets") >= min_baskets)

@@ -37,7 +37,8 @@ class LiveAggregate:
         key_names, sums = fresh.columns[:len(self.keys)], fresh.columns[len(self.keys):]
         merged = tables.read_latest(spark, self.path, fresh.schema, below=batch_id).unionByName(fresh)
         if replaced is not None:
-            merged = merged.unionByName(self._partials_of(replaced).select(*key_names, *[(-F.col(c)).alias(c) for c in sums]))
+            less = [(-F.col(c)).alias(c) for c in sums]
+            merged = merged.unionByName(self._partials_of(replaced).select(*key_names, *less))
         merged = merged.groupBy(*key_names).agg(*[F.sum(c).alias(c) for c in sums]).where(F.col(ROWS) > 0)
         tables.write_version(merged, self.path, batch_id)
 

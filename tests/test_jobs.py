@@ -179,3 +179,12 @@ def test_product_returns(spark):
     found = sales.product_returns(spark.createDataFrame(rows, "product_sku string, quantity long, total_amount double"))
     assert {tuple(r) for r in found.collect()} == {
         ("A", 4, 1, 0.25, 2.0), ("B", 0, 2, None, None), ("C", 3, 0, 0.0, None), (None, 0, 0, None, None)}
+
+
+def test_large_baskets_pair_every_product_once(spark):
+    # Made-up baskets: one of 40 products, split into blocks, and one of two.
+    rows = [("C1", None, "2024-01-05", f"P{i:02d}") for i in range(40)] + [("C2", "S1", "2024-01-05", p) for p in ("P01", "P00")]
+    silver = spark.createDataFrame(rows, "customer_id string, store_id string, transaction_date string, product_sku string")
+    got = {(r.sku_a, r.sku_b): r.baskets for r in sales.product_copurchase(silver, 1, block_items=7).collect()}
+    want = {(f"P{a:02d}", f"P{b:02d}"): 1 for b in range(40) for a in range(b)}
+    assert got == want | {("P00", "P01"): 2}

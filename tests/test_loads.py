@@ -59,7 +59,8 @@ def test_applied_changes_reach_marts_and_later_merges(spark, data_root, scratch)
     once = rows_of(applied)
     M.apply_changes(spark, layout, "pos", changes, "c1")                # a replay
     assert rows_of(M.read_silver(spark, layout, "pos")) == once
-    deleted = changes.groupBy("transaction_id").agg(F.max_by(F.struct("_action", "_is_update"), "change_seq").alias("l")) \
+    last = F.max_by(F.struct("_action", "_is_update"), "change_seq").alias("l")
+    deleted = changes.groupBy("transaction_id").agg(last) \
         .where("transaction_id is not null and l._action = 'DELETE' and not l._is_update")
     assert not deleted.isEmpty() and applied.join(deleted, "transaction_id", "left_semi").isEmpty()
     sold = marts.daily_sales(M.read_silver(spark, layout, "pos")).agg(F.sum("total_units_sold")).first()[0]
