@@ -34,7 +34,7 @@ RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 HARMLESS = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-    r"|[0-9+/_=-]+|[A-Z]?[a-z]+(?:[-_/=+]*[A-Z]?[a-z]+)*[-_/=+]*|[A-Z]+(?:[-_/=+]+[A-Z]+)*[-_/=+]*"
+    r"|[0-9+/_=-]+|[A-Z]?[a-z]++(?:[-_/=+]++[A-Z]?[a-z]++|[A-Z][a-z]++)*+[-_/=+]*|[A-Z]+(?:[-_/=+]+[A-Z]+)*[-_/=+]*"
 )
 
 #: Most characters for each token of a random string.
@@ -72,7 +72,7 @@ def random_runs(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
 def secrets_in(text: str, encoding: tiktoken.Encoding) -> list[dict]:
     """Every span, by start and kind.  Random runs that touch a fixed match add nothing."""
     fixed = fixed_matches(text)
-    more = [r for r in random_runs(text, encoding) if not any(s < r[2] and r[1] < e for _, s, e in fixed)]
+    more = sp.apart_from(fixed, random_runs(text, encoding), len(text))
     found = sorted(fixed + more, key=lambda s: (s[1], s[0]))
     return [{"kind": k, "start": s, "end": e, "base": k != RANDOM, "code": 0} for k, s, e in found]
 

@@ -133,9 +133,10 @@ def candidates(text: str) -> list[dict]:
     """Every candidate span, the fixed patterns' first where two of a kind overlap."""
     fixed = fixed_matches(text)
     found = [(k, s, e, True) for k, s, e in fixed]
-    for kind, start, end in loose_matches(text):
-        if not any(k == kind and s < end and start < e for k, s, e, _ in found):
-            found.append((kind, start, end, False))
+    loose = loose_matches(text)
+    for kind in {k for k, _, _ in loose}:
+        same = [[span for span in spans if span[0] == kind] for spans in (fixed, loose)]
+        found += [(k, s, e, False) for k, s, e in sp.apart_from(*same, len(text))]
     return [
         {"kind": k, "start": s, "end": e, "base": b, "code": code_of(text, k, s, e, b)} for k, s, e, b in sorted(found)
     ]

@@ -21,6 +21,26 @@ SPANS = T.ArrayType(
 )
 
 
+def apart_from(
+    taken: list[tuple[int, int, int]], more: list[tuple[int, int, int]], length: int
+) -> list[tuple[int, int, int]]:
+    """Those of ``more`` (kind, start, end) that overlap nothing before them in either list.
+
+    ``length`` is that of the text.  The time grows with the text, not with pairs of spans.
+    """
+    if not more:
+        return []
+    covered, kept = bytearray(length), []
+    for _, start, end in taken:
+        covered[start:end] = b"x" * (end - start)
+    for span in more:
+        _, start, end = span
+        if covered.find(b"x", start, end) < 0:
+            kept.append(span)
+            covered[start:end] = b"x" * (end - start)
+    return kept
+
+
 def joined(spans: Column, kinds: tuple[str, ...]) -> Column:
     """``kind:start:end`` of each span, comma-joined in the array's order."""
     names = F.array(*map(F.lit, kinds))
