@@ -38,6 +38,8 @@ REACH = 32
 MIDDLE = LENGTH - REACH + 1
 #: Rows of one middle part that a task compares.
 MOST_ROWS = 50_000
+#: Middle parts with more rows are crowded: if all that stands beside them is alike, no task compares them.
+CROWD = 5_000
 #: Symbols sorted at a time.
 BATCH = 100_000
 
@@ -244,11 +246,17 @@ def remove_repeats(docs: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     strings = stored(texts.mapInPandas(_strings, schema), "strings")
 
     alike = (F.min("beside") == F.max("beside")).alias("alike")
-    sizes = strings.groupBy("middle").agg(F.count("*").alias("count"), alike).where("count > 1")
-    met = strings.drop("beside").join(sizes, "middle")
-    few = met.where(F.col("alike") | (F.col("count") <= most_rows)).drop("count").repartition("middle").sortWithinPartitions("middle")
+    sizes = stored(strings.groupBy("middle").agg(F.count("*").alias("count"), alike).where("count > 1"), "middle-parts")
+    is_crowded = F.col("count") > F.when(F.col("alike"), min(CROWD, most_rows)).otherwise(most_rows)
+    # Thousands of strings share each crowded part, so these are few; their strings stay where they are.
+    crowded = F.broadcast(sizes.where(is_crowded).drop("count"))
+    strings = strings.drop("beside")
+    few = strings.join(crowded, "middle", "left_anti").join(sizes.where(~is_crowded).drop("count"), "middle")
+    few = few.repartition("middle").sortWithinPartitions("middle")
     ranges = few.mapInPandas(_sorted_out, "doc long, start long, end long")
-    single = met.where(~F.col("alike") & (F.col("count") > most_rows)).mapInPandas(_single, "string binary, doc long, start long")
+    met = strings.join(crowded, "middle")
+    ranges = ranges.union(met.where("alike").select("doc", "start", "end"))
+    single = met.where("NOT alike").mapInPandas(_single, "string binary, doc long, start long")
     often = single.groupBy("string").count().where("count > 1").select("string")
     ranges = ranges.union(single.join(often, "string").select("doc", "start", (F.col("start") + 1).alias("end")))
 
