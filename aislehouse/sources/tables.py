@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aislehouse.session import new_workspace
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table (its ``_SUCCESS`` marker or any file)."""
@@ -51,6 +53,13 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
     return reader.parquet(path)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for work that reads it many times."""
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:

@@ -43,4 +43,7 @@ def test_segments_cover_each_customer_once(spark, data_root):
     rows = seg.collect()
     ids = [r.customer_id for r in rows]
     assert len(ids) == len(set(ids)) > 0
-    assert {r.segment for r in rows} <= {0, 1, 2, 3}
+    spend = {s: [r.monetary or 0 for r in rows if r.segment == s] for s in range(4)}
+    assert sum(map(len, spend.values())) == len(rows)
+    means = [sum(v) / len(v) for v in spend.values()]
+    assert means == sorted(means) and means[0] < means[3]
