@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislehouse.llm.near_dedup import groups
@@ -38,7 +38,7 @@ REACH = 32
 MIDDLE = LENGTH - REACH + 1
 #: Rows of one middle part that a task compares.
 MOST_ROWS = 50_000
-#: Middle parts with more rows are crowded: if all that stands beside them is alike, no task compares them.
+#: Grams, and middle parts with the same on both sides everywhere, are crowded when more rows have them.
 CROWD = 5_000
 #: Symbols sorted at a time.
 BATCH = 100_000
@@ -222,6 +222,16 @@ def _cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _matched(rows: DataFrame, keys: DataFrame, key: str, is_crowded: Column) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with a key in ``keys``: first those of crowded keys, then the others.
+
+    Thousands of rows share each crowded key, so such keys are few enough for every
+    executor, and their rows stay where they are.  The others are shuffled.
+    """
+    crowded, others = F.broadcast(keys.where(is_crowded).drop("count")), keys.where(~is_crowded).drop("count")
+    return rows.join(crowded, key), rows.join(crowded, key, "left_anti").join(others, key)
+
+
 def remove_repeats(docs: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """Bytes in all, bytes and spans removed, and the digest of the rest, for every document.
 
@@ -236,10 +246,11 @@ def remove_repeats(docs: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     copies = long.groupBy("sha").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"))
     firsts = stored(long.join(copies.withColumnRenamed("doc", "doc_id"), ["sha", "doc_id"]).dropDuplicates(["sha"]), "distinct-texts")
 
-    grams = firsts.select(F.col("doc_id").alias("doc"), "copies", F.posexplode("grams").alias("place", "gram"))
-    common = grams.groupBy("gram").count().where("count > 1").select("gram")
+    grams = firsts.select(F.col("doc_id").alias("doc"), F.posexplode("grams").alias("place", "gram"))
+    common = stored(grams.groupBy("gram").count().where("count > 1"), "common-grams")
+    crowd, others = _matched(grams, common, "gram", F.col("count") > CROWD)
     # Texts with copies go whole; they only have to stay for others to be compared with.
-    shared = grams.join(common, "gram").groupBy("doc").agg(F.collect_set("place").alias("shared"))
+    shared = crowd.union(others).groupBy("doc").agg(F.collect_set("place").alias("shared"))
     texts = docs.select(F.col("doc_id").alias("doc"), "text").join(shared, "doc")
     texts = stored(texts.dropDuplicates(["doc"]), "texts-with-repeats")
     schema = "middle long, beside long, left binary, right binary, doc long, start long, end long"
@@ -248,13 +259,9 @@ def remove_repeats(docs: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     alike = (F.min("beside") == F.max("beside")).alias("alike")
     sizes = stored(strings.groupBy("middle").agg(F.count("*").alias("count"), alike).where("count > 1"), "middle-parts")
     is_crowded = F.col("count") > F.when(F.col("alike"), min(CROWD, most_rows)).otherwise(most_rows)
-    # Thousands of strings share each crowded part, so these are few; their strings stay where they are.
-    crowded = F.broadcast(sizes.where(is_crowded).drop("count"))
-    strings = strings.drop("beside")
-    few = strings.join(crowded, "middle", "left_anti").join(sizes.where(~is_crowded).drop("count"), "middle")
+    met, few = _matched(strings.drop("beside"), sizes, "middle", is_crowded)
     few = few.repartition("middle").sortWithinPartitions("middle")
     ranges = few.mapInPandas(_sorted_out, "doc long, start long, end long")
-    met = strings.join(crowded, "middle")
     ranges = ranges.union(met.where("alike").select("doc", "start", "end"))
     single = met.where("NOT alike").mapInPandas(_single, "string binary, doc long, start long")
     often = single.groupBy("string").count().where("count > 1").select("string")
