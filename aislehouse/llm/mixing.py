@@ -4,12 +4,15 @@ Token counts are summed for each combination (cell) of the three.  Iterative
 proportional fitting scales the cells in turn until the totals by source, by
 language and by topic all meet their targets.  A document is then drawn with a
 probability in proportion to its cell's factor, so the expected token mix of
-the sample is the target mix.
+the sample is the target mix.  The probabilities are scaled to keep a wanted
+share of all tokens.  A cell too small for its part is kept whole, and the
+others make up for what it lacks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ MARGINS = ("source", "lang", "topic")
 #: ones at the cost of the large ones; at 1 the mix stays as it is.
 TEMPER = {"source": 0.7, "lang": 0.8, "topic": 1.0}
 
+#: Share of all tokens that the sample keeps.
+KEEP = 0.75
+
 #: Cells are combinations of a few names, not of documents.
 MAX_CELLS = 1_000_000
 
@@ -63,7 +69,24 @@ def rake(
     return {k: v * everything / cells[k] for k, v in fitted.items()}
 
 
-def with_mix_weights(docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1) -> DataFrame:
+def probabilities(
+    cells: dict[tuple[str, ...], float], weights: dict[tuple[str, ...], float], keep: float
+) -> dict[tuple[str, ...], float]:
+    """The weights scaled, and held at 1, so that the share ``keep`` of all tokens is expected."""
+    wanted, scale = keep * sum(cells.values()), float("inf")
+    rising = sorted(weights, key=weights.__getitem__)
+    up_to = list(accumulate(cells[k] * weights[k] for k in rising))
+    for k, expected in zip(reversed(rising), reversed(up_to)):
+        if weights[k] * wanted < expected:
+            scale = wanted / expected
+            break
+        wanted -= cells[k]
+    return {k: min(1.0, scale * w) for k, w in weights.items()}
+
+
+def with_mix_weights(
+    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP
+) -> DataFrame:
     """``docs`` with a struct ``_mix``: cell names, tokens, weight, probability and the draw.
 
     A token is a word between blanks.  Null sources and languages form a name of
@@ -95,8 +118,8 @@ def with_mix_weights(docs: DataFrame, temper: dict[str, float] = TEMPER, seed: i
                 sums[k[at]] += v
             targets.append(tempered_shares(dict(sums), temper[margin]))
         weights = rake(cells, targets)
-    top = max(weights.values(), default=1.0)
-    rows = [(*k, weights.get(k, 0.0), weights.get(k, top) / top) for k in cells]
+    chances = probabilities(cells, weights, keep)
+    rows = [(*k, weights.get(k, 0.0), chances.get(k, 1.0)) for k in cells]
     schema = "source string, lang string, topic string, weight double, probability double"
     cell = F.struct(*[F.col(f"_mix.{m}") for m in MARGINS])
     table = docs.sparkSession.createDataFrame(rows, schema).select(
@@ -118,12 +141,16 @@ def with_mix_weights(docs: DataFrame, temper: dict[str, float] = TEMPER, seed: i
     )
 
 
-def mixing_weights(docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1) -> DataFrame:
+def mixing_weights(
+    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP
+) -> DataFrame:
     """Cell, tokens, weight, probability and draw of every document."""
-    return with_mix_weights(docs.select("doc_id", "text", "source", "lang"), temper, seed).select("doc_id", "_mix.*")
+    return with_mix_weights(docs.select("doc_id", "text", "source", "lang"), temper, seed, keep).select("doc_id", "_mix.*")
 
 
-def sample_to_mix(docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1) -> DataFrame:
+def sample_to_mix(
+    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP
+) -> DataFrame:
     """The drawn documents, with their own columns."""
-    drawn = with_mix_weights(docs, temper, seed).where("_mix.selected")
+    drawn = with_mix_weights(docs, temper, seed, keep).where("_mix.selected")
     return drawn.select(*[F.col(f"`{c}`") for c in docs.columns])
