@@ -223,16 +223,21 @@ def compare(html: str, reference: str) -> list[dict]:
 def main_text(html: str, reference: str | None, template: list[int]) -> str:
     """The page's content blocks, one a line.
 
-    Containers that match one in ``template`` are left out.  Of the slots that
-    remain, articles are the content, or else a main element, or else all.
+    Containers that match one in ``template`` are left out where they have its
+    text.  Of the slots that remain, articles are the content, or else a main
+    element, or else all.
     """
     root = parse(html)
     left_out: set[int] = set()
     if reference is not None and len(template):
         nodes: list[Node] = []
         constant = set(template)
-        pairs = match(skeleton(root, nodes), _reference(reference)[0])[1]
-        left_out = {id(nodes[p]) for p, q in pairs if q in constant and nodes[p].tag not in PAGE_PARTS}
+        shape, texts = _reference(reference)
+        left_out = {
+            id(nodes[p])
+            for p, q in match(skeleton(root, nodes), shape)[1]
+            if q in constant and nodes[p].tag not in PAGE_PARTS and "\n".join(blocks(nodes[p])) == texts[q]
+        }
     slots = next((found for tag in ("article", "main") if (found := list(_outermost(root, tag)))), [root])
     return "\n".join(block for slot in slots for block in blocks(slot, left_out))
 
