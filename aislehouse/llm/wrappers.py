@@ -44,7 +44,8 @@ ASIDE_NAMES = frozenset(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
-#: Elements that hold a page's content and so are never template themselves.
+#: Elements that hold a page's content: never template themselves, and never
+#: told apart by name, as their names speak of the page (``no-sidebar``).
 PAGE_PARTS = frozenset(("html", "body", "article", "main"))
 
 MAX_DEPTH = 100
@@ -63,7 +64,7 @@ class Node:
     __slots__ = ("tag", "name", "aside", "children")
 
     def __init__(self, tag: str, names: str = ""):
-        words = re.findall("[a-z]+", names.lower())
+        words = [] if tag in PAGE_PARTS else re.findall("[a-z]+", names.lower())
         self.tag = tag
         self.name = " ".join([tag, *words])
         self.aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(words)
