@@ -1,18 +1,20 @@
 """Main text of web pages, by templates induced for each host.
 
-Pages of one host come from one template.  Each page's element tree is aligned
-with that of a reference page of its host by simple tree matching: the largest
-set of matching elements that keeps order and nesting.  Elements whose text is
-the same on nearly all pages are the template; where the text varies is a slot
-for content.  Slots whose element says that they are navigation, adverts,
-forms, comments and the like are left out.
+Pages of one host come from a few templates.  The element trees of its pages
+are laid over each other from the root down: elements are in one place when
+their names and those of all their ancestors agree.  Text that stands in one
+place on nearly all pages that have the place, or on nearly all pages of one
+layout, is template; where the text varies is a slot for content.  Slots whose
+element says that they are navigation, adverts, forms, comments and the like
+are left out.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -49,13 +51,15 @@ ASIDE_NAMES = frozenset(
 PAGE_PARTS = frozenset(("html", "body", "article", "main"))
 
 MAX_DEPTH = 100
-#: An element is template when it is the same on this share of at least so many pages.
+#: Text is template when it is in its place on this share of at least so many pages.
 CONSTANT, LEAST_PAGES = 0.8, 10
-#: Reference pages up to this many characters in all are sent to every executor.
-BROADCAST_CHARS = 64 << 20
+#: Templates with up to this many texts in all (8 bytes each) are sent to every executor.
+BROADCAST_TEXTS = 4_000_000
 
+#: The digest of a run of blocks is a polynomial of theirs, modulo a prime.
+PRIME, BASE = (1 << 61) - 1, 1_000_003
 
-VOTES = T.ArrayType(T.StructType([T.StructField("node", T.IntegerType()), T.StructField("same", T.BooleanType())]))
+VOTES = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("page", "place", "text")]))
 
 
 class Node:
@@ -116,178 +120,153 @@ def parse(html: str) -> Node:
     return builder.open[0]
 
 
+def _walk(node: Node, left_out: set[int] = frozenset()) -> Iterator[str | Node | None]:
+    """What is under ``node`` in page order: text blocks, and elements that are no part of a line.
+
+    After the content of each such element, and of ``node``, comes None.
+    """
+    run: list[str] = []
+    todo: list[str | Node | None] = [None, *reversed(node.children)]
+    while todo:
+        child = todo.pop()
+        if isinstance(child, str):
+            run.append(child)
+            continue
+        shown = child is not None and not child.aside and id(child) not in left_out
+        if child is not None and child.tag == "br":
+            run.append(" ")
+        elif child is not None and child.tag in INLINE:
+            if shown:
+                todo += reversed(child.children)
+        else:
+            text = " ".join("".join(run).split())
+            run.clear()
+            if text:
+                yield text
+            if shown:
+                todo += [None, *reversed(child.children)]
+            if shown or child is None:
+                yield child
+
+
 def blocks(node: Node, left_out: set[int] = frozenset()) -> Iterator[str]:
     """The text blocks under ``node`` in page order, white space made single.
 
     Elements that are aside by tag or name, or whose identity is in ``left_out``,
     are skipped.  Line breaks and inline elements do not end a block.
     """
-    run: list[str] = []
+    return (found for found in _walk(node, left_out) if isinstance(found, str))
 
-    def walk(node: Node) -> Iterator[str]:
-        for child in node.children:
-            if isinstance(child, str):
-                run.append(child)
-            elif child.tag == "br":
-                run.append(" ")
-            elif child.aside or id(child) in left_out:
-                if child.tag not in INLINE:
-                    yield from flush()
-            elif child.tag in INLINE:
-                yield from walk(child)
-            else:
-                yield from flush()
-                yield from walk(child)
-                yield from flush()
-
-    def flush() -> Iterator[str]:
-        text = " ".join("".join(run).split())
-        run.clear()
-        if text:
-            yield text
-
-    yield from walk(node)
-    yield from flush()
-
-
-def skeleton(node: Node, nodes: list[Node]) -> tuple:
-    """The containers under ``node`` as nested names; ``nodes`` gets them in the same order.
-
-    Of siblings in a row with one shape, as in a list of entries, the first stands for all.
-    """
-    nodes.append(node)
-    shape: list[tuple] = []
-
-    def collect(parent: Node) -> None:
-        for child in parent.children:
-            if isinstance(child, str):
-                continue
-            if child.tag in CONTAINERS:
-                before = len(nodes)
-                inner = skeleton(child, nodes)
-                if shape and shape[-1] == inner:
-                    del nodes[before:]
-                else:
-                    shape.append(inner)
-            elif child.children:
-                collect(child)
-
-    collect(node)
-    return (node.name, tuple(shape))
-
-
-def _count(shape: tuple) -> int:
-    return 1 + sum(map(_count, shape[1]))
-
-
-@lru_cache(maxsize=20_000)
-def match(a: tuple, b: tuple) -> tuple[int, tuple[tuple[int, int], ...]]:
-    """Simple tree matching: size of the largest match of two shapes, and its pairs of places."""
-    if a[0] != b[0]:
-        return 0, ()
-    left, right = a[1], b[1]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + match(x, y)[0])
-    pairs = [(0, 0)]
-    i, j = len(left), len(right)
-    while i and j:
-        size, inner = match(left[i - 1], right[j - 1])
-        if size and best[i][j] == best[i - 1][j - 1] + size:
-            i, j = i - 1, j - 1
-            at, other = 1 + sum(map(_count, left[:i])), 1 + sum(map(_count, right[:j]))
-            pairs += [(at + p, other + q) for p, q in inner]
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + best[-1][-1], tuple(sorted(pairs))
 
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big") % PRIME
 
-@lru_cache(maxsize=256)
-def _reference(html: str) -> tuple[tuple, list[str]]:
-    """A reference page's shape, and the text of each of its containers."""
-    nodes: list[Node] = []
-    shape = skeleton(parse(html), nodes)
-    return shape, ["\n".join(blocks(n)) for n in nodes]
 
+_name_digest = lru_cache(maxsize=20_000)(_digest)
 
-def compare(html: str, reference: str) -> list[dict]:
-    """For each container of the reference that the page has: whether its text is the same."""
-    shape, texts = _reference(reference)
-    nodes: list[Node] = []
-    pairs = match(skeleton(parse(html), nodes), shape)[1]
-    return [{"node": q, "same": "\n".join(blocks(nodes[p])) == texts[q]} for p, q in pairs]
 
+def placed_texts(root: Node) -> tuple[int, list[tuple[Node, list[tuple[int, int]]]]]:
+    """A digest of the page's text, and its containers with text that could be template.
 
-def main_text(html: str, reference: str | None, template: list[int]) -> str:
+    Each container has two pairs of digests, of its place and of its text there:
+    one among all pages, one among those of the page's layout.  The layout is the
+    set of places outside articles and main elements.
+    """
+    texts: list[str] = []
+    found: list[tuple[Node, int, int, int]] = []
+    layout: set[int] = set()
+    # Of each open element: itself, its place, the number of blocks before it, and whether it is in an article.
+    above: list[tuple[Node, int, int, bool]] = [(root, 0, 0, False)]
+    for part in _walk(root):
+        if isinstance(part, str):
+            texts.append(part)
+        elif part is None:
+            node, place, start, _ = above.pop()
+            if node.tag in CONTAINERS and node.tag not in PAGE_PARTS and len(texts) > start:
+                found.append((node, place, start, len(texts)))
+        else:
+            _, place, _, inside = above[-1]
+            if part.tag in CONTAINERS:
+                place = hash((place, _name_digest(part.name)))
+                if not inside:
+                    layout.add(place)
+            above.append((part, place, len(texts), inside or part.tag in ("article", "main")))
+    if not found:
+        return 0, []
+    sums = [0]
+    for text in texts:
+        sums.append((sums[-1] * BASE + _digest(text)) % PRIME)
+    scopes = (0, hash(tuple(sorted(layout))))
+    placed = []
+    for node, place, start, end in found:
+        text = (sums[end] - sums[start] * pow(BASE, end - start, PRIME)) % PRIME
+        placed.append((node, [(hash((scope, place)), hash((scope, place, text))) for scope in scopes]))
+    return sums[-1], placed
+
+
+def votes(html: str) -> list[dict]:
+    """The page's places, each once with a null text and once with each text that it has there."""
+    page, placed = placed_texts(parse(html))
+    pairs = {pair for _, both in placed for pair in both}
+    return [{"page": page, "place": p, "text": t} for p, t in pairs | {(p, None) for p, _ in pairs}]
+
+
+def main_text(html: str, template: Collection[int] = ()) -> str:
     """The page's content blocks, one a line.
 
-    Containers that match one in ``template`` are left out where they have its
-    text.  Of the slots that remain, articles are the content, or else a main
-    element, or else all.
+    Containers whose text in its place is in ``template`` are left out.  Of the
+    slots that remain, articles are the content, or else a main element, or else
+    all.
     """
     root = parse(html)
     left_out: set[int] = set()
-    if reference is not None and len(template):
-        nodes: list[Node] = []
+    if len(template):
         constant = set(template)
-        shape, texts = _reference(reference)
-        left_out = {
-            id(nodes[p])
-            for p, q in match(skeleton(root, nodes), shape)[1]
-            if q in constant and nodes[p].tag not in PAGE_PARTS and "\n".join(blocks(nodes[p])) == texts[q]
-        }
-    slots = next((found for tag in ("article", "main") if (found := list(_outermost(root, tag)))), [root])
+        left_out = {id(node) for node, both in placed_texts(root)[1] if any(text in constant for _, text in both)}
+    slots = next((found for tag in ("article", "main") if (found := _outermost(root, tag))), [root])
     return "\n".join(block for slot in slots for block in blocks(slot, left_out))
 
 
-def _outermost(node: Node, tag: str) -> Iterator[Node]:
-    for child in node.children:
-        if not isinstance(child, str) and not child.aside:
-            if child.tag == tag:
-                yield child
-            else:
-                yield from _outermost(child, tag)
+def _outermost(root: Node, tag: str) -> list[Node]:
+    """The elements ``tag`` that are in no other one and not aside, in page order."""
+    found, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if node.tag == tag:
+            found.append(node)
+        else:
+            todo += [c for c in reversed(node.children) if not isinstance(c, str) and not c.aside]
+    return found
 
 
 @F.pandas_udf(VOTES)
-def _compare(html: pd.Series, reference: pd.Series) -> pd.Series:
-    return pd.Series([compare(h, r) if h and r else [] for h, r in zip(html, reference)], dtype=object)
+def _votes(html: pd.Series) -> pd.Series:
+    return pd.Series([votes(h) for h in html], dtype=object)
 
 
 @F.pandas_udf(T.StringType())
-def _main_text(html: pd.Series, reference: pd.Series, template: pd.Series) -> pd.Series:
-    return pd.Series(
-        [main_text(h, r, t if t is not None else []) if h else "" for h, r, t in zip(html, reference, template)]
-    )
+def _main_text(html: pd.Series, template: pd.Series) -> pd.Series:
+    return pd.Series([main_text(h, t if t is not None else ()) if h else "" for h, t in zip(html, template)])
 
 
 def induce_templates(pages: DataFrame) -> DataFrame:
-    """One row for each host: a reference page and its template containers.
+    """One row for each host that has a template, with the digests of its texts in their places.
 
-    ``pages`` has ``host``, ``page_id`` and ``html``.  The reference is the page
-    whose id has the least hash; every page of the host is compared with it.
+    ``pages`` has ``host`` and ``html``.  Pages with the same text count once, so
+    copies of a page do not make its content a template.
     """
-    order = F.struct(F.xxhash64("page_id"), F.length("html"), F.xxhash64("html"))
-    full = pages.where("html <> ''")
-    references = stored(full.groupBy("host").agg(F.min_by("html", order).alias("reference")), "reference-pages")
-    joined = full.join(_small(references), "host")
-    votes = joined.select("host", F.explode(_compare("html", "reference")).alias("v"))
-    constant = votes.groupBy("host", "v.node").agg(F.count("*").alias("n"), F.count_if("v.same").alias("same"))
-    template = (
-        constant.where((F.col("n") >= LEAST_PAGES) & (F.col("same") >= CONSTANT * F.col("n")) & (F.col("node") > 0))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_set("node")).alias("template"))
-    )
-    return stored(references.join(template, "host", "left"), "page-templates")
-
-
-def _small(references: DataFrame) -> DataFrame:
-    """``references``, sent to every executor if they are small; joined by a shuffle otherwise."""
-    size = references.agg(F.sum(F.length("reference"))).first()[0] or 0
-    return F.broadcast(references) if size <= BROADCAST_CHARS else references
+    found = pages.where("html <> ''").select("host", F.explode(_votes("html")).alias("v"))
+    counts = found.groupBy("host", "v.place", "v.text").agg(F.count_distinct("v.page").alias("n"))
+    often = stored(counts.where(F.col("n") >= CONSTANT * LEAST_PAGES), "page-places")
+    places = often.where(F.col("text").isNull() & (F.col("n") >= LEAST_PAGES)).select("host", "place", F.col("n").alias("of"))
+    constant = often.where("text is not null").join(places, ["host", "place"]).where(F.col("n") >= CONSTANT * F.col("of"))
+    return stored(constant.groupBy("host").agg(F.collect_set("text").alias("template")), "page-templates")
+
+
+def _small(templates: DataFrame) -> DataFrame:
+    """``templates``, sent to every executor if they are small; joined by a shuffle otherwise."""
+    size = templates.agg(F.sum(F.size("template") + 1)).first()[0] or 0
+    return F.broadcast(templates) if size <= BROADCAST_TEXTS else templates
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -298,6 +277,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     templates = _small(induce_templates(hosted))
-    text = _main_text.asNondeterministic()("html", "reference", "template")
+    text = _main_text.asNondeterministic()("html", "template")
     texts = hosted.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
