@@ -12,6 +12,8 @@ are left out.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -50,7 +52,6 @@ ASIDE_NAMES = frozenset(
 #: told apart by name, as their names speak of the page (``no-sidebar``).
 PAGE_PARTS = frozenset(("html", "body", "article", "main"))
 
-MAX_DEPTH = 100
 #: Text is template when it is in its place on this share of at least so many pages.
 CONSTANT, LEAST_PAGES = 0.8, 10
 #: Templates with up to this many texts in all (8 bytes each) are sent to every executor.
@@ -76,38 +77,51 @@ class Node:
 
 
 class _Builder(HTMLParser):
-    """Builds the tree.  Elements deeper than ``MAX_DEPTH`` join their ancestor at that depth."""
+    """Builds the tree, to any depth and in linear time."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Node("")]
+        #: Where in ``open`` the elements of each tag are, and where the containers are.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.containers = [0]
+
+    def _close(self, at: int) -> None:
+        """Ends the open elements from place ``at`` on."""
+        for node in self.open[at:]:
+            self.places[node.tag].pop()
+            if node.tag in CONTAINERS:
+                self.containers.pop()
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in CLOSES or tag in CONTAINERS:
-            ends = CLOSES.get(tag, {"p"})
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at].tag in ends:
-                    del self.open[at:]
-                elif self.open[at].tag in CONTAINERS:
-                    break
+            innermost = self.containers[-1]
+            ended = []
+            for end in CLOSES.get(tag, ("p",)):
+                places = self.places[end]
+                if places and places[-1] > innermost:
+                    ended.append(places[bisect(places, innermost)])
+            if ended:
+                self._close(min(ended))
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
         node = Node(tag, names)
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            if tag in CONTAINERS:
+                self.containers.append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag in ("script", "style") and self.open[-1].tag == tag:
-            self.open.pop()
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                return
-            if self.open[at].tag in CONTAINERS and tag not in CONTAINERS:
-                return
+        places = self.places[tag]
+        if places and (tag in CONTAINERS or places[-1] > self.containers[-1]):
+            self._close(places[-1])
 
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
