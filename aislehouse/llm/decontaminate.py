@@ -4,7 +4,8 @@ A seed is a window of words of which a fixed mask compares only some, so a word
 replaced at an ignored place does not hide the match.  Hashes of the compared
 words are joined between benchmark items and documents.  Around each hit the
 two texts are laid side by side, and the overlap counts when enough of the
-words in one of its windows agree.  Everything here is Spark SQL expressions.
+words in one of its windows agree.  An item too short for a seed is found where
+all its words stand in a row.  Everything here is Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def words_of(text: Column) -> Column:
 def seeds(rows: DataFrame, words: str, position: str) -> DataFrame:
     """``rows`` with one more row for each place and mask: ``position`` and ``seed``.
 
-    Texts shorter than a seed have none.
+    Texts shorter than a seed have none; see ``runs``.
     """
     at = F.posexplode(F.slice(F.col(words), 1, F.greatest(F.size(words) - SPAN + 1, F.lit(0)))).alias(position, "_first")
     word = lambda place: F.get(F.col(words), F.col(position) + place)
@@ -43,6 +44,15 @@ def seeds(rows: DataFrame, words: str, position: str) -> DataFrame:
     )
 
 
+def runs(rows: DataFrame, words: str, position: str, lengths: Column) -> DataFrame:
+    """Like ``seeds``, with a hash of all words of each run whose length is in the array ``lengths``."""
+    length = F.col("_length")
+    at = F.posexplode(F.slice(F.col(words), 1, F.greatest(F.size(words) - length + 1, F.lit(0)))).alias(position, "_first")
+    return rows.select("*", F.explode(lengths).alias("_length")).select("*", at).select(
+        *rows.columns, position, F.xxhash64(length, F.slice(F.col(words), F.col(position) + 1, length)).alias("seed")
+    )
+
+
 def _aligned() -> Column:
     """For each word of the item: whether the document has it at the same place of the alignment."""
     return F.transform("item_words", lambda w, i: F.coalesce(w == F.get("beside", i), F.lit(False)).cast("int"))
@@ -53,15 +63,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``matched_words`` of the item's ``item_length`` words stand in the document
     in place, from its word ``start`` on.  Of several alignments the best counts,
-    then the first.  Items under ``SPAN`` words have no seed and are never found;
+    then the first.  Items under ``SPAN`` words must stand in the document whole;
     null and empty texts match nothing.  Repeated rows give one row.
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).distinct()
-    item_seeds = seeds(items, "item_words", "item_at").select("item_id", "item_at", "item_words", "seed")
+    length = F.size("item_words")
+    short = items.where(length.between(1, SPAN - 1))
+    item_seeds = seeds(items, "item_words", "item_at").union(runs(short, "item_words", "item_at", F.array(length)))
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    hits = seeds(texts, "words", "at").join(item_seeds, "seed")
+    text_seeds = seeds(texts, "words", "at")
+    if lengths := [n for (n,) in short.select(length).distinct().collect()]:
+        text_seeds = text_seeds.union(runs(texts, "words", "at", F.array(*map(F.lit, lengths))))
+    hits = text_seeds.join(item_seeds, "seed")
     # The part of the document that lies beside the item; before its first word, nulls.
     start = F.col("at") - F.col("item_at")
     beside = F.concat(
