@@ -11,6 +11,7 @@
 ``reputation``     page verdicts from empirical-Bayes host reputations
 ``quality``        quality rules kept as a ledger of failure bits
 ``mixing``         sampling towards target mixes by proportional fitting
+``katz``           text probabilities under a backoff model of the corpus
 ``components``     connected components, shared by the operators above
 ``jobs``           one function per published query
 =================  ==========================================================

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislehouse.llm import (
-    credentials, decontaminate, mixing, near_dedup, pii, quality, repeats, reputation, sharding, wrappers,
+    credentials, decontaminate, katz, mixing, near_dedup, pii, quality, repeats, reputation, sharding, wrappers,
 )
 from aislehouse.llm.tables import corpus_table
 
@@ -61,3 +62,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling weight, probability and draw of every document."""
     return mixing.mixing_weights(corpus_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a model of six in seven of them, chosen by id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return katz.katz_scores(corpus_table(spark, tables_dir, "documents"), ~held_out)

@@ -21,3 +21,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_lean(df: DataFrame, name: str) -> DataFrame:
+    """As :func:`stored`, for steps that shuffle about as much as the corpus has.
+
+    Spark drops the shuffle files of the step once its table is written, so that
+    only one step's files are on the disks at a time.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(key, before)
