@@ -12,6 +12,8 @@
 ``quality``        quality rules kept as a ledger of failure bits
 ``mixing``         sampling towards target mixes by proportional fitting
 ``katz``           text probabilities under a backoff model of the corpus
+``periodic``       stretches that repeat the same words, found by convolution
+``transcripts``    cheapest repair of damaged conversations
 ``components``     connected components, shared by the operators above
 ``jobs``           one function per published query
 =================  ==========================================================
