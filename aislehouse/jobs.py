@@ -26,6 +26,7 @@ from aislehouse.schemas import (
 from aislehouse.session import new_workspace
 from aislehouse.sources import landed, tables
 from aislehouse.streaming import changes as C
+from aislehouse.streaming import compaction, mart_refresh
 from aislehouse.streaming import ingest as I
 from aislehouse.streaming import merge as M
 from aislehouse.streaming.layout import Layout
@@ -34,6 +35,7 @@ from aislehouse.streaming.layout import Layout
 MERGED_BEFORE = dt.datetime(2024, 2, 15)       # the merge has consumed files landed before this
 LINEAGE_ADDED = dt.datetime(2024, 1, 15)       # bronze gained its lineage columns here
 SNAPSHOT_AT = dt.datetime(2024, 3, 1)          # order book snapshot
+MART_BUILT_AT = dt.datetime(2024, 3, 15)       # the daily mart was built from files landed before this
 
 
 # ---- lazily composed layers --------------------------------------------------------------------
@@ -89,8 +91,9 @@ def erp_bronze_frame(spark: SparkSession, d: str, *columns: str) -> DataFrame:
     return B.erp_bronze(orders)
 
 
-def erp_silver_frame(spark: SparkSession, d: str, *columns: str) -> DataFrame:
-    return S.erp_fold(erp_bronze_frame(spark, d, *columns))
+def erp_silver_frame(spark: SparkSession, d: str) -> DataFrame:
+    """Silver orders.  All fields are read: they decide between versions of one file."""
+    return S.erp_fold(erp_bronze_frame(spark, d))
 
 
 def erp_latest_frame(spark: SparkSession, d: str, *columns: str) -> DataFrame:
@@ -224,6 +227,13 @@ def pos_change_apply(spark: SparkSession, d: str) -> DataFrame:
     return M.read_silver(spark, layout, "pos")
 
 
+def erp_change_apply(spark: SparkSession, d: str) -> DataFrame:
+    """Apply the supplied change feed to the silver order table, change by change."""
+    layout = _merged(spark, d, "erp_change_apply", "erp")
+    M.apply_changes(spark, layout, "erp", landed.order_changes(spark, d), "c000001")
+    return M.read_silver(spark, layout, "erp")
+
+
 def merge_restart_resume(spark: SparkSession, d: str) -> DataFrame:
     """Run the sales merge in waves, stopping and resuming it, with one batch replayed."""
     lines = landed.pos_lines(spark, d)
@@ -237,7 +247,7 @@ def merge_restart_resume(spark: SparkSession, d: str) -> DataFrame:
         M.run_merge(spark, "pos", layout)            # resumes from the checkpoint each time
         start = cut
     # Replay the first batch: its folder is rewritten with the same rows.
-    M.merge_batch(spark, "pos", I.read_loads(spark, layout, "pos", ["w000000"]), 0, layout)
+    M.merge_batch(spark, "pos", ["w000000"], 0, layout)
     return M.read_silver(spark, layout, "pos")
 
 
@@ -306,6 +316,34 @@ def daily_sales(spark: SparkSession, d: str) -> DataFrame:
     return _stored(spark, mart, layout.gold("daily_sales"), "report_date", "store_id")
 
 
+def _merged_in_waves(spark: SparkSession, layout: Layout, lines: DataFrame, cuts: list[dt.datetime]) -> None:
+    """Load and merge sales files in waves that landed between ``cuts``."""
+    for i, until in enumerate([*cuts, None]):
+        wave = lines if until is None else lines.where(F.col("landed_at") < until)
+        I.bulk_load(spark, wave, layout, "pos", f"b{i:06d}")
+        M.run_merge(spark, "pos", layout)
+
+
+def daily_sales_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Build the mart from the files landed so far, then refresh it after the others."""
+    layout = Layout(new_workspace(spark, "daily_sales_refresh"))
+    lines = landed.pos_lines(spark, d)
+    I.bulk_load(spark, lines.where(F.col("landed_at") < MART_BUILT_AT), layout, "pos", "b000001")
+    M.run_merge(spark, "pos", layout)
+    mart_refresh.refresh_daily_sales(spark, layout)
+    I.bulk_load(spark, lines, layout, "pos", "b000002")
+    M.run_merge(spark, "pos", layout)
+    return mart_refresh.refresh_daily_sales(spark, layout)
+
+
+def silver_sales_compaction(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the sales in several waves, compact the table, and list its files."""
+    layout = Layout(new_workspace(spark, "silver_sales_compaction"))
+    _merged_in_waves(spark, layout, landed.pos_lines(spark, d), [MERGED_BEFORE, SNAPSHOT_AT])
+    compaction.compact_sales(spark, layout)
+    return compaction.id_ranges(spark, layout)
+
+
 def _margin_job(spark: SparkSession, d: str, name: str, build) -> DataFrame:
     layout = _merged(spark, d, name, "pos", "erp")
     mart = build(M.read_silver(spark, layout, "pos"), M.read_silver(spark, layout, "erp"))
@@ -333,7 +371,7 @@ def sensor_daily(spark: SparkSession, d: str) -> DataFrame:
 
 
 def erp_unit_cost(spark: SparkSession, d: str) -> DataFrame:
-    return marts.unit_cost(erp_silver_frame(spark, d, "total_cost", "quantity_received"))
+    return marts.unit_cost(erp_silver_frame(spark, d))
 
 
 # ---- quality and audits ----------------------------------------------------------------------
@@ -365,6 +403,27 @@ def late_arrival_report(spark: SparkSession, d: str) -> DataFrame:
     return audits.late_arrival_report(pos_bronze_frame(spark, d), iot_bronze_frame(spark, d))
 
 
+def late_arrival_merge_impact(spark: SparkSession, d: str) -> DataFrame:
+    return audits.late_arrival_merge_impact(
+        pos_bronze_frame(spark, d, "store_id", "transaction_date", "total_amount"))
+
+
+def layer_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Follow each landed record of the three feeds to the layer it reached."""
+    fields = ["transaction_id", *(n for n, _ in B.POS_PARSED_FIELDS)]
+    lines = B.classify_pos(landed.keep_fields(landed.pos_lines(spark, d), POS_FIELD_NAMES, set(fields)))
+    events = iot_bronze_frame(spark, d)
+    orders_ = landed.purchase_orders(spark, d)
+    loaded, eligible = F.lit(True).alias("loaded"), F.lit(True).alias("eligible")
+    return audits.layer_reconciliation({
+        "pos": (lines.select("landed_at", "transaction_id", F.col(B.REJECT_FIELD).isNull().alias("loaded"), eligible),
+                "transaction_id"),
+        "iot": (events.select("landed_at", "event_id", loaded,
+                              F.coalesce(S.has_readings(F.col("raw_payload")), F.lit(False)).alias("eligible")), "event_id"),
+        "erp": (orders_.select("landed_at", "order_id", B.erp_overlength(orders_).isNull().alias("loaded"), eligible),
+                "order_id")})
+
+
 def sensor_unit_audit(spark: SparkSession, d: str) -> DataFrame:
     return sensors.sensor_unit_audit(iot_silver_frame(spark, d))
 
@@ -382,7 +441,7 @@ def landed_file_inventory(spark: SparkSession, d: str) -> DataFrame:
 def store_dimension(spark: SparkSession, d: str) -> DataFrame:
     return orders.store_dimension(
         pos_silver_frame(spark, d, "store_id", "store_name", "store_city", "store_region", "transaction_date"),
-        erp_silver_frame(spark, d, "store_id"))
+        erp_silver_frame(spark, d))
 
 
 # ---- sales reports ---------------------------------------------------------------------------
@@ -510,7 +569,7 @@ def stock_flow_by_sku(spark: SparkSession, d: str) -> DataFrame:
 
 
 def supplier_cost_trend(spark: SparkSession, d: str) -> DataFrame:
-    return orders.supplier_cost_trend(erp_silver_frame(spark, d, "order_date", "unit_cost", "quantity_ordered"))
+    return orders.supplier_cost_trend(erp_silver_frame(spark, d))
 
 
 def open_orders_aging(spark: SparkSession, d: str) -> DataFrame:
@@ -521,6 +580,15 @@ def order_version_history(spark: SparkSession, d: str) -> DataFrame:
     return orders.order_version_history(erp_bronze_frame(spark, d))
 
 
+def restock_gaps(spark: SparkSession, d: str) -> DataFrame:
+    return orders.restock_gaps(
+        erp_silver_frame(spark, d), pos_silver_frame(spark, d, "store_id", "product_sku", "quantity", "transaction_date"))
+
+
+def order_book_changes(spark: SparkSession, d: str) -> DataFrame:
+    return orders.order_book_changes(erp_bronze_frame(spark, d))
+
+
 # ---- models ----------------------------------------------------------------------------------
 
 def late_delivery_model(spark: SparkSession, d: str) -> DataFrame:

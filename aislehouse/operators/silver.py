@@ -16,13 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislehouse.functions.orders import load_order
+from aislehouse.functions.orders import load_order, status_rank
 from aislehouse.functions.sales import (
     clamp_non_negative, clamp_positive, line_total, payment_code, transaction_timestamp,
 )
 from aislehouse.functions.variant import json_array, json_number, json_rounded_long, json_text
 from aislehouse.schemas import (
-    ERP_UPDATABLE, POS_FIELD_NAMES, names, SILVER_ERP, BRONZE_ERP, BRONZE_POS,
+    ERP_FIELD_NAMES, ERP_UPDATABLE, POS_FIELD_NAMES, names, SILVER_ERP, BRONZE_ERP, BRONZE_POS,
 )
 
 
@@ -140,6 +140,15 @@ def erp_order(df: DataFrame) -> Column:
     return load_order(F.col("landed_at"), F.col("source_file"), F.col("order_status"), F.col("record_index"))
 
 
+def erp_apply_order() -> Column:
+    """Order in which versions act on the silver order: load order, and by value where that leaves ties.
+
+    Versions of one file with equal status progress are compared field by field,
+    NULLs first, so the result does not depend on where they stand in the file.
+    """
+    return F.struct("landed_at", "source_file", status_rank(F.col("order_status")).alias("rank"), *ERP_FIELD_NAMES)
+
+
 def stage_erp(bronze: DataFrame, now=None, keep: Sequence[str] = ()) -> DataFrame:
     """Bronze order rows unchanged, stamped with the processing time (plus any ``keep`` columns)."""
     return bronze.select(*names(BRONZE_ERP), now_or(now).alias("processing_time"), *keep)
@@ -151,26 +160,21 @@ def erp_latest_versions(bronze: DataFrame) -> DataFrame:
 
 
 def erp_fold_versions(bronze: DataFrame, now=None) -> DataFrame:
-    """One order per order id with the load order of its first and last version.
+    """One order (``SILVER_ERP_KEPT``) for each order id of some versions.
 
     Every column comes from the first version except the four delivery fields,
     which come from the last; a version that lands late still wins.  NULL ids
     are kept one row each.
     """
-    staged = stage_erp(bronze.withColumn("_at", erp_order(bronze)), now, keep=["_at"])
-    return combine_orders(staged.withColumns({"first_at": F.col("_at"), "last_at": F.col("_at")}).drop("_at"))
-
-
-def combine_orders(orders: DataFrame) -> DataFrame:
-    """Silver order rows (with ``first_at`` and ``last_at``) combined into one for each order id."""
     base = [c for c in names(BRONZE_ERP) if c != "order_id"]
-    combined = (orders.groupBy(*_group_key("order_id"))
-                .agg(F.min_by(F.struct(*base), "first_at").alias("_first"),
-                     F.max_by(F.struct(*ERP_UPDATABLE), "last_at").alias("_last"),
-                     F.max("processing_time").alias("processing_time"),
-                     F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")))
+    arrival = F.struct("landed_at", "source_file")
+    folded = (bronze.withColumn("_at", erp_apply_order()).groupBy(*_group_key("order_id"))
+              .agg(F.min_by(F.struct(*base), "_at").alias("_first"),
+                   F.max_by(F.struct(*ERP_UPDATABLE), "_at").alias("_last"),
+                   F.min(arrival).alias("first_at"), F.max(arrival).alias("last_at")))
     cols = [F.col(f"_last.{c}" if c in ERP_UPDATABLE else f"_first.{c}").alias(c) for c in base]
-    return combined.select("order_id", *cols, "processing_time", "first_at", "last_at")
+    return folded.select("order_id", *cols, now_or(now).alias("processing_time"), "first_at", "last_at",
+                         F.lit(False).alias("deleted"))
 
 
 def erp_fold(bronze: DataFrame, now=None) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislehouse.functions.orders import status_key, status_rank
-from aislehouse.operators.silver import erp_latest_versions
-from aislehouse.schemas import ERP_FIELD_NAMES
+from aislehouse.operators.silver import erp_apply_order, erp_latest_versions
+from aislehouse.schemas import ERP_FIELD_NAMES, ERP_UPDATABLE
 
 PERIOD_END = dt.date(2024, 3, 31)
 
@@ -171,3 +173,48 @@ def store_dimension(silver_pos: DataFrame, silver_erp: DataFrame) -> DataFrame:
     dims = span.join(mode, "store_key", "left").join(orders, "store_key", "full_outer")
     return dims.select("store_key", "store_name", "store_city", "store_region", "first_sale", "last_sale",
                        F.coalesce(F.col("orders"), F.lit(0)).alias("orders"))
+
+
+def restock_gaps(silver_erp: DataFrame, silver_pos: DataFrame) -> DataFrame:
+    """For each delivered order: the product's last sale in that store before the delivery and the first from it on.
+
+    An as-of join in both directions.  Sales and deliveries are first reduced to
+    the days they fall on, so the window over a product of a store sorts one row
+    for each day, however many sales and orders the product has.
+    """
+    key = store_key(F.col("store_id")).alias("store_key")
+    keys = ["store_key", "product_sku"]
+    orders = silver_erp.where("actual_delivery IS NOT NULL AND store_id IS NOT NULL AND product_sku IS NOT NULL") \
+        .select("order_id", key, "product_sku", "actual_delivery")
+    sold = silver_pos.where((F.col("quantity") > 0) & F.col("transaction_date").isNotNull()) \
+        .select(key, "product_sku", F.col("transaction_date").alias("day"), F.lit(True).alias("sold"))
+    asked = orders.select(*keys, F.col("actual_delivery").alias("day"), F.lit(False).alias("sold"))
+    days = sold.unionByName(asked).groupBy(*keys, "day").agg(
+        F.bool_or("sold").alias("sold"), F.bool_or(~F.col("sold")).alias("asked"))
+    sale_day, by_day = F.when(F.col("sold"), F.col("day")), Window.partitionBy(*keys).orderBy("day")
+    near = days.select(
+        *keys, F.col("day").alias("actual_delivery"), "asked",
+        F.max(sale_day).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("last_sale_before"),
+        F.min(sale_day).over(by_day.rowsBetween(0, Window.unboundedFollowing)).alias("next_sale")).where("asked")
+    return orders.join(near, [*keys, "actual_delivery"]).select(
+        "order_id", *keys, "actual_delivery", "last_sale_before", "next_sale",
+        F.date_diff("actual_delivery", "last_sale_before").alias("days_unsold"),
+        F.date_diff("next_sale", "actual_delivery").alias("days_to_sale"))
+
+
+def order_book_changes(bronze_erp: DataFrame) -> DataFrame:
+    """Per day, the orders whose delivery fields changed in the silver order table, with old and new values.
+
+    A version counts for the day it landed.  Each order and day is reduced to the
+    fields of its first and last version; a day's old values are those of the
+    order's day before, or of its first version on its first day.
+    """
+    applied = bronze_erp.withColumn("_at", erp_apply_order())
+    fields = F.struct(*ERP_UPDATABLE)
+    days = applied.groupBy("order_id", F.to_date("landed_at").alias("changed_on")).agg(
+        F.min_by(fields, "_at").alias("_first"), F.max_by(fields, "_at").alias("_new"))
+    before = F.lag("_new").over(Window.partitionBy("order_id").orderBy("changed_on"))
+    changed = days.withColumn("_old", F.coalesce(before, "_first"))
+    differs = [~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")) for c in ERP_UPDATABLE]
+    return changed.where(reduce(or_, differs)).select(
+        "changed_on", "order_id", *[F.col(f"_{age}.{c}").alias(f"{age}_{c}") for c in ERP_UPDATABLE for age in ("old", "new")])

@@ -143,20 +143,28 @@ erp_bronze AS (
       WHEN 'delayed' THEN 3 ELSE 0 END AS status_rank
   FROM erp_checked WHERE over_column IS NULL
 ),
-erp_positions AS (
-  SELECT *,
-    row_number() OVER (PARTITION BY order_id ORDER BY landed_at, source_file, status_rank, rec) AS first_pos,
-    row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, source_file DESC, status_rank DESC, rec DESC) AS last_pos
-  FROM erp_bronze
-),
 erp_latest AS (
-  SELECT * FROM erp_positions WHERE last_pos = 1
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY order_id ORDER BY landed_at DESC, source_file DESC, status_rank DESC, rec DESC) AS rn
+    FROM erp_bronze) WHERE rn = 1
+),
+erp_applied AS (
+  SELECT *, count(*) OVER (PARTITION BY order_id) AS n_versions, row_number() OVER (
+      PARTITION BY order_id ORDER BY landed_at, source_file, status_rank,
+      order_date NULLS FIRST, store_id NULLS FIRST, store_city NULLS FIRST, supplier_id NULLS FIRST,
+      supplier_name NULLS FIRST, supplier_city NULLS FIRST, product_sku NULLS FIRST, category NULLS FIRST,
+      quantity_ordered NULLS FIRST, quantity_received NULLS FIRST, unit_cost NULLS FIRST,
+      total_cost NULLS FIRST, order_status NULLS FIRST, expected_delivery NULLS FIRST,
+      actual_delivery NULLS FIRST, warehouse_id NULLS FIRST, lead_time_days NULLS FIRST,
+      is_late NULLS FIRST) AS version_no
+  FROM erp_bronze
 ),
 erp_silver AS (
   SELECT f.order_id, f.order_date, f.store_id, f.store_city, f.supplier_id, f.supplier_name, f.supplier_city,
     f.product_sku, f.category, f.quantity_ordered, l.quantity_received, f.unit_cost, f.total_cost,
     l.order_status, f.expected_delivery, l.actual_delivery, f.warehouse_id, f.lead_time_days, l.is_late,
     f.source_file
-  FROM (SELECT * FROM erp_positions WHERE first_pos = 1) f
-  JOIN erp_latest l ON f.order_id = l.order_id
+  FROM erp_applied f JOIN erp_applied l ON f.order_id = l.order_id
+  WHERE f.version_no = 1 AND l.version_no = l.n_versions
 )

@@ -1,4 +1,4 @@
-"""The three feeds and the change feed as landed-record tables.
+"""The three feeds and the change feeds as landed-record tables.
 
 A landed-record table holds one row per record of a landed file, with the
 file's path (``landing_file``) and landing time (``landed_at``).  The file
@@ -15,6 +15,7 @@ POS_LINES = "pos_lines"
 SENSOR_EVENTS = "sensor_events"
 PURCHASE_ORDERS = "purchase_orders"
 POS_CHANGES = "pos_changes"
+ORDER_CHANGES = "order_changes"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +57,8 @@ def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pos_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A change feed for silver sales: ``change_seq``, 19 typed fields, lineage, action, flag."""
     return read_table(spark, tables_dir, POS_CHANGES)
+
+
+def order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A change feed for silver orders: ``change_seq``, 19 typed fields, lineage, action, flag."""
+    return read_table(spark, tables_dir, ORDER_CHANGES)

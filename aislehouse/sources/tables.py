@@ -8,7 +8,7 @@ retry write to a folder named after their batch (see
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,14 @@ from pyspark.sql import types as T
 from aislehouse.session import new_workspace
 
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table (its ``_SUCCESS`` marker or any file)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    """True when there is a file or folder at ``path``."""
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -80,6 +83,33 @@ def truncate(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+def unfinished_step(spark: SparkSession, state: str) -> str | None:
+    """The step of :func:`rewrite` that was cut short after its result was stored, if there is one."""
+    if not exists(spark, f"{state}_result/_SUCCESS"):
+        return None
+    return next((s for s in folders(spark, f"{state}_result", "step=") if not has_files(spark, f"{state}_done/step={s}")), None)
+
+
+def rewrite(spark: SparkSession, state: str, step: str, schema: T.StructType, compute: Callable[[], DataFrame],
+            put: Callable[[DataFrame], None]) -> None:
+    """Replace a table, or parts of it, by what ``compute`` makes of its present content.
+
+    Spark cannot overwrite what it is reading, so the result is stored first, in
+    the folder ``<state>_result``, and ``put`` then writes it to the table.  A step
+    cut short carries on from the stored result, so nothing is lost half way; a
+    finished one leaves a record in ``<state>_done``, so repeating it does nothing.
+    """
+    done, result = f"{state}_done/step={step}", f"{state}_result"
+    if has_files(spark, done):
+        return
+    if unfinished_step(spark, state) != step:
+        compute().withColumn("step", F.lit(step)).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy("step").parquet(result)
+    if exists(spark, f"{result}/step={step}"):
+        put(spark.read.schema(schema).parquet(f"{result}/step={step}"))
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(done)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns in order with its types; absent columns become typed NULLs."""
     have = set(df.columns)
@@ -96,148 +126,3 @@ def read_widened(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     schema (and schema merging) returns NULL for the new columns in older files.
     """
     return spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
-
-
-# ---- versioned tables ----------------------------------------------------------------------
-#
-# A table that is rewritten whole by a repeating job (live aggregates, a
-# silver table after a change feed) is kept as numbered snapshot folders ``<path>/v=<n>``.  Job
-# ``n`` reads the newest complete snapshot below ``n`` and writes ``v=<n>``, so
-# re-running ``n`` after a failure rewrites the same folder and never reads
-# its own output.  A snapshot is complete once its ``_COMMITTED`` marker exists;
-# the marker is written after the data, so a version cut short by a failure
-# is never read, and the retry replaces it.
-
-COMMITTED_MARKER = "_COMMITTED"
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
-def newest_versions(spark: SparkSession, path: str, below: int | None = None) -> Iterator[int]:
-    """Numbers of the complete snapshots under ``path`` (below ``below``), newest first.
-
-    A snapshot's marker is looked up when its turn comes, so a caller that
-    stops early never asks for the older ones.
-    """
-    fs, _ = _fs(spark, path)
-    for v in sorted((int(name) for name in folders(spark, path, "v=")), reverse=True):
-        if (below is None or v < below) and fs.exists(_fs(spark, f"{path}/v={v}/{COMMITTED_MARKER}")[1]):
-            yield v
-
-
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete snapshots under ``path``, ascending."""
-    return sorted(newest_versions(spark, path))
-
-
-def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    return next(newest_versions(spark, path, below), None)
-
-
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    """The newest complete snapshot (below ``below``), or an empty frame with ``schema``."""
-    v = latest_version(spark, path, below)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={v}")
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write snapshot ``version`` whole, then mark it complete."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/v={version}")
-    _touch(df.sparkSession, f"{path}/v={version}/{COMMITTED_MARKER}")
-
-
-# ---- bucketed versioned tables -------------------------------------------------------------
-#
-# A keyed table updated in place by frequent small batches is split into hash
-# buckets of its key.  Batch ``n`` writes ``<path>/v=<n>/bucket=<b>`` for the
-# buckets its keys fall in, each holding that bucket's full new content; a
-# bucket's current content is its newest complete version.  Every few batches
-# a full version (all buckets, marked ``_FULL``) is written, so a reader never
-# looks further back than the newest full version.  Every version names its
-# bucket count in a marker; the count only changes with a full version.
-
-FULL_MARKER = "_FULL"
-COUNT_MARKER = "_BUCKETS-"
-
-
-def bucket_of(key, buckets: int):
-    """Hash bucket of a key column (stable across runs and engines' partitioning)."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _is_full(spark: SparkSession, path: str, version: int) -> bool:
-    fs, hpath = _fs(spark, f"{path}/v={version}/{FULL_MARKER}")
-    return bool(fs.exists(hpath))
-
-
-def bucket_sources(spark: SparkSession, path: str, below: int | None = None) -> dict[int, int]:
-    """For each bucket, the newest complete version below ``below`` that holds it."""
-    owner: dict[int, int] = {}
-    for v in newest_versions(spark, path, below):
-        for bucket in folders(spark, f"{path}/v={v}", "bucket="):
-            owner.setdefault(int(bucket), v)
-        if _is_full(spark, path, v):
-            break
-    return owner
-
-
-def bucket_count(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    """The bucket count of the newest complete version, or None for a new table."""
-    v = latest_version(spark, path, below)
-    if v is None:
-        return None
-    fs, pattern = _fs(spark, f"{path}/v={v}/{COUNT_MARKER}*")
-    return int(fs.globStatus(pattern)[0].getPath().getName()[len(COUNT_MARKER):])
-
-
-def bucketed_bytes(spark: SparkSession, path: str, below: int | None = None) -> int:
-    """Stored size of a bucketed table's current content."""
-    total = 0
-    for bucket, v in bucket_sources(spark, path, below).items():
-        fs, hpath = _fs(spark, f"{path}/v={v}/bucket={bucket}")
-        total += fs.getContentSummary(hpath).getLength()
-    return total
-
-
-def read_buckets(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None,
-                 only: list[int] | None = None) -> DataFrame:
-    """Current rows of a bucketed table (with ``bucket``), optionally only some buckets.
-
-    Only the folders of the wanted buckets' current versions are read, so a
-    batch touching a few buckets reads a few folders.
-    """
-    owner = bucket_sources(spark, path, below)
-    stored = T.StructType(list(schema.fields)).add("bucket", T.IntegerType(), True)
-    by_version: dict[int, list[int]] = {}
-    for b in sorted(owner):
-        if only is None or b in only:
-            by_version.setdefault(owner[b], []).append(b)
-    if not by_version:
-        return spark.createDataFrame([], stored)
-    parts = [spark.read.schema(stored).option("basePath", f"{path}/v={v}")
-             .parquet(*[f"{path}/v={v}/bucket={b}" for b in bs]) for v, bs in sorted(by_version.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def write_buckets(spark: SparkSession, df: DataFrame, path: str, version: int, full: bool, buckets: int) -> None:
-    """Write version ``version`` of the buckets present in ``df`` (column ``bucket``), then mark it."""
-    # Rebalancing gathers a bucket's rows in few files, and splits a large bucket over several tasks.
-    df.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("bucket").parquet(f"{path}/v={version}")
-    _touch(spark, f"{path}/v={version}/{COUNT_MARKER}{buckets}")
-    if full:
-        _touch(spark, f"{path}/v={version}/{FULL_MARKER}")
-    _touch(spark, f"{path}/v={version}/{COMMITTED_MARKER}")

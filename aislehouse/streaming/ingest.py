@@ -176,17 +176,21 @@ FEED_FOLDERS = {"pos": "pos", "iot": "iot", "erp": "parquet"}
 
 
 def landed_stream(spark: SparkSession, feed: str, landing_root: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, archive: str | None = None) -> DataFrame:
     """Newly landed files of a feed as a stream, oldest files first.
 
     Sales and order files give landed records; sensor files give one row per
     whole file.  Files are read from the feed's folder under ``landing_root``
-    and named by their path relative to ``landing_root``.
+    and named by their path relative to ``landing_root``.  With ``archive``, Spark
+    moves the files of each batch into that folder once the next batch is planned,
+    so finding new files takes no longer as old ones add up.
     """
     reader = {"pos": files.csv_reader, "iot": files.json_reader, "erp": files.parquet_reader}[feed](spark, True)
     reader = reader.option("latestFirst", "false").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     raw = reader.load(f"{landing_root.rstrip('/')}/{FEED_FOLDERS[feed]}")
     records = files.lineage(raw, landing_root, row_index=(feed == "erp"))
     # Sensor files stay whole here: the loader splits them into events and unreadable files.
@@ -195,14 +199,16 @@ def landed_stream(spark: SparkSession, feed: str, landing_root: str,
 
 def start_ingest(spark: SparkSession, feed: str, landing_root: str, layout: Layout,
                  checkpoint: str | None = None, trigger: dict | None = None, now=None,
-                 max_files_per_trigger: int | None = None, name: str | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, name: str | None = None,
+                 archive: str | None = None) -> StreamingQuery:
     """Start the file stream that ingests one feed into bronze.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "2 minutes"}`` for a continuously running job or
     ``{"availableNow": True}`` to catch up with every landed file and stop.
+    ``archive`` is a folder outside ``landing_root`` for files that are in bronze.
     """
-    records = landed_stream(spark, feed, landing_root, max_files_per_trigger)
+    records = landed_stream(spark, feed, landing_root, max_files_per_trigger, archive)
     loader = load_iot_documents if feed == "iot" else LOADERS[feed]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -11,13 +11,14 @@ class Layout:
 
     Bronze and quarantine tables, their file logs and their commit records are
     partitioned by ``load`` (one folder per load or stream batch); silver sales
-    and sensor tables, and the keys whose older rows they replace, by ``batch``
-    (one folder per merge batch); the silver order table is kept in hash buckets
-    with per-batch versions, and live aggregates are versioned snapshots (see
-    :mod:`aislehouse.sources.tables`).
+    and sensor tables, the keys whose older rows they replace, and live
+    aggregates by ``batch`` (one folder per merge batch); the silver order table
+    by hash buckets of the order id.  ``order_buckets`` holds for the life of that
+    table: choose it so that a bucket stays under about 256 MB.
     """
 
     root: str
+    order_buckets: int = 64
 
     def bronze(self, feed: str) -> str:
         return f"{self.root}/bronze/{feed}"
@@ -40,5 +41,8 @@ class Layout:
     def gold(self, mart: str) -> str:
         return f"{self.root}/gold/{mart}"
 
+    def state(self, name: str) -> str:
+        return f"{self.root}/state/{name}"
+
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"

@@ -1,13 +1,11 @@
 """Aggregates kept current while a merge streams rows into silver.
 
-A live aggregate stores mergeable partial results (sums and counts) per
-group as a versioned snapshot.  The merge's ``foreachBatch`` calls
-:func:`update` with the rows it just added: the new snapshot is the
-previous one plus the batch's partials, less those of the rows they replaced,
-re-aggregated by group.  There is no
-watermark, so a late row updates its own old day; the state is one row per
-group (stores x days), not per input row.  A replayed batch reads the
-snapshot below its own id and rewrites the same version.
+A live aggregate keeps mergeable partial results (sums and counts) of each
+merge batch, one row per group.  The merge's ``foreachBatch`` calls
+:meth:`LiveAggregate.update` with the rows it just added, and with those they
+replaced, which count negative.  Readers add the batches up.  There is no
+watermark, so a late row counts for its own old day.  A replayed batch writes its
+own partial results again.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislehouse.schemas import MART_SENSORS
-from aislehouse.sources import tables
-
 
 # Rows in a group; a group without any is dropped.
 ROWS = "_rows"
@@ -33,33 +29,36 @@ class LiveAggregate:
         self.path, self.keys, self.partials, self.finish = path, keys, partials, finish
 
     def update(self, spark: SparkSession, rows: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
-        fresh = self._partials_of(rows)
-        key_names, sums = fresh.columns[:len(self.keys)], fresh.columns[len(self.keys):]
-        merged = tables.read_latest(spark, self.path, fresh.schema, below=batch_id).unionByName(fresh)
+        partial = self._partials_of(rows)
         if replaced is not None:
-            less = [(-F.col(c)).alias(c) for c in sums]
-            merged = merged.unionByName(self._partials_of(replaced).select(*key_names, *less))
-        merged = merged.groupBy(*key_names).agg(*[F.sum(c).alias(c) for c in sums]).where(F.col(ROWS) > 0)
-        tables.write_version(merged, self.path, batch_id)
+            names = partial.columns[:len(self.keys)]
+            less = [(-F.col(c)).alias(c) for c in partial.columns[len(self.keys):]]
+            partial = partial.unionByName(self._partials_of(replaced).select(*names, *less))
+        partial.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def _partials_of(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.partials(), F.count(F.lit(1)).alias(ROWS))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        v = tables.latest_version(spark, self.path)
-        if v is None:
-            raise FileNotFoundError(self.path)
-        return self.finish(spark.read.parquet(f"{self.path}/v={v}"))
+        partial = spark.read.parquet(self.path).drop("batch")
+        names, sums = partial.columns[:len(self.keys)], partial.columns[len(self.keys):]
+        return self.finish(partial.groupBy(*names).agg(*[F.sum(c).alias(c) for c in sums]).where(F.col(ROWS) > 0))
+
+
+def _total(value: Column, name: str) -> list[Column]:
+    """Partial columns of a sum that is NULL where no row has a value."""
+    return [F.sum(value).alias(name), F.count(value).alias(f"{name}_n")]
 
 
 def sales_running_totals(path: str) -> LiveAggregate:
     """Per store and day: revenue, units and transactions of silver sales."""
     def partials():
-        return [F.sum("total_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
+        return [*_total(F.col("total_amount"), "revenue"), F.sum("quantity").alias("units"),
                 F.count("transaction_id").alias("transactions")]
 
     def finish(df: DataFrame) -> DataFrame:
-        return df.select("store_id", "transaction_date", "revenue", F.col("units").cast("bigint").alias("units"),
+        return df.select("store_id", "transaction_date", F.when(F.col("revenue_n") > 0, F.col("revenue")).alias("revenue"),
+                         F.col("units").cast("bigint").alias("units"),
                          F.col("transactions").cast("bigint").alias("transactions"))
 
     return LiveAggregate(path, [F.col("store_id"), F.col("transaction_date")], partials, finish)
@@ -68,15 +67,11 @@ def sales_running_totals(path: str) -> LiveAggregate:
 def sensor_daily_live(path: str) -> LiveAggregate:
     """Daily store sensor means, kept as per-sensor sums and counts."""
     def partials():
-        out = []
-        for sensor, alias in MART_SENSORS:
-            v = F.when(F.col("sensor") == sensor, F.col("sensor_value"))
-            out += [F.sum(v).alias(f"{alias}_sum"), F.count(v).alias(f"{alias}_n")]
-        return out
+        return [c for sensor, alias in MART_SENSORS
+                for c in _total(F.when(F.col("sensor") == sensor, F.col("sensor_value")), alias)]
 
     def finish(df: DataFrame) -> DataFrame:
-        means = [F.try_divide(F.col(f"{a}_sum"), F.nullif(F.col(f"{a}_n"), F.lit(0))).alias(a)
-                 for _, a in MART_SENSORS]
+        means = [F.try_divide(F.col(a), F.nullif(F.col(f"{a}_n"), F.lit(0))).alias(a) for _, a in MART_SENSORS]
         return df.select("event_date", "store_id", "store_name", *means) \
             .orderBy(F.asc_nulls_last("event_date"), F.asc_nulls_last("store_id"))
 

@@ -8,10 +8,9 @@ loads is merged in ``foreachBatch``:
   table.  Where such a row comes from an earlier version than the row silver
   holds, the key is also written to the table of replaced keys, and readers
   leave out rows with that key from older batches.  A batch is matched against
-  older batches only, so replaying it writes the same rows again;
-* purchase orders are combined in place: each batch rewrites only the hash
-  buckets of ``order_id`` it touches, as version ``v=<id>`` read from the
-  newest complete versions below it (see ``tables.read_buckets``).
+  older batches only, so one cut short writes the same rows when it runs again;
+* purchase orders are updated in place: each batch rewrites only the hash
+  buckets of ``order_id`` it touches (see :mod:`aislehouse.streaming.order_table`).
 
 Stopping the query at any point and starting it again on the same
 checkpoint resumes with the first uncommitted batch.  Change feeds and merges
@@ -28,16 +27,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aislehouse.operators.merge import (
-    SILVER_ERP_KEPT, SILVER_IOT_KEPT, SILVER_POS_KEPT, iot_change_effects, merge_erp_batch, merge_iot_batch,
-    merge_pos_batch, pos_change_effects,
+    SILVER_IOT_KEPT, SILVER_POS_KEPT, iot_change_effects, merge_iot_batch, merge_pos_batch, pos_change_effects,
 )
-from aislehouse.schemas import SILVER_ERP, SILVER_IOT, SILVER_POS, names, struct
+from aislehouse.schemas import SILVER_IOT, SILVER_POS, names, struct
 from aislehouse.sources import tables
 from aislehouse.streaming.ingest import ANY_AGE, COMMITS, LOAD, read_bronze, read_loads
 from aislehouse.streaming.layout import Layout
+from aislehouse.streaming.order_table import change_orders, merge_orders, read_orders
 
 BATCH = "batch"
-PUBLISHED = {"pos": SILVER_POS, "iot": SILVER_IOT, "erp": SILVER_ERP}
+PUBLISHED = {"pos": SILVER_POS, "iot": SILVER_IOT}
 SILVER_STORED = {
     "pos": T.StructType(list(SILVER_POS_KEPT.fields)).add(BATCH, T.StringType(), True),
     "iot": T.StructType(list(SILVER_IOT_KEPT.fields)).add(BATCH, T.StringType(), True),
@@ -48,11 +47,6 @@ CHANGES = {"pos": pos_change_effects, "iot": iot_change_effects}
 TWO_MINUTES = {"processingTime": "2 minutes"}
 # Loads merged in one batch, at most; the rest wait for the next one.
 LOADS_PER_BATCH = 100
-# Least number of hash buckets of the silver order table, the stored size of a bucket above which the
-# next full version has more of them, and how often a merge writes a full version.
-ERP_BUCKETS = 64
-BUCKET_BYTES = 256 << 20
-FULL_EVERY = 50
 
 # Called inside the batch with the rows it added to silver, the rows those replaced (None if there are
 # none) and the batch id.
@@ -64,7 +58,7 @@ def _batch_folder(batch_id: int) -> str:
 
 
 def consumed_path(layout: Layout, feed: str) -> str:
-    return f"{layout.root}/state/merge_{feed}_consumed"
+    return layout.state(f"merge_{feed}_consumed")
 
 
 def consumed_loads(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
@@ -73,38 +67,9 @@ def consumed_loads(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
     return tables.read(spark, consumed_path(layout, feed), schema).select(LOAD).distinct()
 
 
-# ---- purchase orders -------------------------------------------------------------------------
-
-def merge_erp_buckets(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, now=None,
-                      buckets: int | None = None, full_every: int = FULL_EVERY) -> None:
-    """Merge a batch of order versions into the bucketed silver order table.
-
-    Only the hash buckets of ``order_id`` that the batch touches are read,
-    merged and written as version ``batch_id``; every ``full_every`` batches
-    all buckets are rewritten, which bounds how far back readers look.  The
-    table keeps its bucket count until a full version: that one takes
-    ``buckets``, or as many as the stored size asks for.  Asking for another
-    ``buckets`` makes a full version at once.  The touched bucket ids are
-    collected to Spark's driver: at most one int for each bucket.
-    """
-    stored = tables.bucket_count(spark, path, below=batch_id)
-    full = stored is None or batch_id % full_every == 0 or buckets not in (None, stored)
-    if full:
-        sized = -(-tables.bucketed_bytes(spark, path, below=batch_id) // BUCKET_BYTES)
-        count = buckets or max(stored or ERP_BUCKETS, sized)
-    else:
-        count = stored
-    touched = None if full else [
-        r[0] for r in batch.select(tables.bucket_of(F.col("order_id"), count)).distinct().collect()]
-    target = tables.read_buckets(spark, path, SILVER_ERP_KEPT, below=batch_id, only=touched).drop("bucket")
-    merged = merge_erp_batch(batch, target, now)
-    tables.write_buckets(spark, merged.withColumn("bucket", tables.bucket_of(F.col("order_id"), count)),
-                         path, batch_id, full, count)
-
-
 # ---- sales and sensor events -----------------------------------------------------------------
 
-def _current(spark: SparkSession, layout: Layout, feed: str, before: str | None = None) -> DataFrame:
+def current_rows(spark: SparkSession, layout: Layout, feed: str, before: str | None = None) -> DataFrame:
     """Stored silver rows in force (those before the batch folder ``before``)."""
     key, schema = KEYS[feed], SILVER_STORED[feed]
     rows = tables.read(spark, layout.silver(feed), schema)
@@ -121,37 +86,53 @@ def _current(spark: SparkSession, layout: Layout, feed: str, before: str | None
 
 def read_silver(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
     """The current silver rows of a feed, in the published columns."""
-    rows = tables.read_buckets(spark, layout.silver("erp"), SILVER_ERP) if feed == "erp" \
-        else _current(spark, layout, feed)
-    return rows.select(*names(PUBLISHED[feed]))
+    if feed == "erp":
+        return read_orders(spark, layout)
+    return current_rows(spark, layout, feed).select(*names(PUBLISHED[feed]))
+
+
+def _in_key_range(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Rows of ``target`` between the least and the greatest key of ``batch``.
+
+    The range reaches the Parquet scan, which skips files and row groups outside it.
+    Ids grow with time, so a batch of recent sales leaves out most of a table whose
+    files have separate id ranges (see :mod:`aislehouse.streaming.compaction`).
+    """
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return target.where(F.col(key).between(least, greatest))
 
 
 def _write_replaced(keys: DataFrame, layout: Layout, feed: str, folder: str) -> None:
     keys.select(KEYS[feed]).distinct().write.mode("overwrite").parquet(f"{layout.replaced(feed)}/{BATCH}={folder}")
 
 
-def merge_batch(spark: SparkSession, feed: str, batch: DataFrame, batch_id: int, layout: Layout,
+def merge_batch(spark: SparkSession, feed: str, loads: list[str], batch_id: int, layout: Layout,
                 now=None, on_change: OnChange | None = None) -> None:
-    """Merge one batch of stored bronze rows of ``feed`` into its silver table (idempotent)."""
+    """Merge one batch of committed loads of ``feed`` into its silver table, once."""
     folder = _batch_folder(batch_id)
+    consumed = f"{consumed_path(layout, feed)}/{BATCH}={folder}"
+    if tables.has_files(spark, consumed):
+        return
+    batch = read_loads(spark, layout, feed, loads)
     if feed == "erp":
-        merge_erp_buckets(spark, batch, batch_id, layout.silver("erp"), now)
+        merge_orders(spark, layout, batch, folder, now)
     else:
-        target = _current(spark, layout, feed, before=folder)
+        older = any(name < folder for name in tables.folders(spark, layout.silver(feed), f"{BATCH}="))
+        target = _in_key_range(current_rows(spark, layout, feed, before=folder), batch, KEYS[feed]) if older else None
         out = f"{layout.silver(feed)}/{BATCH}={folder}"
         MERGES[feed](batch, target, now).write.mode("overwrite").parquet(out)
         added = spark.read.schema(SILVER_STORED[feed]).parquet(out)
-        replacing = added.where("replaces")
-        removed = None
-        if not replacing.isEmpty():
+        replacing, removed = added.where("replaces"), None
+        if older and not replacing.isEmpty():
             _write_replaced(replacing, layout, feed, folder)
             removed = target.join(replacing.select(KEYS[feed]).distinct(), KEYS[feed], "left_semi")
         if on_change is not None:
             on_change(added, removed, batch_id)
-    batch.select(LOAD).distinct().write.mode("overwrite").parquet(f"{consumed_path(layout, feed)}/{BATCH}={folder}")
+    spark.createDataFrame([(i,) for i in loads], struct((LOAD, T.StringType()))).coalesce(1) \
+        .write.mode("overwrite").parquet(consumed)
 
 
-def _next_folder(spark: SparkSession, layout: Layout, feed: str, change_id: str) -> str:
+def next_folder(spark: SparkSession, layout: Layout, feed: str, change_id: str) -> str:
     """A batch folder in order after every merge and change so far, and before the next merge."""
     places = (layout.silver(feed), layout.replaced(feed), consumed_path(layout, feed))
     newest = max((name for p in places for name in tables.folders(spark, p, f"{BATCH}=")), default="m")
@@ -161,17 +142,20 @@ def _next_folder(spark: SparkSession, layout: Layout, feed: str, change_id: str)
 
 def apply_changes(spark: SparkSession, layout: Layout, feed: str, changes: DataFrame, change_id: str,
                   now=None) -> None:
-    """Apply a change feed of sales or sensor events to the silver table.
+    """Apply a change feed to the silver table of ``feed``.
 
     Readers, marts and later merges see the result.  Applying a change again
     under the same ``change_id`` does nothing; one cut short is written anew.
     """
+    if feed == "erp":
+        change_orders(spark, layout, changes, f"change-{change_id}", now)
+        return
     taken = tables.folders(spark, layout.silver(feed), f"{BATCH}=")
     folder = next((name for name in taken if name.endswith(f"-{change_id}")), None) \
-        or _next_folder(spark, layout, feed, change_id)
+        or next_folder(spark, layout, feed, change_id)
     if tables.has_files(spark, f"{layout.replaced(feed)}/{BATCH}={folder}"):
         return
-    removed, added = CHANGES[feed](_current(spark, layout, feed, before=folder), changes, now)
+    removed, added = CHANGES[feed](current_rows(spark, layout, feed, before=folder), changes, now)
     kept = T.StructType(SILVER_STORED[feed].fields[:-1])
     tables.conform(added, kept).write.mode("overwrite").parquet(f"{layout.silver(feed)}/{BATCH}={folder}")
     _write_replaced(removed, layout, feed, folder)
@@ -179,11 +163,10 @@ def apply_changes(spark: SparkSession, layout: Layout, feed: str, changes: DataF
 
 def reload_silver(spark: SparkSession, layout: Layout, feed: str, now=None) -> None:
     """Empty the silver table of sales or sensor events, keeping its schema, and refill it from all of bronze."""
-    folder = _next_folder(spark, layout, feed, "reload")
+    folder = next_folder(spark, layout, feed, "reload")
     tables.truncate(spark, layout.silver(feed), SILVER_STORED[feed])
     bronze = read_bronze(spark, layout, feed)
-    rows = MERGES[feed](bronze, spark.createDataFrame([], SILVER_STORED[feed]), now)
-    rows.write.mode("overwrite").parquet(f"{layout.silver(feed)}/{BATCH}={folder}")
+    MERGES[feed](bronze, None, now).write.mode("overwrite").parquet(f"{layout.silver(feed)}/{BATCH}={folder}")
 
 
 # ---- streams -----------------------------------------------------------------------------------
@@ -207,7 +190,7 @@ def start_merge(spark: SparkSession, feed: str, layout: Layout, checkpoint: str
     def each_batch(commits: DataFrame, batch_id: int) -> None:
         loads = loads_in(commits)
         if loads:
-            merge_batch(spark, feed, read_loads(spark, layout, feed, loads), batch_id, layout, now, on_change)
+            merge_batch(spark, feed, loads, batch_id, layout, now, on_change)
 
     writer = commit_stream(spark, layout, feed, loads_per_batch).writeStream.foreachBatch(each_batch) \
         .option("checkpointLocation", checkpoint or layout.checkpoint(f"merge_{feed}"))

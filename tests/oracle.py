@@ -10,7 +10,7 @@ import pandas as pd
 
 from aislehouse.plans.sql import reference_sql
 
-TABLES = ("pos_lines", "sensor_events", "purchase_orders", "pos_changes")
+TABLES = ("pos_lines", "sensor_events", "purchase_orders", "pos_changes", "order_changes")
 
 
 def run_reference(tables_dir: str, name: str) -> pd.DataFrame:

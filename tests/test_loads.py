@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from aislehouse.operators import silver as S
 from aislehouse.plans import marts
-from aislehouse.schemas import names
-from aislehouse.sources import landed, tables
+from aislehouse.sources import landed
 from aislehouse.streaming import changes as C
 from aislehouse.streaming import ingest as I
 from aislehouse.streaming import merge as M
@@ -32,9 +31,9 @@ def test_loads_in_any_order_and_retried_give_one_silver(spark, data_root, scratc
     for i in (2, 0, 1):
         I.LOADERS[feed](records.where(part == i), layout, f"b{i}")
         M.run_merge(spark, feed, layout)
-    merged = rows_of(M.read_silver(spark, layout, feed))
-    bronze = I.read_bronze(spark, layout, feed)
-    assert merged == rows_of(WHOLE[feed](bronze).select(*names(M.PUBLISHED[feed])))
+    silver, bronze = M.read_silver(spark, layout, feed), I.read_bronze(spark, layout, feed)
+    merged = rows_of(silver)
+    assert merged == rows_of(WHOLE[feed](bronze).select(*silver.columns))
 
     sink, checkpoint = f"{scratch}/changes", f"{scratch}/checkpoint"
     C.start_change_feed(spark, layout, sink, checkpoint, feed=feed).awaitTermination()
@@ -74,17 +73,3 @@ def test_applied_changes_reach_marts_and_later_merges(spark, data_root, scratch)
     after = M.read_silver(spark, layout, "pos")
     assert rows_of(after.join(from_feed, "source_file", "left_semi")) == kept
     assert after.where("transaction_id is not null").groupBy("transaction_id").count().where("count > 1").isEmpty()
-
-
-def test_resizing_the_order_table_keeps_one_row_per_order(spark, scratch):
-    import datetime as dt
-    from tests.test_merge import erp_versions
-    day = dt.datetime(2024, 1, 6)
-    first = [(f"O{i}", "pending", None, 10.0, day, "p/1") for i in range(40)]
-    path = f"{scratch}/orders"
-    M.merge_erp_buckets(spark, erp_versions(spark, first), 0, path, buckets=4)
-    M.merge_erp_buckets(spark, erp_versions(spark, first[:3]), 1, path, buckets=8)
-    M.merge_erp_buckets(spark, erp_versions(spark, first[3:6]), 2, path)
-    orders = tables.read_buckets(spark, path, M.SILVER_ERP)
-    assert orders.count() == orders.select("order_id").distinct().count() == 40
-    assert tables.bucket_count(spark, path) == 8 and set(tables.bucket_sources(spark, path).values()) == {1, 2}

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from aislehouse.operators import bronze as B
 from aislehouse.operators import silver as S
 from aislehouse.operators.merge import (
-    SILVER_POS_KEPT, apply_erp_changes, apply_pos_changes, merge_erp_batch, merge_pos_batch,
+    SILVER_ERP_KEPT, SILVER_POS_KEPT, apply_pos_changes, merge_erp_batch, merge_pos_batch,
 )
 from aislehouse.plans import marts
 from aislehouse.schemas import ERP_RAW, POS_FIELDS, SILVER_ERP, SILVER_POS, names
@@ -82,7 +82,7 @@ def test_erp_fold_and_gross_margin(spark):
     batch1 = erp_versions(spark, [("O1", "delivered", 10, 100.0, d1, "p/1.parquet"),
                                   ("O2", "pending", None, 400.0, d1, "p/1.parquet")])
     batch2 = erp_versions(spark, [("O2", "delivered", 20, 999.0, d2, "p/2.parquet")])
-    empty = spark.createDataFrame([], SILVER_ERP)
+    empty = spark.createDataFrame([], SILVER_ERP_KEPT)
     silver1 = merge_erp_batch(batch1, empty, NOW)
     silver2 = merge_erp_batch(batch2, silver1, NOW)
     o2 = [r for r in silver2.collect() if r.order_id == "O2"][0]
@@ -109,7 +109,7 @@ def test_erp_update_overwrites_with_nulls(spark):
     d1, d2 = dt.datetime(2024, 1, 6), dt.datetime(2024, 1, 7)
     b1 = erp_versions(spark, [("O1", "delivered", 10, 100.0, d1, "p/1.parquet")])
     b2 = erp_versions(spark, [("O1", "delayed", None, 100.0, d2, "p/2.parquet")])
-    out = merge_erp_batch(b2, merge_erp_batch(b1, spark.createDataFrame([], SILVER_ERP), NOW), NOW).collect()
+    out = merge_erp_batch(b2, merge_erp_batch(b1, spark.createDataFrame([], SILVER_ERP_KEPT), NOW), NOW).collect()
     assert [(r.order_status, r.quantity_received) for r in out] == [("delayed", None)]
 
 
@@ -156,31 +156,6 @@ def test_batch_cut_does_not_change_silver(spark, order, size):
     assert sorted(r.quantity for r in whole.where("transaction_id is not null").collect()) == [1, 2, 3]
 
 
-def test_order_change_clauses(spark):
-    # Made-up orders and changes.
-    d = dt.datetime(2024, 1, 6)
-    target = S.erp_fold(erp_versions(spark, [(f"K{i}", "pending", 1, 10.0, d, "p/1") for i in range(1, 7)]), NOW)
-    cases = [("N1", "pending", "INSERT", False),      # absent: inserted
-             ("K1", "shipped", "INSERT", False),      # present: delivery fields only
-             ("K2", "delivered", "INSERT", True),     # present, update: delivery fields only
-             ("K3", "pending", "DELETE", False),      # present, delete: removed
-             ("K4", "pending", "DELETE", True),       # old image of an update: nothing
-             ("N2", "pending", "INSERT", True), ("N3", "pending", "DELETE", False), ("N4", "pending", "DELETE", True),
-             (None, "pending", "INSERT", False), (None, "pending", "INSERT", False),
-             ("K5", "delayed", "INSERT", True), ("K5", "pending", "DELETE", True)]     # the old image comes last
-    flags = spark.createDataFrame([(i, a, u) for i, (_, _, a, u) in enumerate(cases)],
-                                  "record_index bigint, _action string, _is_update boolean")
-    changes = erp_versions(spark, [(k, status, None, 99.0, d, "p/2") for k, status, _, _ in cases]) \
-        .join(flags, "record_index").withColumn("change_seq", F.col("record_index"))
-    out = apply_erp_changes(target, changes, NOW).collect()
-    assert sorted((r.order_id or "", r.order_status, r.quantity_received, r.total_cost) for r in out
-                  if r.order_id not in ("K4", "K6")) == [
-        ("", "pending", None, 99.0), ("", "pending", None, 99.0), ("K1", "shipped", None, 10.0),
-        ("K2", "delivered", None, 10.0), ("K5", "delayed", None, 10.0), ("N1", "pending", None, 99.0)]
-    assert [(r.order_id, r.order_status, r.quantity_received) for r in sorted(out, key=lambda r: r.order_id or "")
-            if r.order_id in ("K4", "K6")] == [("K4", "pending", 1), ("K6", "pending", 1)]
-
-
 def test_sensor_change_feed_replaces_readings_as_a_unit(spark):
     from aislehouse.operators.merge import apply_iot_changes
     from tests.test_cleaning import events_df

@@ -108,7 +108,7 @@ def test_merge_replay_and_change_feed_restart(spark, scratch):
     before = sorted((r.transaction_id, r.quantity) for r in M.read_silver(spark, layout, "pos").collect())
     assert before == [("T1", 1), ("T2", 1), ("T3", 1)]
     # Replaying the merge's first batch rewrites its folder with the same rows.
-    M.merge_batch(spark, "pos", I.read_bronze(spark, layout, "pos"), 0, layout)
+    M.merge_batch(spark, "pos", [r[0] for r in I.read_bronze(spark, layout, "pos").select(I.LOAD).distinct().collect()], 0, layout)
     after = sorted((r.transaction_id, r.quantity) for r in M.read_silver(spark, layout, "pos").collect())
     assert after == before
 
@@ -123,6 +123,24 @@ def test_merge_replay_and_change_feed_restart(spark, scratch):
     assert C.pending_changes(spark, layout).select("transaction_id").collect()[0][0] == "T4"
 
 
+def test_ingested_files_are_archived(spark, scratch):
+    landing, layout, archive = f"{scratch}/landing", Layout(f"{scratch}/lake"), f"{scratch}/archive"
+
+    def ingest() -> list[str]:
+        I.start_ingest(spark, "pos", landing, layout, max_files_per_trigger=2, archive=archive).awaitTermination()
+        return sorted(os.listdir(f"{landing}/pos/d1"))
+
+    for i in range(5):
+        land(landing, f"pos/d1/{i}.csv", HEADER + sale(f"T{i}"), dt.datetime(2024, 1, 6, i))
+    assert ingest() == ["4.csv"]        # the last batch stays until there is a next one
+    land(landing, "pos/d1/5.csv", HEADER + sale("T5"), dt.datetime(2024, 1, 7))
+    assert ingest() == ["5.csv"]
+    moved = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".csv")]
+    assert sorted(moved) == [f"{i}.csv" for i in range(5)]
+    bronze = I.read_bronze(spark, layout, "pos").collect()
+    assert sorted((r.transaction_id, r.source_file) for r in bronze) == [(f"T{i}", f"pos/d1/{i}.csv") for i in range(6)]
+
+
 def test_inventory_truncate_and_widen(spark, scratch):
     landing = f"{scratch}/landing"
     land(landing, "pos/d1/a.csv", HEADER + sale("T1"), dt.datetime(2024, 1, 6))
@@ -143,32 +161,6 @@ def test_inventory_truncate_and_widen(spark, scratch):
     assert names(BRONZE_POS)[-2:] == ["load_ts", "source_file"]
 
 
-def test_bucketed_order_merge_rewrites_touched_buckets(spark, scratch):
-    import datetime as dt
-    from aislehouse.operators import silver as S
-    from aislehouse.schemas import SILVER_ERP
-    from tests.test_merge import erp_versions
-    path = f"{scratch}/silver_erp"
-    d = [dt.datetime(2024, 1, k) for k in range(1, 5)]
-    batches = [
-        erp_versions(spark, [("O1", "pending", None, 10.0, d[0], "p/1"), ("O2", "pending", None, 20.0, d[0], "p/1")]),
-        erp_versions(spark, [("O1", "shipped", None, 10.0, d[1], "p/2")]),
-        erp_versions(spark, [("O3", "pending", None, 30.0, d[2], "p/3")]),
-        erp_versions(spark, [("O1", "delivered", 7, 10.0, d[3], "p/4"), ("O2", "delayed", 5, 20.0, d[3], "p/4")]),
-    ]
-    for i, b in enumerate(batches):
-        M.merge_erp_buckets(spark, b, i, path, buckets=4, full_every=3)
-    M.merge_erp_buckets(spark, batches[3], 3, path, buckets=4, full_every=3)   # a replay changes nothing
-    got = tables.read_buckets(spark, path, SILVER_ERP).drop("bucket")
-    whole = batches[0]
-    for b in batches[1:]:
-        whole = whole.unionByName(b)
-    want = S.erp_fold(whole)
-    cols = [c for c in SILVER_ERP.fieldNames() if c != "processing_time"]
-    assert sorted(map(repr, got.select(cols).collect())) == sorted(map(repr, want.select(cols).collect()))
-    assert tables.bucket_sources(spark, path) and max(tables.versions(spark, path)) == 3
-
-
 def test_unreadable_json_files_are_quarantined(spark, scratch):
     landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
     # Made-up sensor files: one good array, two arrays in one file, and an object instead of an array.
