@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislehouse.llm.tables import stored
+
 #: Places compared in each seed, from its first word on.  Five words each; at
 #: every distance between two replaced words one of the masks still fits.
 MASKS: tuple[tuple[int, ...], ...] = ((0, 1, 2, 4, 7), (0, 3, 5, 6, 7))
@@ -21,8 +23,13 @@ SPAN = 8
 #: Words in the window that is verified, and the share of them that must agree.
 WINDOW, AGREE = 13, 0.8
 
-#: Benchmark hashes up to this many rows (16 bytes each) are sent to every executor.
-BROADCAST_SEEDS = 2_000_000
+#: Tables of up to this many rows, of some 20 bytes each, are sent to every executor.
+SENT_ROWS = 2_000_000
+
+
+def _sent(rows: DataFrame, most: int) -> DataFrame:
+    """``rows``, sent to every executor if there are at most ``most``; joined by a shuffle otherwise."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def words_of(text: Column) -> Column:
@@ -67,18 +74,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     null and empty texts match nothing.  Repeated rows give one row.
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).distinct()
+    items = items.withColumn("item", F.xxhash64("item_id", "item_words"))
     length = F.size("item_words")
     short = items.where(length.between(1, SPAN - 1))
     item_seeds = seeds(items, "item_words", "item_at").union(runs(short, "item_words", "item_at", F.array(length)))
-    if item_seeds.count() <= BROADCAST_SEEDS:
-        item_seeds = F.broadcast(item_seeds)
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
     text_seeds = seeds(texts, "words", "at")
     if lengths := [n for (n,) in short.select(length).distinct().collect()]:
         text_seeds = text_seeds.union(runs(texts, "words", "at", F.array(*map(F.lit, lengths))))
-    hits = text_seeds.join(item_seeds, "seed")
-    # The part of the document that lies beside the item; before its first word, nulls.
+    # Seeds carry no words: those of the few texts with hits are looked up afterwards.
+    hits = text_seeds.select("doc_id", "at", "seed").join(_sent(item_seeds.select("item", "item_at", "seed"), SENT_ROWS), "seed")
     start = F.col("at") - F.col("item_at")
+    hits = stored(hits.select("doc_id", "item", start.alias("start")).distinct(), "benchmark-hits")
+    hits = hits.withColumnRenamed("doc_id", "hit_id")
+    found = docs.select("doc_id", "text").join(_sent(hits, SENT_ROWS), F.col("doc_id").eqNullSafe(F.col("hit_id")))
+    hits = found.select("doc_id", "item", "start", words_of(F.col("text")).alias("words")).join(items, "item")
+    # The part of the document that lies beside the item; before its first word, nulls.
+    start = F.col("start")
     beside = F.concat(
         F.array_repeat(F.lit(None).cast("string"), F.greatest(-start, F.lit(0))),
         F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item_words") + F.least(start, F.lit(0))),
@@ -89,8 +101,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda i: F.aggregate(F.slice("same", i, F.col("width")), F.lit(0), lambda a, b: a + b),
     )
     compared = (
-        hits.select("doc_id", "item_id", start.alias("start"), "item_words", beside.alias("beside"))
-        .dropDuplicates(["doc_id", "item_id", "start"])
+        hits.select("doc_id", "item_id", "start", "item_words", beside.alias("beside"))
         .select("doc_id", "item_id", "start", _aligned().alias("same"), width.alias("width"))
         .select("*", F.array_max(sums).alias("best"), F.aggregate("same", F.lit(0), lambda a, b: a + b).alias("matched"))
         .where(F.col("best") >= F.ceil(AGREE * F.col("width")))

@@ -128,7 +128,6 @@ def with_mix_weights(
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (
         named.withColumn("_cell", cell)
-        .withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c in ("weight", "probability")})
         .join(F.broadcast(table), "_cell", "left")
         .withColumn(
             "_mix",
@@ -137,7 +136,6 @@ def with_mix_weights(
             ),
         )
         .drop("_cell", "weight", "probability")
-        .withColumnsRenamed({f"_own_{c}": c for c in docs.columns if c in ("weight", "probability")})
     )
 
 
@@ -152,5 +150,5 @@ def sample_to_mix(
     docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP
 ) -> DataFrame:
     """The drawn documents, with their own columns."""
-    drawn = with_mix_weights(docs, temper, seed, keep).where("_mix.selected")
-    return drawn.select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    return with_mix_weights(rows, temper, seed, keep).where("_mix.selected").select("row.*")

@@ -126,8 +126,8 @@ def quality_ledger(docs: DataFrame, policy: Policy = STRICT) -> DataFrame:
 def keep_passing(docs: DataFrame, policy: Policy = STRICT) -> DataFrame:
     """The documents that pass the base rules and ``policy``, with their own columns."""
     failed = F.col("_ledger.failed")
-    kept = with_ledger(docs).where(passes(failed, BASE) & passes(failed, policy))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = with_ledger(docs.select(F.struct("*").alias("row"), "text"))
+    return rows.where(passes(failed, BASE) & passes(failed, policy)).select("row.*")
 
 
 def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:

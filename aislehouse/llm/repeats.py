@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislehouse.llm.near_dedup import groups
@@ -40,6 +40,8 @@ MIDDLE = LENGTH - REACH + 1
 MOST_ROWS = 50_000
 #: Grams, and middle parts with the same on both sides everywhere, are crowded when more rows have them.
 CROWD = 5_000
+#: Crowded keys are sent to every executor up to this many, of 8 to 16 bytes each.
+SENT_KEYS = 1_000_000
 #: Symbols sorted at a time.
 BATCH = 100_000
 
@@ -210,7 +212,7 @@ def _cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """What is left of each text without the strings that begin at the given starts."""
     for batch in batches:
         rows = []
-        for doc, text, starts in zip(batch["doc"], batch["text"], batch["starts"]):
+        for doc, sha, text, starts in zip(batch["id"], batch["sha"], batch["text"], batch["starts"]):
             data = np.frombuffer(_bytes(text), np.uint8)
             edges = np.zeros(len(data) + 1, np.int32)
             for s in starts:
@@ -218,17 +220,21 @@ def _cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 edges[s["end"] - 1 + LENGTH] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-            rows.append((doc, int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-        yield pd.DataFrame(rows, columns=["doc", "n_removed", "n_spans", "kept_sha256"])
+            rows.append((doc, sha, int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
+        yield pd.DataFrame(rows, columns=["id", "sha", "n_removed", "n_spans", "kept_sha256"])
 
 
 def _matched(rows: DataFrame, keys: DataFrame, key: str, is_crowded: Column) -> tuple[DataFrame, DataFrame]:
     """``rows`` with a key in ``keys``: first those of crowded keys, then the others.
 
-    Thousands of rows share each crowded key, so such keys are few enough for every
-    executor, and their rows stay where they are.  The others are shuffled.
+    Thousands of rows share each crowded key.  Unless there are too many such keys,
+    every executor gets them and their rows stay where they are; otherwise they are
+    shuffled like the others, and adaptive execution splits the large ones.
     """
-    crowded, others = F.broadcast(keys.where(is_crowded).drop("count")), keys.where(~is_crowded).drop("count")
+    crowded, others = keys.where(is_crowded).drop("count"), keys.where(~is_crowded).drop("count")
+    if crowded.count() > SENT_KEYS:
+        return rows.join(crowded, key), rows.join(others, key)
+    crowded = F.broadcast(crowded)
     return rows.join(crowded, key), rows.join(crowded, key, "left_anti").join(others, key)
 
 
@@ -237,21 +243,28 @@ def remove_repeats(docs: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
 
     Texts are UTF-8 bytes; a null one is empty.  Strings are judged on the input, so
     every copy of a repeated string goes, also inside one document.  Texts under
-    ``LENGTH`` bytes stay whole.  Rows that repeat an id are separate documents only
-    if their texts are equal or alone under that id.
+    ``LENGTH`` bytes stay whole.  Rows that repeat an id, or have none, are separate
+    documents.
     """
     outlines = F.pandas_udf(_outlines, "n_bytes long, sha string, grams array<long>").asNondeterministic()
-    rows = stored(docs.select("doc_id", outlines("text").alias("o")).select("doc_id", "o.*"), "outlines")
+    own_id = F.coalesce("doc_id", F.lit(0)).alias("id")
+    rows = stored(docs.select("doc_id", own_id, outlines("text").alias("o")).select("doc_id", "id", "o.*"), "outlines")
     long = rows.where(f"n_bytes >= {LENGTH}")
-    copies = long.groupBy("sha").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"))
-    firsts = stored(long.join(copies.withColumnRenamed("doc", "doc_id"), ["sha", "doc_id"]).dropDuplicates(["sha"]), "distinct-texts")
-
-    grams = firsts.select(F.col("doc_id").alias("doc"), F.posexplode("grams").alias("place", "gram"))
+    copies = long.groupBy("sha").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # Each distinct text goes by the least id it has, or by a hash where another text has that id too.
+    firsts = long.drop("doc_id").join(copies, ["sha", "id"]).dropDuplicates(["sha"])
+    place = F.row_number().over(Window.partitionBy("id").orderBy("sha"))
+    firsts = firsts.withColumn("place", place)
+    firsts = stored(firsts.withColumn("doc", F.when(F.col("place") == 1, F.col("id")).otherwise(F.xxhash64("id", "sha"))), "distinct-texts")
+
+    grams = firsts.select("doc", F.posexplode("grams").alias("place", "gram"))
     common = stored(grams.groupBy("gram").count().where("count > 1"), "common-grams")
     crowd, others = _matched(grams, common, "gram", F.col("count") > CROWD)
     # Texts with copies go whole; they only have to stay for others to be compared with.
     shared = crowd.union(others).groupBy("doc").agg(F.collect_set("place").alias("shared"))
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(shared, "doc")
+    shared = shared.join(firsts.select("doc", "id", "sha"), "doc")
+    sha = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("sha")
+    texts = docs.select(own_id, sha, "text").join(shared, ["id", "sha"])
     texts = stored(texts.dropDuplicates(["doc"]), "texts-with-repeats")
     schema = "middle long, beside long, left binary, right binary, doc long, start long, end long"
     strings = stored(texts.mapInPandas(_strings, schema), "strings")
@@ -263,20 +276,21 @@ def remove_repeats(docs: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     few = few.repartition("middle").sortWithinPartitions("middle")
     ranges = few.mapInPandas(_sorted_out, "doc long, start long, end long")
     ranges = ranges.union(met.where("alike").select("doc", "start", "end"))
-    single = met.where("NOT alike").mapInPandas(_single, "string binary, doc long, start long")
-    often = single.groupBy("string").count().where("count > 1").select("string")
-    ranges = ranges.union(single.join(often, "string").select("doc", "start", (F.col("start") + 1).alias("end")))
+    single = stored(met.where("NOT alike").mapInPandas(_single, "string binary, doc long, start long"), "crowded-strings")
+    often = stored(single.groupBy("string").count().where("count > 1"), "repeated-strings")
+    for found in _matched(single, often, "string", F.col("count") > CROWD):
+        ranges = ranges.union(found.select("doc", "start", (F.col("start") + 1).alias("end")))
 
     starts = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("starts"))
-    cut = texts.select("doc", "text").join(starts, "doc").mapInPandas(
-        _cut, "doc long, n_removed long, n_spans long, kept_sha256 string"
+    cut = texts.select("doc", "id", "sha", "text").join(starts, "doc").mapInPandas(
+        _cut, "id long, sha string, n_removed long, n_spans long, kept_sha256 string"
     )
     whole = F.coalesce(F.col("copies") > 1, F.lit(False))
     nothing = F.lit(hashlib.sha256(b"").hexdigest())
     return (
-        rows.select("doc_id", "n_bytes", "sha")
+        rows.select("doc_id", "id", "n_bytes", "sha")
         .join(copies.where("copies > 1").select("sha", "copies"), "sha", "left")
-        .join(cut.withColumnRenamed("doc", "doc_id"), "doc_id", "left")
+        .join(cut, ["id", "sha"], "left")
         .select(
             "doc_id",
             "n_bytes",

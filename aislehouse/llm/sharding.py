@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Hash buckets that carry the row numbers.  One bucket is sorted by one task.
-BUCKETS = 4096
+#: Hash buckets that carry the row numbers: at least so many, and more for tables with more rows than these hold.
+#: One bucket is sorted by one task.
+BUCKETS, BUCKET_ROWS = 4096, 50_000
 ROUNDS = 6
 
 
@@ -83,31 +84,35 @@ def shuffle_into_shards(
     Columns of ``df`` called like a new one are replaced.
     """
     spark = df.sparkSession
-    bucket = F.pmod(F.xxhash64(F.col(id_column)), F.lit(BUCKETS)).cast("int")
-    counts = dict(df.groupBy(bucket.alias("bucket")).count().collect())  # BUCKETS rows at most
-    total, starts = 0, []
-    for b in range(BUCKETS):
-        starts.append((b, total))
-        total += counts.get(b, 0)
-    offsets = F.broadcast(spark.createDataFrame(starts, "_bucket int, _start long"))
+    total = df.count()
+    buckets = max(BUCKETS, total // BUCKET_ROWS)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket")
+    names = [F.col(f"`{c}`") for c in df.columns if c not in ("row_number", "shard", "slot")]
+    # The columns of ``df`` travel in one, so none of them can meet a name used here.
+    rows = df.select(F.struct(*names).alias("row"), F.col(id_column).alias("id"), F.struct(*tie_breaks).alias("ties"))
+    counts = dict(rows.groupBy(bucket).count().collect())  # one row for each bucket
+    starts, start = [], 0
+    for b in range(buckets):
+        starts.append((b, start))
+        start += counts.get(b, 0)
+    offsets = F.broadcast(spark.createDataFrame(starts, "bucket int, start long"))
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
-    in_bucket = Window.partitionBy("_bucket").orderBy(F.col(id_column), *tie_breaks)
-    names = [c for c in df.columns if c not in ("row_number", "shard", "slot")]
+    in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("id", "ties"))
     return (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_in_bucket", F.row_number().over(in_bucket))
-        .join(offsets, "_bucket")
-        .withColumn("row_number", F.col("_start") + F.col("_in_bucket") - 1)
-        .withColumn("_place", place("row_number"))
+        rows.select("row", "id", "ties", bucket)
+        .withColumn("in_bucket", in_bucket)
+        .join(offsets, "bucket")
+        .withColumn("row_number", F.col("start") + F.col("in_bucket") - 1)
+        .withColumn("place", place("row_number"))
         .select(
-            *names,
+            "row.*",
             "row_number",
-            F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
-            F.floor(F.col("_place") / shards).cast("long").alias("slot"),
+            F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+            F.floor(F.col("place") / shards).cast("long").alias("slot"),
         )
     )
 
