@@ -177,11 +177,12 @@ def bronze_add_column(spark: SparkSession, d: str) -> DataFrame:
     layout = Layout(new_workspace(spark, "bronze_add_column"))
     for load, wave in (("b000001", lines.where(F.col("landed_at") < LINEAGE_ADDED)),
                        ("b000002", lines.where(F.col("landed_at") >= LINEAGE_ADDED))):
-        accepted = B.pos_bronze(wave)
+        records = B.pos_records(wave)
         if load == "b000001":
-            accepted = accepted.select(*POS_FIELD_NAMES)
-        I.write_load(layout, "pos", load, wave.select("landing_file"), accepted, B.pos_rejects(wave))
-    return tables.read_widened(spark, layout.bronze("pos"), I.BRONZE_POS_STORED).select(*names(BRONZE_POS))
+            records = records.select(*POS_FIELD_NAMES, B.REJECTED)
+        I.write_load(layout, "pos", load, records, wave.select("landing_file"))
+    widened = tables.read_widened(spark, layout.bronze("pos"), I.RECORDS["pos"])
+    return widened.where(F.col(B.REJECTED).isNull()).select(*names(BRONZE_POS))
 
 
 # ---- silver ----------------------------------------------------------------------------------

@@ -24,6 +24,8 @@ POS_PARSED_FIELDS = [
     ("total_amount", parse_decimal), ("loyalty_points", parse_whole),
 ]
 REJECT_FIELD = "field"
+# Why a stored record is quarantined; NULL for bronze rows.
+REJECTED = "rejected"
 
 
 def _now(now) -> Column:
@@ -57,13 +59,23 @@ def classify_pos(lines: DataFrame) -> DataFrame:
     return text.select(F.inline(F.array(row)))
 
 
-def pos_accepted(classified: DataFrame, now=None) -> DataFrame:
-    """Typed bronze sales rows of the lines that parse, plus ``landed_at``."""
+def pos_records(lines: DataFrame, now=None) -> DataFrame:
+    """Every landed line once, typed, with ``rejected``: its text and first failing field if it does not parse."""
+    classified = classify_pos(lines)
+    why = F.when(F.col(REJECT_FIELD).isNotNull(), F.struct(*POS_FIELD_NAMES, REJECT_FIELD)).alias(REJECTED)
+    return _typed(classified, now, why)
+
+
+def _typed(classified: DataFrame, now, *more: Column) -> DataFrame:
     typed = {n for n, _ in POS_PARSED_FIELDS}
     cols = [(F.col(f"_v_{n}") if n in typed else F.col(n)).cast(t).alias(n) for n, t in POS_FIELDS]
-    return classified.where(F.col(REJECT_FIELD).isNull()).select(
-        *cols, _now(now).alias("load_ts"), F.col("landing_file").alias("source_file"), "landed_at", "record_index",
-    )
+    return classified.select(*cols, _now(now).alias("load_ts"), F.col("landing_file").alias("source_file"),
+                             "landed_at", "record_index", *more)
+
+
+def pos_accepted(classified: DataFrame, now=None) -> DataFrame:
+    """Typed bronze sales rows of the lines that parse, plus ``landed_at``."""
+    return _typed(classified.where(F.col(REJECT_FIELD).isNull()), now)
 
 
 def pos_rejected(classified: DataFrame) -> DataFrame:
@@ -114,14 +126,19 @@ def erp_overlength(orders: DataFrame) -> Column:
     return expr
 
 
-def erp_bronze(orders: DataFrame, now=None) -> DataFrame:
-    """Bronze order rows of records within every length limit, values unchanged, plus ``landed_at``."""
-    return orders.where(erp_overlength(orders).isNull()).select(
+def erp_records(orders: DataFrame, now=None) -> DataFrame:
+    """Every landed order record once, with ``rejected``: its first over-long column and the length, if it has one."""
+    return orders.select(
         *ERP_FIELD_NAMES, F.col("landing_file").alias("source_file"),
-        _now(now).alias("load_time"), "landed_at", "record_index",
+        _now(now).alias("load_time"), "landed_at", "record_index", erp_overlength(orders).alias(REJECTED),
     )
 
 
+def erp_bronze(orders: DataFrame, now=None) -> DataFrame:
+    """Bronze order rows of records within every length limit, values unchanged, plus ``landed_at``."""
+    return erp_records(orders, now).where(F.col(REJECTED).isNull()).drop(REJECTED)
+
+
 def erp_length_violations(orders: DataFrame) -> DataFrame:
     """Quarantined order records: id, file, first over-long column and its length."""
     hit = erp_overlength(orders)

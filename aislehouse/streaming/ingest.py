@@ -1,9 +1,10 @@
 """Bronze ingest of landed files, as bulk loads or as file streams.
 
-A *load* writes the accepted records of some landed files to the bronze
-table, the bad ones to the quarantine table and the names of its files to
-the file log, each into the folder ``load=<id>``.  Its commit record comes
-last.  Readers, merges and change feeds only see committed loads, and a load
+A *load* writes the records of some landed files to the bronze table and the
+names of its files to the file log, each into the folder ``load=<id>``.  Bad
+sales and order records are in the same files as the good ones, marked, and
+readers tell them apart, so each record is parsed and written once.  The
+commit record comes last.  Readers, merges and change feeds only see committed loads, and a load
 never changes once it is committed: writing it again does nothing, while a
 load cut short by a failure is written anew.
 
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aislehouse.operators.bronze import (
-    classify_pos, erp_bronze, erp_length_violations, iot_bronze, json_raw, pos_accepted, pos_rejected,
+    REJECT_FIELD, REJECTED, erp_records, iot_bronze, json_raw, pos_records,
 )
 from aislehouse.schemas import BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, POS_FIELD_NAMES, names, struct
 from aislehouse.sources import files, tables
@@ -46,35 +47,39 @@ ARRIVAL = (("landed_at", T.TimestampNTZType()), ("record_index", T.LongType()))
 BRONZE_POS_STORED = _with_load(BRONZE_POS, *ARRIVAL, (LOAD, T.StringType()))
 BRONZE_IOT_STORED = _with_load(BRONZE_IOT, *ARRIVAL, (LOAD, T.StringType()))
 BRONZE_ERP_STORED = _with_load(BRONZE_ERP, *ARRIVAL, (LOAD, T.StringType()))
-POS_REJECTS_STORED = struct(*[(n, T.StringType()) for n in POS_FIELD_NAMES], ("source_file", T.StringType()),
-                            ("field", T.StringType()), (LOAD, T.StringType()))
-IOT_REJECTS_STORED = struct(("source_file", T.StringType()), ("landed_at", T.TimestampNTZType()),
-                            ("reason", T.StringType()), (LOAD, T.StringType()))
-ERP_REJECTS_STORED = struct(("order_id", T.StringType()), ("source_file", T.StringType()),
-                            ("column_name", T.StringType()), ("length", T.IntegerType()), (LOAD, T.StringType()))
 STORED = {"pos": BRONZE_POS_STORED, "iot": BRONZE_IOT_STORED, "erp": BRONZE_ERP_STORED,
           "json": _with_load(BRONZE_JSON, (LOAD, T.StringType()))}
-REJECTS_STORED = {"pos": POS_REJECTS_STORED, "iot": IOT_REJECTS_STORED, "erp": ERP_REJECTS_STORED}
+# What the files of a load hold: for sales and orders also why a record is quarantined.
+WHY = {"pos": struct(*[(n, T.StringType()) for n in POS_FIELD_NAMES], (REJECT_FIELD, T.StringType())),
+       "erp": struct(("column_name", T.StringType()), ("length", T.IntegerType()))}
+RECORDS = {feed: _with_load(schema, (REJECTED, WHY[feed])) if feed in WHY else schema for feed, schema in STORED.items()}
+# Quarantined columns of each feed; whole sensor files are quarantined in a table of their own.
+QUARANTINED = {"pos": [f"{REJECTED}.{n}" for n in POS_FIELD_NAMES] + ["source_file", f"{REJECTED}.{REJECT_FIELD}", LOAD],
+               "erp": ["order_id", "source_file", f"{REJECTED}.column_name", f"{REJECTED}.length", LOAD]}
+IOT_REJECTS_STORED = struct(("source_file", T.StringType()), ("landed_at", T.TimestampNTZType()),
+                            ("reason", T.StringType()), (LOAD, T.StringType()))
 COMMITS = struct(("committed_at", T.TimestampNTZType()), (LOAD, T.StringType()))
 FILE_LOG = struct(("source_file", T.StringType()), (LOAD, T.StringType()))
 
 
-def write_load(layout: Layout, feed: str, load_id: str, landing_files: DataFrame, accepted: DataFrame,
-               rejected: DataFrame | None = None) -> None:
+def write_load(layout: Layout, feed: str, load_id: str, records: DataFrame, landing_files: DataFrame | None = None,
+               unreadable: DataFrame | None = None) -> None:
     """Write one load whole, then commit it; a load that is committed already stays as it is.
 
-    ``landing_files`` holds the file name of each landed record (repeats are
-    fine), ``accepted`` the bronze rows and ``rejected`` the quarantined ones.
+    ``landing_files`` holds the file name of each landed record (repeats are fine);
+    without it the names come from the stored records.  ``unreadable`` files go to
+    the quarantine table.
     """
-    spark = accepted.sparkSession
-    commit = f"{layout.commits(feed)}/{LOAD}={load_id}"
+    spark = records.sparkSession
+    commit, bronze = f"{layout.commits(feed)}/{LOAD}={load_id}", f"{layout.bronze(feed)}/{LOAD}={load_id}"
     if tables.has_files(spark, commit):
         return
-    parts = [(accepted, layout.bronze(feed)), (rejected, layout.quarantine(feed)),
-             (landing_files.toDF("source_file").distinct(), layout.file_log(feed))]
-    for df, path in parts:
-        if df is not None:
-            df.write.mode("overwrite").parquet(f"{path}/{LOAD}={load_id}")
+    records.write.mode("overwrite").parquet(bronze)
+    if unreadable is not None:
+        unreadable.write.mode("overwrite").parquet(f"{layout.quarantine(feed)}/{LOAD}={load_id}")
+    if landing_files is None:
+        landing_files = spark.read.schema(struct(("source_file", T.StringType()))).parquet(bronze)
+    landing_files.toDF("source_file").distinct().write.mode("overwrite").parquet(f"{layout.file_log(feed)}/{LOAD}={load_id}")
     # One row in one file, so a stream over the commit records sees all of it or nothing.
     spark.range(1).coalesce(1).select(F.localtimestamp().alias("committed_at")).write.mode("overwrite").parquet(commit)
 
@@ -84,19 +89,29 @@ def _committed(spark: SparkSession, layout: Layout, feed: str, path: str, schema
     return tables.read(spark, path, schema).join(commits, LOAD, "left_semi").select(*names(schema))
 
 
+def _accepted(records: DataFrame, feed: str) -> DataFrame:
+    """The bronze rows among stored records."""
+    return records.where(F.col(REJECTED).isNull()).select(*names(STORED[feed])) if feed in WHY else records
+
+
 def read_bronze(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
     """The stored bronze rows of a feed, with arrival lineage and ``load``; empty when nothing loaded."""
-    return _committed(spark, layout, feed, layout.bronze(feed), STORED[feed])
+    return _accepted(_committed(spark, layout, feed, layout.bronze(feed), RECORDS[feed]), feed)
 
 
 def read_loads(spark: SparkSession, layout: Layout, feed: str, loads: list[str]) -> DataFrame:
     """The stored bronze rows of some committed loads; only their folders are listed and read."""
     root = layout.bronze(feed)
-    return spark.read.schema(STORED[feed]).option("basePath", root).parquet(*[f"{root}/{LOAD}={i}" for i in loads])
+    records = spark.read.schema(RECORDS[feed]).option("basePath", root).parquet(*[f"{root}/{LOAD}={i}" for i in loads])
+    return _accepted(records, feed)
 
 
 def read_quarantine(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
-    return _committed(spark, layout, feed, layout.quarantine(feed), REJECTS_STORED[feed])
+    """Sales lines that do not parse, over-long order records, or unreadable sensor files, with the reason."""
+    if feed == "iot":
+        return _committed(spark, layout, feed, layout.quarantine(feed), IOT_REJECTS_STORED)
+    records = _committed(spark, layout, feed, layout.bronze(feed), RECORDS[feed])
+    return records.where(F.col(REJECTED).isNotNull()).select(*QUARANTINED[feed])
 
 
 def loaded_files(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
@@ -107,18 +122,13 @@ def loaded_files(spark: SparkSession, layout: Layout, feed: str) -> DataFrame:
 # ---- one load of each feed -------------------------------------------------------------------
 
 def load_pos(lines: DataFrame, layout: Layout, load_id: str, now=None) -> None:
-    """Write one load of sales lines: typed rows to bronze, unparseable lines to quarantine."""
-    classified = classify_pos(lines).persist()
-    try:
-        write_load(layout, "pos", load_id, classified.select("landing_file"),
-                   pos_accepted(classified, now), pos_rejected(classified))
-    finally:
-        classified.unpersist()
+    """Write one load of sales lines, typed; those that do not parse are quarantined."""
+    write_load(layout, "pos", load_id, pos_records(lines, now))
 
 
 def load_iot(events: DataFrame, layout: Layout, load_id: str, now=None) -> None:
     """Write one load of sensor events to bronze (envelope lifted, whole event kept)."""
-    write_load(layout, "iot", load_id, events.select("landing_file"), iot_bronze(events, now))
+    write_load(layout, "iot", load_id, iot_bronze(events, now))
 
 
 def load_iot_documents(docs: DataFrame, layout: Layout, load_id: str, now=None) -> None:
@@ -126,24 +136,19 @@ def load_iot_documents(docs: DataFrame, layout: Layout, load_id: str, now=None)
     staged = docs.persist()
     try:
         events, unreadable = files.split_json_arrays(staged)
-        write_load(layout, "iot", load_id, staged.select("landing_file"), iot_bronze(events, now), unreadable)
+        write_load(layout, "iot", load_id, iot_bronze(events, now), staged.select("landing_file"), unreadable)
     finally:
         staged.unpersist()
 
 
 def load_json_raw(events: DataFrame, layout: Layout, load_id: str, now=None) -> None:
     """Write one load of whole sensor documents to the one-column raw table."""
-    write_load(layout, "json", load_id, events.select("landing_file"), json_raw(events))
+    write_load(layout, "json", load_id, json_raw(events), events.select("landing_file"))
 
 
 def load_erp(orders: DataFrame, layout: Layout, load_id: str, now=None) -> None:
-    """Write one load of order records: those within length limits to bronze, the rest to quarantine."""
-    staged = orders.persist()
-    try:
-        write_load(layout, "erp", load_id, staged.select("landing_file"),
-                   erp_bronze(staged, now), erp_length_violations(staged))
-    finally:
-        staged.unpersist()
+    """Write one load of order records; those over a length limit are quarantined."""
+    write_load(layout, "erp", load_id, erp_records(orders, now))
 
 
 LOADERS: dict[str, Callable] = {"pos": load_pos, "iot": load_iot, "erp": load_erp, "json": load_json_raw}

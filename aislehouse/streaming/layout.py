@@ -9,7 +9,7 @@ from dataclasses import dataclass
 class Layout:
     """Paths of the layer tables and checkpoints under ``root``.
 
-    Bronze and quarantine tables, their file logs and their commit records are
+    Bronze tables, unreadable files, file logs and commit records are
     partitioned by ``load`` (one folder per load or stream batch); silver sales
     and sensor tables, the keys whose older rows they replace, and live
     aggregates by ``batch`` (one folder per merge batch); the silver order table
