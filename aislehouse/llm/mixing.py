@@ -12,7 +12,9 @@ others make up for what it lacks.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from itertools import accumulate
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,24 @@ def tempered_shares(totals: dict[str, float], exponent: float) -> dict[str, floa
     return {k: v / sum(raised.values()) for k, v in raised.items()}
 
 
+def target_shares(totals: dict[str, float], exponent: float, stated: Mapping[str, float]) -> dict[str, float]:
+    """The share of tokens that each name should have.
+
+    ``stated`` shares hold for the names that have tokens; the other names divide
+    the rest by their tempered shares.  Where no other name is left, the stated
+    shares are scaled to fill the whole.
+    """
+    if any(share <= 0 for share in stated.values()) or sum(stated.values()) > 1 + 1e-9:
+        raise ValueError(f"shares must be positive and add up to 1 at most: {dict(stated)}")
+    fixed = {k: stated[k] for k, v in totals.items() if v > 0 and k in stated}
+    others = {k: v for k, v in totals.items() if k not in fixed}
+    if not sum(others.values()) or sum(fixed.values()) > 1 - 1e-9:
+        whole = sum(fixed.values())
+        return {k: fixed[k] / whole if k in fixed else 0.0 for k in totals}
+    rest = 1 - sum(fixed.values())
+    return fixed | {k: rest * v for k, v in tempered_shares(others, exponent).items()}
+
+
 def rake(
     cells: dict[tuple[str, ...], float], targets: list[dict[str, float]], tolerance: float = 1e-9, rounds: int = 1000
 ) -> dict[tuple[str, ...], float]:
@@ -85,10 +105,13 @@ def probabilities(
 
 
 def with_mix_weights(
-    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP
+    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP,
+    targets: Mapping[str, Mapping[str, float]] = MappingProxyType({}),
 ) -> DataFrame:
     """``docs`` with a struct ``_mix``: cell names, tokens, weight, probability and the draw.
 
+    ``targets`` may state shares of tokens for names of a margin, as in
+    ``{"lang": {"en": 0.6}}``; the other names follow ``temper``.
     A token is a word between blanks.  Null sources and languages form a name of
     their own, the empty one.  A document without tokens weighs 0 in every total;
     it is drawn like the rest of its cell, or always where its cell has no token.
@@ -111,13 +134,13 @@ def with_mix_weights(
     cells = {tuple(r)[:3]: float(r[3]) for r in totals}
     weights = {}
     if sum(cells.values()):
-        targets = []
+        shares = []
         for at, margin in enumerate(MARGINS):
             sums: dict[str, float] = defaultdict(float)
             for k, v in cells.items():
                 sums[k[at]] += v
-            targets.append(tempered_shares(dict(sums), temper[margin]))
-        weights = rake(cells, targets)
+            shares.append(target_shares(dict(sums), temper[margin], targets.get(margin, {})))
+        weights = rake(cells, shares)
     chances = probabilities(cells, weights, keep)
     rows = [(*k, weights.get(k, 0.0), chances.get(k, 1.0)) for k in cells]
     schema = "source string, lang string, topic string, weight double, probability double"
@@ -140,15 +163,17 @@ def with_mix_weights(
 
 
 def mixing_weights(
-    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP
+    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP,
+    targets: Mapping[str, Mapping[str, float]] = MappingProxyType({}),
 ) -> DataFrame:
     """Cell, tokens, weight, probability and draw of every document."""
-    return with_mix_weights(docs.select("doc_id", "text", "source", "lang"), temper, seed, keep).select("doc_id", "_mix.*")
+    return with_mix_weights(docs.select("doc_id", "text", "source", "lang"), temper, seed, keep, targets).select("doc_id", "_mix.*")
 
 
 def sample_to_mix(
-    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP
+    docs: DataFrame, temper: dict[str, float] = TEMPER, seed: int = 1, keep: float = KEEP,
+    targets: Mapping[str, Mapping[str, float]] = MappingProxyType({}),
 ) -> DataFrame:
     """The drawn documents, with their own columns."""
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
-    return with_mix_weights(rows, temper, seed, keep).where("_mix.selected").select("row.*")
+    return with_mix_weights(rows, temper, seed, keep, targets).where("_mix.selected").select("row.*")
