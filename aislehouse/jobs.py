@@ -361,6 +361,11 @@ def gross_margin_list_cost(spark: SparkSession, d: str) -> DataFrame:
     return _margin_job(spark, d, "gross_margin_list_cost", marts.gross_margin_list_cost)
 
 
+def gross_margin_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    return marts.gross_margin_reconciliation(
+        pos_silver_frame(spark, d, "store_id", "store_name", "category", "line_total"), erp_silver_frame(spark, d))
+
+
 def gross_margin_normalized(spark: SparkSession, d: str) -> DataFrame:
     return _margin_job(spark, d, "gross_margin_normalized", marts.gross_margin_normalized)
 
@@ -522,6 +527,10 @@ def store_footfall_conversion(spark: SparkSession, d: str) -> DataFrame:
         pos_silver_frame(spark, d, "store_id", "transaction_date"), iot_silver_frame(spark, d))
 
 
+def store_energy_daily(spark: SparkSession, d: str) -> DataFrame:
+    return sensors.store_energy_daily(iot_silver_frame(spark, d))
+
+
 def sensor_hourly_profile(spark: SparkSession, d: str) -> DataFrame:
     return sensors.sensor_hourly_profile(iot_silver_frame(spark, d))
 
@@ -586,6 +595,11 @@ def restock_gaps(spark: SparkSession, d: str) -> DataFrame:
         erp_silver_frame(spark, d), pos_silver_frame(spark, d, "store_id", "product_sku", "quantity", "transaction_date"))
 
 
+def fifo_cost_of_sales(spark: SparkSession, d: str) -> DataFrame:
+    return orders.fifo_cost_of_sales(
+        erp_silver_frame(spark, d), pos_silver_frame(spark, d, "store_id", "product_sku", "quantity", "transaction_date"))
+
+
 def order_book_changes(spark: SparkSession, d: str) -> DataFrame:
     return orders.order_book_changes(erp_bronze_frame(spark, d))
 

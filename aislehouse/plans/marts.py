@@ -104,6 +104,22 @@ def gross_margin(silver_pos: DataFrame, silver_erp: DataFrame) -> DataFrame:
     return _pair(sales, cost, F.lower)
 
 
+def gross_margin_reconciliation(silver_pos: DataFrame, silver_erp: DataFrame) -> DataFrame:
+    """For each sales group: its revenue, how many rows the gross margin mart has for it, and the revenue that adds.
+
+    The mart drops groups without a cost group of their store and category, and
+    repeats those with several spellings of one.
+    """
+    sales = silver_pos.groupBy("store_id", "store_name", "category").agg(F.sum("line_total").alias("revenue"))
+    folded = [F.lower(F.col(c)).alias(f"_{c}") for c in ("store_id", "category")]
+    costs = unit_cost(silver_erp).groupBy(*folded).agg(
+        F.count(F.lit(1)).alias("mart_rows"), F.count_if(F.col("per_item_cost").isNull()).alias("uncosted_rows"))
+    same = (F.lower("store_id") == F.col("_store_id")) & (F.lower("category") == F.col("_category"))
+    found = sales.join(costs, same, "left").fillna(0, ["mart_rows", "uncosted_rows"])
+    return found.select("store_id", "store_name", "category", "revenue", "mart_rows", "uncosted_rows",
+                        (F.col("revenue") * (F.col("mart_rows") - 1)).alias("excess_revenue"))
+
+
 def gross_margin_list_cost(silver_pos: DataFrame, silver_erp: DataFrame) -> DataFrame:
     """Gross margin costed at the mean listed unit cost; keys trimmed and case-folded for the join."""
     sales = _sales_side(silver_pos, [F.col("store_id"), F.col("store_name"), F.col("category")])

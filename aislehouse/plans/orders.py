@@ -218,3 +218,42 @@ def order_book_changes(bronze_erp: DataFrame) -> DataFrame:
     differs = [~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")) for c in ERP_UPDATABLE]
     return changed.where(reduce(or_, differs)).select(
         "changed_on", "order_id", *[F.col(f"_{age}.{c}").alias(f"{age}_{c}") for c in ERP_UPDATABLE for age in ("old", "new")])
+
+
+def fifo_cost_of_sales(silver_erp: DataFrame, silver_pos: DataFrame) -> DataFrame:
+    """Cost of goods sold and value of the remaining stock per store and product, first in, first out.
+
+    Units sold while nothing is in stock stay uncosted.  Their number is the most by
+    which sales up to some day exceed receipts up to it.  All other units sold took
+    the oldest ones received, so the cost is that of the first so many units.  Sums
+    over a product's history are taken over its days, not over its single sales.
+    """
+    key = store_key(F.col("store_id")).alias("store_key")
+    keys = ["store_key", "product_sku"]
+    named = F.col("store_id").isNotNull() & F.col("product_sku").isNotNull()
+    receipts = silver_erp.where(named & (F.col("quantity_received") > 0) & F.col("actual_delivery").isNotNull()
+                                & F.col("total_cost").isNotNull()).select(
+        key, "product_sku", F.col("actual_delivery").alias("day"), "order_id",
+        F.col("quantity_received").alias("units"), "total_cost")
+    sold = silver_pos.where(named & (F.col("quantity") > 0) & F.col("transaction_date").isNotNull()).select(
+        key, "product_sku", F.col("transaction_date").alias("day"), F.lit(0).alias("received"), F.col("quantity").alias("sold"))
+    days = sold.unionByName(receipts.select(*keys, "day", F.col("units").alias("received"), F.lit(0).alias("sold"))) \
+        .groupBy(*keys, "day").agg(F.sum("received").alias("received"), F.sum("sold").alias("sold"))
+    so_far = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.select("*", F.sum(F.col("sold") - F.col("received")).over(so_far).alias("short"),
+                       (F.sum("received").over(so_far) - F.col("received")).alias("before"))
+    totals = days.groupBy(*keys).agg(
+        F.sum("received").alias("units_received"), F.sum("sold").alias("units_sold"),
+        (F.sum("sold") - F.greatest(F.max("short"), F.lit(0))).alias("units_costed"))
+
+    # Each receipt's place in the order in which units are taken.
+    in_day = Window.partitionBy(*keys, "day").orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
+    placed = receipts.select("*", (F.sum("units").over(in_day) - F.col("units")).alias("ahead")) \
+        .join(days.select(*keys, "day", "before"), [*keys, "day"]).join(totals.select(*keys, "units_costed"), keys)
+    taken = F.least(F.greatest(F.col("units_costed") - F.col("before") - F.col("ahead"), F.lit(0)), F.col("units"))
+    values = placed.withColumn("taken", taken).groupBy(*keys).agg(
+        F.sum(F.col("total_cost") * F.col("taken") / F.col("units")).alias("cost_of_sales"),
+        F.sum(F.col("total_cost") * (F.col("units") - F.col("taken")) / F.col("units")).alias("closing_value"))
+    return totals.join(values, keys, "left").fillna(0.0, ["cost_of_sales", "closing_value"]).select(
+        *keys, "units_received", "units_sold", "units_costed", "cost_of_sales",
+        (F.col("units_received") - F.col("units_costed")).alias("closing_units"), "closing_value")

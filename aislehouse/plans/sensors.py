@@ -143,3 +143,31 @@ def temperature_daily_celsius(silver_iot: DataFrame) -> DataFrame:
     return rows.groupBy("event_date", "store_id").agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(F.col("_unit") == "F").alias("converted"),
         F.avg("_c").alias("avg_temp_c"), F.min("_c").alias("min_temp_c"), F.max("_c").alias("max_temp_c"))
+
+
+def store_energy_daily(silver_iot: DataFrame) -> DataFrame:
+    """Electricity used per store and day, in kilowatt-hours, from power readings at uneven times.
+
+    A reading holds until the meter's next one; time across midnight counts for
+    both days.  The next reading is looked for within the day, and for the last one
+    of a day among the first ones of later days, so no task sorts all that a meter
+    ever sent.
+    """
+    meter, power = ["store_id", "device_id"], F.col("sensor") == "power_kw"
+    readings = silver_iot.where(power & F.col("sensor_value").isNotNull() & F.col("device_id").isNotNull()
+                                & F.col("events_ts").isNotNull()) \
+        .groupBy(*meter, F.col("events_ts").alias("since")).agg(F.avg("sensor_value").alias("kw")) \
+        .withColumn("day", F.to_date("since"))
+    in_day = F.lead("since").over(Window.partitionBy(*meter, "day").orderBy("since"))
+    firsts = readings.groupBy(*meter, "day").agg(F.min("since").alias("first"))
+    later = firsts.select(*[F.col(c).alias(f"_{c}") for c in (*meter, "day")],
+                          F.lead("first").over(Window.partitionBy(*meter).orderBy("day")).alias("later"))
+    same = F.col("store_id").eqNullSafe(F.col("_store_id")) & (F.col("device_id") == F.col("_device_id")) & (F.col("day") == F.col("_day"))
+    periods = readings.withColumn("next", in_day).join(later, same).select(
+        "store_id", "since", "kw", F.coalesce("next", "later").alias("until")).where("until IS NOT NULL")
+    parts = periods.select("*", F.explode(F.sequence(F.to_date("since"), F.to_date("until"))).alias("day"))
+    starts = F.greatest("since", F.col("day").cast("timestamp_ntz"))
+    ends = F.least("until", F.date_add("day", 1).cast("timestamp_ntz"))
+    hours = F.timestamp_diff("MICROSECOND", starts, ends) / F.lit(3.6e9)
+    return parts.select("store_id", "day", "kw", hours.alias("hours")).where("hours > 0").groupBy("store_id", "day").agg(
+        F.sum(F.col("kw") * F.col("hours")).alias("energy_kwh"), F.sum("hours").alias("metered_hours"))
