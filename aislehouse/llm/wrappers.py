@@ -320,7 +320,7 @@ def references(pages: DataFrame) -> DataFrame:
     """For each host the outline of one page, the one with the least id."""
     filled = pages.where("html <> ''")
     firsts = filled.groupBy("host").agg(F.min("page_id").alias("page_id"))
-    chosen = filled.join(firsts, ["host", "page_id"]).dropDuplicates(["host"])
+    chosen = filled.join(_small(firsts, F.length("host") + 8), ["host", "page_id"]).dropDuplicates(["host"])
     return stored(chosen.select("host", _outlines.asNondeterministic()("html").alias("reference")), "page-outlines")
 
 
