@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from aislehouse.llm import katz
+from aislehouse.llm import jobs, katz
 
 WORDS = ["sun", "Sea", "sky", "ice", "fog", "dew", "mud", "oak"]
 
@@ -93,3 +94,13 @@ def test_tables_without_training_texts(spark):
     assert katz.katz_scores(docs.where("false"), F.lit(True)).count() == 0
     found = katz.katz_scores(docs, F.lit(None).cast("boolean")).collect()
     assert sorted((r.n_tokens, r.n_known, r.score) for r in found) == [(1, 0, 0.0), (3, 0, 0.0)]
+
+
+def test_documents_without_an_id_are_learned_from_and_ids_stay_exact(spark, tmp_path):
+    big = 2**60 + 1  # no float has this value
+    docs = spark.createDataFrame([(None, "sun sea"), (big, "sun"), (None, "sun sea sky")], "doc_id long, text string")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.language_model_scores(spark, str(tmp_path)).collect()
+    big_held_out = zlib.crc32(str(big).encode()) % 7 == 2
+    assert sorted((r.doc_id or 0, r.held_out, r.n_tokens) for r in found) == [(0, False, 3), (0, False, 4), (big, big_held_out, 2)]
+    assert {r.train_tokens for r in found} == {7 if big_held_out else 9}
