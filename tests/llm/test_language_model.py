@@ -104,3 +104,8 @@ def test_documents_without_an_id_are_learned_from_and_ids_stay_exact(spark, tmp_
     big_held_out = zlib.crc32(str(big).encode()) % 7 == 2
     assert sorted((r.doc_id or 0, r.held_out, r.n_tokens) for r in found) == [(0, False, 3), (0, False, 4), (big, big_held_out, 2)]
     assert {r.train_tokens for r in found} == {7 if big_held_out else 9}
+
+
+def test_a_portion_keeps_positions_in_32_bits():
+    portion = katz.Portion(made_up_texts(20), katz.np.ones(27, bool), 3)
+    assert {a.dtype.itemsize for a in [*portion.grams, *portion.contexts]} == {4}
