@@ -159,11 +159,13 @@ def bulk_load(spark: SparkSession, records: DataFrame, layout: Layout, feed: str
     """Load the landed records of files not loaded before (a rerun adds nothing).
 
     The set of loaded files is one row per file; Spark broadcasts it when its
-    stored size is small and otherwise shuffles both sides by file.
+    stored size is small and otherwise shuffles both sides by file.  The first
+    load has nothing to leave out, so its records are not shuffled.
     """
-    seen = loaded_files(spark, layout, feed)
-    fresh = records.join(seen, records["landing_file"] == seen["source_file"], "left_anti")
-    LOADERS[feed](fresh, layout, load_id, now)
+    if tables.exists(spark, layout.commits(feed)):
+        seen = loaded_files(spark, layout, feed)
+        records = records.join(seen, records["landing_file"] == seen["source_file"], "left_anti")
+    LOADERS[feed](records, layout, load_id, now)
 
 
 # ---- file streams ----------------------------------------------------------------------------

@@ -46,6 +46,23 @@ def test_loads_in_any_order_and_retried_give_one_silver(spark, data_root, scratc
     assert C.pending_changes(spark, layout, feed).isEmpty()
 
 
+def test_first_load_shuffles_no_records(spark, data_root, scratch, monkeypatch, capsys):
+    lines, layout = landed.pos_lines(spark, f"{data_root}/sf0.001"), Layout(f"{scratch}/lake")
+    load, plans = I.LOADERS["pos"], []
+
+    def explained(records, *args) -> None:
+        records.explain()
+        plans.append(capsys.readouterr().out)
+        load(records, *args)
+
+    monkeypatch.setitem(I.LOADERS, "pos", explained)
+    I.bulk_load(spark, lines, layout, "pos", "b1")
+    I.bulk_load(spark, lines, layout, "pos", "b2")
+    assert ["Join" in plan for plan in plans] == [False, True]
+    assert "Exchange" not in plans[0]
+    assert I.read_bronze(spark, layout, "pos").where("load = 'b2'").isEmpty()
+
+
 def test_applied_changes_reach_marts_and_later_merges(spark, data_root, scratch):
     lines = landed.pos_lines(spark, f"{data_root}/odd")
     changes = landed.pos_changes(spark, f"{data_root}/odd")
