@@ -29,7 +29,7 @@ def compact_sales(spark: SparkSession, layout: Layout) -> None:
         # The batch folder is later than every merge so far, so keys replaced before stay replaced.
         rows.repartitionByRange(files, key).sortWithinPartitions(key).withColumn(BATCH, F.lit(folder)) \
             .write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", MOST_ROWS) \
-            .partitionBy(BATCH).parquet(layout.silver("pos"))
+            .option("compression", "zstd").partitionBy(BATCH).parquet(layout.silver("pos"))
 
     tables.rewrite(spark, state, folder, kept, lambda: current_rows(spark, layout, "pos").drop(BATCH), put)
 

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,21 @@ def small_files(monkeypatch):
     monkeypatch.setattr(compaction, "MOST_ROWS", 400)
 
 
+def test_compacted_files_are_packed_tightly(spark, data_root, scratch):
+    layout = Layout(f"{scratch}/lake")
+    I.bulk_load(spark, landed.pos_lines(spark, f"{data_root}/sf0.001"), layout, "pos", "a")
+    M.run_merge(spark, "pos", layout)
+
+    def codecs_and_size() -> tuple[set[str], int]:
+        paths = [f"{d}/{f}" for d, _, names in os.walk(layout.silver("pos")) for f in names if f.endswith(".parquet")]
+        return {pq.ParquetFile(p).metadata.row_group(0).column(0).compression for p in paths}, sum(map(os.path.getsize, paths))
+
+    size = codecs_and_size()[1]
+    compaction.compact_sales(spark, layout)
+    codecs, compacted = codecs_and_size()
+    assert codecs == {"ZSTD"} and compacted < size
+
+
 def test_compaction_keeps_rows_and_later_merges(spark, data_root, scratch, small_files):
     lines = landed.pos_lines(spark, f"{data_root}/odd")
     plain, compacted = Layout(f"{scratch}/plain"), Layout(f"{scratch}/compacted")
