@@ -15,7 +15,8 @@ an old name is not read again.  A bulk load leaves out the files in the log.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from aislehouse.operators.bronze import (
     REJECT_FIELD, REJECTED, erp_records, iot_bronze, json_raw, pos_records,
 )
 from aislehouse.schemas import BRONZE_ERP, BRONZE_IOT, BRONZE_JSON, BRONZE_POS, POS_FIELD_NAMES, names, struct
+from aislehouse.session import FILE_LISTING
 from aislehouse.sources import files, tables
 from aislehouse.streaming.layout import Layout
 
@@ -228,7 +230,25 @@ def start_ingest(spark: SparkSession, feed: str, landing_root: str, layout: Layo
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+@contextmanager
+def light_listing(spark: SparkSession) -> Iterator[None]:
+    """List files by the settings in ``FILE_LISTING`` meanwhile.
+
+    A file stream lists the files of each batch one by one, by default in a task for
+    each of them, and every task reports to Spark's driver where the blocks of its files are.
+    """
+    before = {key: spark.conf.get(key) for key in FILE_LISTING}
+    for key, value in FILE_LISTING.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def catch_up(spark: SparkSession, feed: str, landing_root: str, layout: Layout,
              checkpoint: str | None = None, now=None) -> None:
     """Load every file landed since the stream's stored position, then stop (a rerun adds nothing)."""
-    start_ingest(spark, feed, landing_root, layout, checkpoint, {"availableNow": True}, now).awaitTermination()
+    with light_listing(spark):
+        start_ingest(spark, feed, landing_root, layout, checkpoint, {"availableNow": True}, now).awaitTermination()

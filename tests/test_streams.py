@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from aislehouse.schemas import BRONZE_POS, SILVER_POS, names
+from aislehouse.session import FILE_LISTING
 from aislehouse.sources import files, tables
 from aislehouse.streaming import changes as C
 from aislehouse.streaming import ingest as I
@@ -52,6 +53,21 @@ def test_pos_stream_resumes_and_ignores_rewritten_files(spark, scratch):
     assert ids == ["T1", "T3"]
 
 
+def test_many_files_are_listed_in_few_tasks(spark, scratch, monkeypatch):
+    landing, layout, start, queries = f"{scratch}/landing", Layout(f"{scratch}/lake"), I.start_ingest, []
+    for i in range(150):
+        land(landing, f"pos/d1/{i}.csv", HEADER + sale(f"T{i}"), dt.datetime(2024, 1, 6))
+    monkeypatch.setattr(I, "start_ingest", lambda *args: queries.append(start(*args)) or queries[-1])
+    settings = {key: spark.conf.get(key) for key in FILE_LISTING}
+    I.catch_up(spark, "pos", landing, layout)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(queries[0].runId))
+              for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 100
+    assert {key: spark.conf.get(key) for key in FILE_LISTING} == settings
+    assert I.read_bronze(spark, layout, "pos").count() == 150
+
+
 def test_late_files_of_any_age_are_loaded(spark, scratch):
     landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
     order = pa.BufferOutputStream()
