@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislehouse.operators import silver as S
+from aislehouse.operators.bronze import POS_PARSED_FIELDS, pos_records
 from aislehouse.plans import marts
 from aislehouse.sources import landed
 from aislehouse.streaming import changes as C
@@ -90,3 +91,14 @@ def test_applied_changes_reach_marts_and_later_merges(spark, data_root, scratch)
     after = M.read_silver(spark, layout, "pos")
     assert rows_of(after.join(from_feed, "source_file", "left_semi")) == kept
     assert after.where("transaction_id is not null").groupBy("transaction_id").count().where("count > 1").isEmpty()
+
+
+def test_each_sales_field_is_parsed_once(spark, data_root):
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        records = pos_records(landed.pos_lines(spark, f"{data_root}/odd"))
+        plan = records._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert plan.count("RLIKE") == len(POS_PARSED_FIELDS)
