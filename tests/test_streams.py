@@ -68,6 +68,20 @@ def test_many_files_are_listed_in_few_tasks(spark, scratch, monkeypatch):
     assert I.read_bronze(spark, layout, "pos").count() == 150
 
 
+def test_day_folders_are_listed_without_tasks(spark, scratch, monkeypatch):
+    landing, layout, start, queries = f"{scratch}/landing", Layout(f"{scratch}/lake"), I.start_ingest, []
+    for i in range(40):
+        land(landing, f"pos/d{i}/a.csv", HEADER + sale(f"T{i}"), dt.datetime(2024, 1, 6))
+    monkeypatch.setattr(I, "start_ingest", lambda *args: queries.append(start(*args)) or queries[-1])
+    I.catch_up(spark, "pos", landing, layout)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(queries[0].runId))
+              for s in tracker.getJobInfo(job).stageIds]
+    # Listing in tasks would take one for each of the 40 folders.
+    assert stages and max(s.numTasks for s in stages if s) < 40
+    assert I.read_bronze(spark, layout, "pos").count() == 40
+
+
 def test_late_files_of_any_age_are_loaded(spark, scratch):
     landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
     order = pa.BufferOutputStream()
